@@ -27,17 +27,38 @@ def _identity_value(key: str, m: Column, details: Column, stored: dict[str, Colu
     return strip(F.lower(F.coalesce(value, F.lit("unknown"))))
 
 
-def class_id(source: Column, profile: Column, m: Column, details: Column, stored: dict[str, Column]) -> Column:
-    """``source:md5(...)`` over the profile's identity fields.
+def identity_keys() -> list[str]:
+    """Every identity field used by some profile, each listed once."""
+    seen: list[str] = []
+    for p in PROFILES:
+        seen.extend(k for k in IDENTITY_KEYS[p] if k not in seen)
+    return seen
+
+
+def identity_values(m: Column, details: Column, stored: dict[str, Column]) -> dict[str, Column]:
+    """Normalised value of every identity field, keyed by working column name.
 
     Each field is the raw value when truthy, else the stored snapshot column of
-    that name, else ``unknown``; values are lower-cased, stripped and joined
-    with ``|``.  Case and outer white space never change the id.
+    that name, else ``unknown``; lower-cased and stripped.
     """
     stored = {k: v for k, v in stored.items() if k in _STORED_FALLBACK}
-    keys_for = {p: F.concat_ws("|", *[_identity_value(k, m, details, stored) for k in IDENTITY_KEYS[p]]) for p in PROFILES}
+    return {_work_name(k): _identity_value(k, m, details, stored) for k in identity_keys()}
+
+
+def _work_name(key: str) -> str:
+    return "_id_" + key.replace("[", "_").replace("]", "")
+
+
+def class_id_from_values(source: Column, profile: Column) -> Column:
+    """``source:md5(...)`` over the profile's normalised identity values
+    (the working columns of :func:`identity_values`), joined with ``|``."""
+    keys_for = {p: F.concat_ws("|", *[F.col(_work_name(k)) for k in IDENTITY_KEYS[p]]) for p in PROFILES}
     key_string = keys_for[OTHER]
     for p in PROFILES:
         if p != OTHER:
             key_string = F.when(profile == p, keys_for[p]).otherwise(key_string)
     return F.concat(source, F.lit(":"), F.md5(key_string))
+
+
+def work_columns() -> list[str]:
+    return [_work_name(k) for k in identity_keys()]

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 
 
+# The same characters spelled out for a character-set trim (cheaper than a regex).
+_WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip(c: Column) -> Column:
     """Remove outer white space, tabs and newlines included."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    return F.trim(c, F.lit(_WS_CHARS))
 
 
 def nonempty(c: Column) -> Column:

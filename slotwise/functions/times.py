@@ -90,24 +90,7 @@ def day_and_month_date(text: Column, months: list[str], year: Column) -> Column:
 def _hour_minute(part: Column) -> tuple[Column, Column]:
     h = int_or_null(F.regexp_extract(part, _HOUR_MINUTE_PAIR, 1))
     m = int_or_null(F.regexp_extract(part, _HOUR_MINUTE_PAIR, 2))
-    ok = part.rlike(_HOUR_MINUTE_PAIR) & h.between(0, 23) & m.between(0, 59)
-    return F.when(ok, h), F.when(ok, m)
-
-
-def _at(day_ts: Column, hour: Column, minute: Column) -> Column:
-    return make_ts(F.year(day_ts), F.month(day_ts), F.dayofmonth(day_ts), hour, minute)
-
-
-def _range_on(day_ts: Column, time: Column) -> tuple[Column, Column]:
-    """Start and end of an ``H:mm - H:mm`` range on a day (null unless both parse)."""
-    parts = F.split(time, " - ", -1)
-    ok = (F.instr(time, " - ") > 0) & (F.size(parts) == 2)
-    sh, sm = _hour_minute(F.get(parts, 0))
-    eh, em = _hour_minute(F.get(parts, 1))
-    start = _at(day_ts, sh, sm)
-    end = _at(day_ts, eh, em)
-    both = ok & start.isNotNull() & end.isNotNull()
-    return F.when(both, start), F.when(both, end)
+    return h, m
 
 
 def grid_clock(text: Column) -> tuple[Column, Column]:
@@ -124,47 +107,79 @@ def grid_clock(text: Column) -> tuple[Column, Column]:
     return hour, minute
 
 
-def enrich_times(
+def enrich_time_stages(
     profile: Column,
     m: Column,
     details: Column,
     year: Column,
-    start: Column,
-    end: Column,
-) -> tuple[Column, Column]:
-    """Fill a missing start (and its end) from the raw item by profile.
+) -> list[dict[str, Column]]:
+    """Projections that re-derive a start and end from the raw item by profile.
 
     ``list``: ``d/M/yyyy`` or a day and full English month in ``year``, with an
     ``H:mm - H:mm`` time.  ``modal``: a day and Dutch month in ``year`` with a
     time range.  ``grid``: ``d/M/yyyy`` with ``details[1]`` in 12- or 24-hour
-    form, ending 50 minutes later.  Anything else keeps its values.
+    form, ending 50 minutes later.  Each stage reads the working columns of
+    the one before, so no generated method repeats a large sub-expression.
+    The last stage yields ``_enr_start`` and ``_enr_end`` (null when the
+    profile has no rule or parsing fails).
     """
-    raw_date = nonempty(m.getItem("date"))
-    raw_time = nonempty(m.getItem("time"))
-
-    list_day = F.coalesce(day_first_date(raw_date), day_and_month_date(raw_date, ENGLISH_MONTHS, year))
-    list_start, list_end = _range_on(list_day, raw_time)
-    modal_day = day_and_month_date(raw_date, DUTCH_MONTHS, year)
-    modal_start, modal_end = _range_on(modal_day, raw_time)
-
-    grid_day = day_first_date(raw_date)
-    gh, gm = grid_clock(F.when(F.size(details) > 1, F.get(details, 1)))
-    grid_start = _at(grid_day, gh, gm)
-    grid_end = grid_start + F.expr("INTERVAL 50 MINUTES")
-
-    has_date_and_time = raw_date.isNotNull() & raw_time.isNotNull()
-    new_start = (
-        F.when((profile == LIST) & has_date_and_time, list_start)
-        .when((profile == MODAL) & has_date_and_time, modal_start)
-        .when(profile == GRID, grid_start)
-    )
-    new_end = (
-        F.when((profile == LIST) & has_date_and_time, list_end)
-        .when((profile == MODAL) & has_date_and_time, modal_end)
-        .when(profile == GRID, grid_end)
-    )
-    fill = start.isNull() & new_start.isNotNull()
-    return F.when(fill, new_start).otherwise(start), F.when(fill, new_end).otherwise(end)
+    c = F.col
+    stage1 = {
+        "_enr_profile": profile,
+        "_enr_date": nonempty(m.getItem("date")),
+        "_enr_time": nonempty(m.getItem("time")),
+        "_enr_clock": F.when(F.size(details) > 1, F.get(details, 1)),
+        "_enr_year": year,
+    }
+    stage2 = {
+        "_enr_dfd": day_first_date(c("_enr_date")),
+        "_enr_dm": F.when(
+            c("_enr_profile") == LIST, day_and_month_date(c("_enr_date"), ENGLISH_MONTHS, c("_enr_year"))
+        ).when(c("_enr_profile") == MODAL, day_and_month_date(c("_enr_date"), DUTCH_MONTHS, c("_enr_year"))),
+        "_enr_parts": F.split(c("_enr_time"), " - ", -1),
+    }
+    sh, sm = _hour_minute(F.get(c("_enr_parts"), 0))
+    eh, em = _hour_minute(F.get(c("_enr_parts"), 1))
+    gh, gm = grid_clock(c("_enr_clock"))
+    stage3 = {
+        "_enr_day": F.when(c("_enr_profile") == LIST, F.coalesce(c("_enr_dfd"), c("_enr_dm")))
+        .when(c("_enr_profile") == MODAL, c("_enr_dm"))
+        .when(c("_enr_profile") == GRID, c("_enr_dfd")),
+        "_enr_range": (F.instr(c("_enr_time"), " - ") > 0) & (F.size(c("_enr_parts")) == 2),
+        "_enr_sh": F.when(c("_enr_profile") == GRID, gh).otherwise(sh),
+        "_enr_sm": F.when(c("_enr_profile") == GRID, gm).otherwise(sm),
+        "_enr_eh": eh,
+        "_enr_em": em,
+    }
+    stage4 = {
+        "_enr_s": F.when(_valid_clock(c("_enr_sh"), c("_enr_sm")), _at(c("_enr_day"), c("_enr_sh"), c("_enr_sm"))),
+        "_enr_e": F.when(_valid_clock(c("_enr_eh"), c("_enr_em")), _at(c("_enr_day"), c("_enr_eh"), c("_enr_em"))),
+    }
+    ranged = c("_enr_profile").isin(LIST, MODAL)
+    ranged_ok = ranged & c("_enr_date").isNotNull() & c("_enr_time").isNotNull() & c("_enr_range")
+    ranged_ok = ranged_ok & c("_enr_s").isNotNull() & c("_enr_e").isNotNull()
+    stage5 = {
+        "_enr_start": F.when(ranged_ok, c("_enr_s")).when(c("_enr_profile") == GRID, c("_enr_s")),
+        "_enr_end": F.when(ranged_ok, c("_enr_e")).when(
+            (c("_enr_profile") == GRID) & c("_enr_s").isNotNull(), c("_enr_s") + F.expr("INTERVAL 50 MINUTES")
+        ),
+    }
+    return [stage1, stage2, stage3, stage4, stage5]
+
+
+ENRICH_WORK_COLUMNS = [
+    "_enr_profile", "_enr_date", "_enr_time", "_enr_clock", "_enr_year", "_enr_dfd", "_enr_dm", "_enr_parts",
+    "_enr_day", "_enr_range", "_enr_sh", "_enr_sm", "_enr_eh", "_enr_em", "_enr_s", "_enr_e",
+    "_enr_start", "_enr_end",
+]
+
+
+def _at(day_ts: Column, hour: Column, minute: Column) -> Column:
+    return make_ts(F.year(day_ts), F.month(day_ts), F.dayofmonth(day_ts), hour, minute)
+
+
+def _valid_clock(hour: Column, minute: Column) -> Column:
+    return hour.between(0, 23) & minute.between(0, 59)
 
 
 def header_date_text(header: Column, scraped_at: Column, year: Column) -> tuple[Column, Column]:

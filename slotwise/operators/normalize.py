@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import counts as C
 from slotwise.functions import times as TM
-from slotwise.functions.identity import class_id as class_id_expr
+from slotwise.functions import identity as ID
 from slotwise.functions.raw import details_array, first_alias, raw_map, resolved_fields
 from slotwise.functions.text import nonempty
 from slotwise.profiles import (
@@ -167,8 +167,14 @@ def _stored(df: DataFrame) -> dict[str, Column]:
 
 
 def with_class_id(df: DataFrame) -> DataFrame:
-    """Add ``class_id`` to rows carrying ``source``, ``profile``, ``_m``, ``_details``."""
-    return df.withColumn("class_id", class_id_expr(F.col("source"), F.col("profile"), F.col(_M), F.col(_D), _stored(df)))
+    """Add ``class_id`` to rows carrying ``source``, ``profile``, ``_m``, ``_details``.
+
+    The normalised identity values are one projection and the per-profile
+    hash a second, which keeps each generated method small.
+    """
+    df = df.withColumns(ID.identity_values(F.col(_M), F.col(_D), _stored(df)))
+    df = df.withColumn("class_id", ID.class_id_from_values(F.col("source"), F.col("profile")))
+    return df.drop(*ID.work_columns())
 
 
 def assign_class_id(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -187,8 +193,13 @@ def with_enrichment(df: DataFrame, year: int | None = None, times: bool = True,
     m, det, profile = F.col(_M), F.col(_D), F.col("profile")
     if times:
         y = F.lit(year) if year is not None else F.year("scraped_at")
-        start, end = TM.enrich_times(profile, m, det, y, F.col("start_ts"), F.col("end_ts"))
-        df = df.withColumns({"start_ts": start, "end_ts": end})
+        for stage in TM.enrich_time_stages(profile, m, det, y):
+            df = df.withColumns(stage)
+        fill = F.col("start_ts").isNull() & F.col("_enr_start").isNotNull()
+        df = df.withColumns({
+            "start_ts": F.when(fill, F.col("_enr_start")).otherwise(F.col("start_ts")),
+            "end_ts": F.when(fill, F.col("_enr_end")).otherwise(F.col("end_ts")),
+        }).drop(*TM.ENRICH_WORK_COLUMNS)
     if counts:
         cap, spots = C.enrich_counts(profile, m, det, F.col("capacity"), F.col("spots_available"))
         df = df.withColumns({"capacity": cap, "spots_available": spots})
