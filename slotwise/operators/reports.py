@@ -90,7 +90,7 @@ def classes_by_location_time(silver: DataFrame, as_of, location: str | None = No
     now = ts_lit(as_of)
     df = silver.where(_active(now))
     if location is not None:
-        df = df.where(F.col("location").ilike(F.concat(F.lit("%"), F.lit(location), F.lit("%"))))
+        df = df.where(F.col("location").ilike(f"%{location}%"))
     pct = F.when(F.col("capacity") > 0, _availability_pct())
     return (
         df.groupBy("location", (F.dayofweek("start_ts") - 1).alias("weekday"), F.hour("start_ts").alias("hour"))
@@ -102,7 +102,7 @@ def search_classes(silver: DataFrame, term: str, as_of, limit: int = 50) -> Data
     """Classes whose name, instructor or location is LIKE ``%term%`` (any case),
     starting from a week before ``as_of``; cancelled ones included."""
     now = ts_lit(as_of)
-    pattern = F.lit(f"%{term}%")
+    pattern = f"%{term}%"
     hit = F.col("class_name").ilike(pattern) | F.col("instructor").ilike(pattern) | F.col("location").ilike(pattern)
     df = silver.where((F.col("start_ts") >= now - F.expr("INTERVAL 7 DAYS")) & F.coalesce(hit, F.lit(False)))
     cols = ["class_id", "source", "class_name", "instructor", "location", "start_ts", "is_cancelled"]

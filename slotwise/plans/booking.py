@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import trajectories as T
 from slotwise.plans.tables import Tables
+from slotwise.session import materialize
 
 
 def _obs(t: Tables, enrich_times: bool = False) -> DataFrame:
-    return T.observation_table(t.snapshots, t.profiles, enrich_times)
+    """The narrow observation table, computed once per job and checkpointed."""
+    return materialize(T.observation_table(t.snapshots, t.profiles, enrich_times))
 
 
 def trajectories(spark: SparkSession, folder: str, max_points: int = 10) -> DataFrame:

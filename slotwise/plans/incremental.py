@@ -98,29 +98,26 @@ def merge_delta(
     return M.read_delta(snapshots, runs, mark, as_of, upper_bound=True)
 
 
-def run_incremental(
+def run_merge(
     store: MergeStore,
-    snapshots: DataFrame,
-    runs: DataFrame,
+    delta: DataFrame,
     profiles: DataFrame,
     as_of: _dt.datetime | str,
-    run_id: str | None = None,
+    run_id: str,
     clock: Clock = wall_clock,
     year: int | None = None,
 ) -> DataFrame:
-    """Merge new snapshots into the state and log the run; returns the log row.
+    """Merge the given delta rows into the state and log the run; returns the log row.
 
     An empty delta publishes nothing and logs zeros.  A failure logs status
     ``failed`` with zero counters and leaves the current state version as it
     was, because a version is only visible once committed.
     """
-    run_id = run_id or default_run_id(as_of)
     started = clock()
     counters: dict = {}
     status, error = "completed", None
     latest = None
     try:
-        delta = merge_delta(snapshots, runs, store.log(), as_of)
         latest = M.newest_delta_per_class(delta, profiles, year).persist(StorageLevel.MEMORY_AND_DISK)
         if latest.limit(1).count() > 0:
             plan = M.merge_plan(store.state(), latest, as_of)
@@ -137,6 +134,27 @@ def run_incremental(
     return store.append_log(_log_row(run_id, started, clock(), counters, status, error))
 
 
+def run_incremental(
+    store: MergeStore,
+    snapshots: DataFrame,
+    runs: DataFrame,
+    profiles: DataFrame,
+    as_of: _dt.datetime | str,
+    run_id: str | None = None,
+    clock: Clock = wall_clock,
+    year: int | None = None,
+) -> DataFrame:
+    """Merge snapshots captured since the progress mark (up to ``as_of``)."""
+    run_id = run_id or default_run_id(as_of)
+    try:
+        delta = merge_delta(snapshots, runs, store.log(), as_of)
+    except Exception as exc:
+        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
+        now = clock()
+        return store.append_log(_log_row(run_id, now, clock(), {}, "failed", error))
+    return run_merge(store, delta, profiles, as_of, run_id, clock, year)
+
+
 def merge_preview(
     store: MergeStore,
     snapshots: DataFrame,

@@ -19,7 +19,7 @@ from slotwise.operators import extract as X
 from slotwise.operators import merge as M
 from slotwise.plans import incremental as I
 from slotwise.plans.tables import Tables, history_as_of, state_as_of
-from slotwise.session import new_work_folder
+from slotwise.session import materialize, new_work_folder
 from slotwise.sources.tables import SILVER, SILVER_SCHEMA, conform
 
 
@@ -53,7 +53,7 @@ def _preview(spark: SparkSession, folder: str, as_of, judge_cancellation: bool)
     t = Tables(spark, folder)
     as_of = as_of or history_as_of(t)
     delta = M.read_delta(t.snapshots, t.runs, M.high_water_mark_value(t.log), as_of, upper_bound=True)
-    latest = M.newest_delta_per_class(delta, t.profiles)
+    latest = materialize(M.newest_delta_per_class(delta, t.profiles))
     state = conform(t.silver, SILVER_SCHEMA)
     return M.merge_plan(state, latest, as_of, judge_cancellation=judge_cancellation)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock times, ANSI semantics, adaptive
 # execution (coalescing small shuffle partitions and splitting skewed ones).
@@ -47,3 +47,17 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it read back.
+
+    Used where a derived table (class ids, enriched counts) feeds several
+    branches of one job: it is computed once, survives executor loss, and
+    later plans treat it as a plain scan instead of re-deriving it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint(eager=True)
