@@ -39,17 +39,48 @@ def make_ts(year: Column, month: Column, day: Column, hour: Column, minute: Colu
 
 
 def _iso_date_time(text: Column) -> Column:
-    y, mo, d, h, mi = (_group_int(text, _ISO_DATE_TIME, i) for i in range(1, 6))
+    """Timestamp of a validated ``yyyy-M-d H:m`` text (one split, no re-matching)."""
+    parts = F.split(F.trim(text), r"[-\s:]+", -1)
+    y, mo, d, h, mi = (F.get(parts, i).try_cast("int") for i in range(5))
     return F.when(text.rlike(_ISO_DATE_TIME), make_ts(y, mo, d, h, mi))
 
 
-def parse_time_ranges(date: Column, time: Column) -> tuple[Column, Column]:
-    """``(start_ts, end_ts)`` from a date text and a time or time range.
+def time_range_stages(date: Column, time: Column, prefix: str = "_tr_") -> list[dict[str, Column]]:
+    """Projections turning a date text and a time (range) text into
+    ``<prefix>start`` and ``<prefix>end``.
 
     The date is ``d/M/yyyy`` or ``yyyy-MM-dd``; the time ``H:mm`` or
     ``H:mm - H:mm``.  Each output is null on its own failure; there is no
-    rollover past midnight.
+    rollover past midnight.  Staging keeps every intermediate text computed
+    once per row.
     """
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    stage1 = {prefix + "date": date, prefix + "time": time}
+    parts = F.split(c("date"), "/", -1)
+    day_first = F.concat(F.get(parts, 2), F.lit("-"), zfill2(F.get(parts, 1)), F.lit("-"), zfill2(F.get(parts, 0)))
+    has_range = F.instr(c("time"), " - ") > 0
+    stage2 = {
+        prefix + "day": F.when(F.instr(c("date"), "/") > 0, F.when(F.size(parts) == 3, day_first)).otherwise(c("date")),
+        prefix + "first": strip(F.when(has_range, F.substring_index(c("time"), " - ", 1)).otherwise(c("time"))),
+        prefix + "second": F.when(has_range, strip(F.get(F.split(c("time"), " - ", -1), 1))),
+        prefix + "valid": nonempty(c("date")).isNotNull() & nonempty(c("time")).isNotNull(),
+    }
+    stage3 = {
+        prefix + "start": F.when(c("valid"), _iso_date_time(F.concat(c("day"), F.lit(" "), c("first")))),
+        prefix + "end": F.when(c("valid"), _iso_date_time(F.concat(c("day"), F.lit(" "), c("second")))),
+    }
+    return [stage1, stage2, stage3]
+
+
+def time_range_work_columns(prefix: str = "_tr_") -> list[str]:
+    return [prefix + n for n in ["date", "time", "day", "first", "second", "valid", "start", "end"]]
+
+
+def parse_time_ranges(date: Column, time: Column) -> tuple[Column, Column]:
+    """``(start_ts, end_ts)`` as single expressions (for small inputs and
+    tests); jobs use :func:`time_range_stages`."""
     parts = F.split(date, "/", -1)
     day_first = F.concat(F.get(parts, 2), F.lit("-"), zfill2(F.get(parts, 1)), F.lit("-"), zfill2(F.get(parts, 0)))
     date_part = F.when(F.instr(date, "/") > 0, F.when(F.size(parts) == 3, day_first)).otherwise(date)

@@ -99,39 +99,54 @@ def normalized_columns(df: DataFrame) -> dict[str, Column]:
         .otherwise(base["time"])
     )
     ratio = _ratio_field(m, det, is_grid)
-    spots, capacity = C.parse_counts(ratio)
-    start, end = TM.parse_time_ranges(base["date"], time)
     return {
         "item_uid": base["uid"],
         "class_name": name,
         "instructor": instructor,
         "location": location,
-        "start_ts": start,
-        "end_ts": end,
-        "capacity": capacity,
-        "spots_available": spots,
+        "_date": base["date"],
+        "_time": time,
+        "_ratio": ratio,
         "status": base["status"],
         "url": base["url"],
     }
 
 
+NORMALIZED = ["item_uid", "class_name", "instructor", "location", "start_ts", "end_ts", "capacity", "spots_available", "status", "url"]
+
+
+def with_normalized(df: DataFrame) -> DataFrame:
+    """Add the typed snapshot columns to items carrying ``profile``, ``_m`` and
+    ``_details``.  Fields are resolved in one projection and parsed in the
+    next ones, so each text is extracted from the map once per row."""
+    df = df.withColumns(normalized_columns(df))
+    spots, capacity = C.parse_counts(F.col("_ratio"))
+    for stage in TM.time_range_stages(F.col("_date"), F.col("_time")):
+        df = df.withColumns(stage)
+    df = df.withColumns({
+        "start_ts": F.col("_tr_start"),
+        "end_ts": F.col("_tr_end"),
+        "capacity": capacity,
+        "spots_available": spots,
+    })
+    return df.drop("_date", "_time", "_ratio", *TM.time_range_work_columns())
+
+
 def normalize_items(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Raw items to the typed columns a first-pass normaliser stores.
 
     One row per distinct snapshot id: ``id, item_uid, class_name, instructor,
     location, start_ts, end_ts, capacity, spots_available, status, url``.
     """
-    df = with_raw(with_profile(snapshots.select("id", "source", "raw"), profiles))
-    cols = normalized_columns(df)
-    return df.select("id", *[c.alias(k) for k, c in cols.items()]).dropDuplicates(["id"])
+    df = with_normalized(with_raw(with_profile(snapshots.select("id", "source", "raw"), profiles)))
+    return df.select("id", *NORMALIZED).dropDuplicates(["id"])
 
 
 def normalize_to_rows(items: DataFrame, profiles: DataFrame) -> DataFrame:
     """Captured items ``(source, raw, ...)`` to snapshot columns, keeping others."""
-    df = with_raw(with_profile(items, profiles))
-    cols = normalized_columns(df)
-    keep = [c for c in items.columns if c not in cols]
-    return df.select(*keep, *[c.alias(k) for k, c in cols.items()])
+    df = with_normalized(with_raw(with_profile(items, profiles)))
+    keep = [c for c in items.columns if c not in NORMALIZED]
+    return df.select(*keep, *NORMALIZED)
 
 
 def parse_counts(snapshots: DataFrame) -> DataFrame:
@@ -158,8 +173,10 @@ def parse_time_ranges(snapshots: DataFrame) -> DataFrame:
         first_alias(m, DEFAULT_ALIASES["date"]).alias("date"),
         first_alias(m, DEFAULT_ALIASES["time"]).alias("time"),
     )
-    start, end = TM.parse_time_ranges(F.col("date"), F.col("time"))
-    return df.select("id", "date", "time", start.alias("start_ts"), end.alias("end_ts")).dropDuplicates(["id"])
+    for stage in TM.time_range_stages(F.col("date"), F.col("time")):
+        df = df.withColumns(stage)
+    df = df.select("id", "date", "time", F.col("_tr_start").alias("start_ts"), F.col("_tr_end").alias("end_ts"))
+    return df.dropDuplicates(["id"])
 
 
 def _stored(df: DataFrame) -> dict[str, Column]:

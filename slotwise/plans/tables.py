@@ -20,6 +20,21 @@ from slotwise.sources.tables import (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A table stored as one small file (one row group) is read by one task, so
+    every per-row parse before the first shuffle would run on one core.  Such
+    a scan is redistributed; a large table already splits into many file
+    partitions and is returned unchanged, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Tables:
     """Lazy handles on the tables of one folder (nothing is read until used)."""
@@ -32,7 +47,7 @@ class Tables:
 
     @property
     def snapshots(self) -> DataFrame:
-        return self._t(SNAPSHOTS)
+        return spread(self._t(SNAPSHOTS))
 
     @property
     def runs(self) -> DataFrame:
@@ -40,7 +55,7 @@ class Tables:
 
     @property
     def silver(self) -> DataFrame:
-        return self._t(SILVER)
+        return spread(self._t(SILVER))
 
     @property
     def log(self) -> DataFrame:
@@ -52,11 +67,11 @@ class Tables:
 
     @property
     def files(self) -> DataFrame:
-        return self._t(SNAPSHOT_FILES)
+        return spread(self._t(SNAPSHOT_FILES))
 
     @property
     def pages(self) -> DataFrame:
-        return self._t(SCHEDULE_PAGES)
+        return spread(self._t(SCHEDULE_PAGES))
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
