@@ -58,3 +58,10 @@ def lead_time_summary(spark: SparkSession, folder: str, sources: list[str] | Non
 
 def full_observations(spark: SparkSession, folder: str, class_date=None) -> DataFrame:
     return T.full_observations(Tables(spark, folder).snapshots, class_date)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+FULL_OBSERVATIONS_SQL = """
+SELECT id, source, class_name, instructor, start_ts, capacity, spots_available, scraped_at
+FROM snapshots WHERE capacity IS NOT NULL AND spots_available = capacity
+"""

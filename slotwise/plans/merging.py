@@ -107,3 +107,36 @@ def last_non_null_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def cap_items(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return X.cap_items(Tables(spark, folder).snapshots, n)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_HISTORY_AS_OF = "(SELECT max(scraped_at) FROM snapshots)"
+_STATE_AS_OF = "(SELECT max(last_scraped_at) FROM silver_classes)"
+_MARK = "(SELECT max(completed_at) FROM merge_log WHERE status = 'completed')"
+
+HIGH_WATER_MARK_SQL = f"SELECT {_MARK} AS mark"
+
+READ_DELTA_SQL = f"""
+SELECT s.*, r.started_at AS run_started_at, r.git_sha
+FROM snapshots s JOIN scrape_runs r USING (run_id)
+WHERE s.scraped_at > coalesce({_MARK}, {_HISTORY_AS_OF} - INTERVAL 24 HOUR)
+"""
+
+FLAG_PAST_SQL = f"SELECT class_id, coalesce(start_ts < {_STATE_AS_OF}, false) AS is_past FROM silver_classes"
+
+LATEST_RUNS_SQL = """
+SELECT source, run_id, started_at, git_sha FROM scrape_runs
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY started_at DESC, run_id) = 1
+"""
+
+LATEST_SCHEDULE_SQL = """
+SELECT s.source, s.item_uid, s.start_ts, s.id, s.run_id, s.class_name, s.capacity, s.spots_available,
+       s.status, s.scraped_at, r.started_at AS run_started_at
+FROM snapshots s JOIN scrape_runs r USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY s.source, s.item_uid, s.start_ts ORDER BY r.started_at DESC, s.id) = 1
+"""
+
+CAP_ITEMS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY id) AS rn FROM snapshots) WHERE rn <= 100
+"""

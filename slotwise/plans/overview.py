@@ -18,12 +18,16 @@ from slotwise.profiles import with_profile
 
 
 def newest_per_class(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The newest observation of every class with counts re-read from raw."""
+    """The newest observation of every class with counts re-read from raw.
+
+    Raw JSON is parsed once, for the class id and the count re-read together;
+    only narrow columns then cross the shuffle that picks the newest row.
+    """
     cols = ["id", "source", "raw", "scraped_at", "class_name", "instructor", "location", "start_ts", "capacity", "spots_available"]
     df = N.with_class_id(N.with_raw(with_profile(snapshots.select(*cols), profiles)))
-    newest = M.latest_per_key(N.drop_work(df), ["class_id"], M.newest_first())
-    enriched = N.with_enrichment(N.with_raw(newest), times=False)
-    return N.drop_work(enriched).select("class_id", "source", "capacity", "spots_available")
+    df = N.with_enrichment(df, times=False)
+    narrow = df.select("class_id", "id", "source", "scraped_at", "capacity", "spots_available")
+    return M.latest_per_key(narrow, ["class_id"], M.newest_first()).select("class_id", "source", "capacity", "spots_available")
 
 
 def fill_overview(latest: DataFrame) -> DataFrame:

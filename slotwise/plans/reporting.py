@@ -182,3 +182,225 @@ def slice_observations(spark: SparkSession, folder: str, **conditions) -> DataFr
 
 def class_listing(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     return D.class_listing(Tables(spark, folder).silver, limit)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the reports above return with their default parameters.  ``as_of`` is
+# the state's newest capture, as in the jobs.
+# ---------------------------------------------------------------------------
+
+_STATE_AS_OF = "(SELECT max(last_scraped_at) FROM silver_classes)"
+_HISTORY_AS_OF = "(SELECT max(scraped_at) FROM snapshots)"
+_ACTIVE = f"start_ts > {_STATE_AS_OF} AND NOT coalesce(is_cancelled, false)"
+
+SUMMARY_BY_SOURCE_SQL = f"""
+SELECT source, count(*) AS total,
+       count(*) FILTER (WHERE is_cancelled) AS cancelled,
+       count(*) FILTER (WHERE is_past) AS past,
+       count(*) FILTER (WHERE start_ts > {_STATE_AS_OF}) AS future
+FROM silver_classes GROUP BY source
+"""
+
+SUMMARY_OVERALL_SQL = f"""
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE is_cancelled) AS cancelled,
+       count(*) FILTER (WHERE is_past) AS past,
+       count(*) FILTER (WHERE start_ts > {_STATE_AS_OF}) AS future,
+       min(start_ts) AS earliest_start, max(start_ts) AS latest_start
+FROM silver_classes
+"""
+
+RECENT_MERGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC, id DESC) AS INTEGER) AS rank, *
+FROM merge_log ORDER BY started_at DESC, id DESC LIMIT 10
+"""
+
+UPCOMING_CLASSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_ts, class_id) AS INTEGER) AS rank,
+       class_id, source, class_name, instructor, location, start_ts, end_ts, capacity, spots_available
+FROM silver_classes
+WHERE {_ACTIVE} AND start_ts <= {_STATE_AS_OF} + INTERVAL 24 HOUR
+ORDER BY start_ts, class_id LIMIT 20
+"""
+
+AVAILABILITY_SUMMARY_SQL = f"""
+SELECT source, count(*) AS classes,
+       avg(spots_available * 100.0 / capacity) AS avg_availability_pct,
+       count(*) FILTER (WHERE spots_available = 0) AS fully_booked,
+       count(*) FILTER (WHERE spots_available * 1.0 / capacity > 0.8) AS mostly_free
+FROM silver_classes WHERE {_ACTIVE} AND capacity > 0 GROUP BY source
+"""
+
+CLASSES_BY_LOCATION_TIME_SQL = f"""
+SELECT location, CAST(dayofweek(timezone('UTC', start_ts)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', start_ts)) AS INTEGER) AS hour, count(*) AS classes,
+       avg(CASE WHEN capacity > 0 THEN spots_available * 100.0 / capacity END) AS avg_availability_pct
+FROM silver_classes WHERE {_ACTIVE} GROUP BY ALL
+"""
+
+SEARCH_CLASSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_ts, class_id) AS INTEGER) AS rank,
+       class_id, source, class_name, instructor, location, start_ts, is_cancelled
+FROM silver_classes
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 7 DAY
+  AND (class_name ILIKE '%{DEFAULT_SEARCH_TERM}%' OR instructor ILIKE '%{DEFAULT_SEARCH_TERM}%'
+       OR location ILIKE '%{DEFAULT_SEARCH_TERM}%')
+ORDER BY start_ts, class_id LIMIT 50
+"""
+
+UPCOMING_BY_SOURCE_SQL = f"""
+SELECT source, count(*) AS total, count(*) FILTER (WHERE {_ACTIVE}) AS active
+FROM silver_classes GROUP BY source
+"""
+
+POPULAR_CLASSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, class_name ASC NULLS LAST, location ASC NULLS LAST) AS INTEGER) AS rank,
+       class_name, location, count(*) AS occurrences,
+       avg((capacity - spots_available) * 100.0 / capacity) AS avg_booking_rate_pct
+FROM silver_classes
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 30 DAY AND capacity > 0
+GROUP BY class_name, location
+"""
+
+WEEKLY_AVAILABILITY_SQL = f"""
+SELECT CAST(date_trunc('week', timezone('UTC', start_ts)) AS DATE) AS week, source, count(*) AS classes,
+       avg(spots_available * 100.0 / capacity) AS avg_availability_pct
+FROM silver_classes
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 56 DAY AND capacity > 0
+GROUP BY ALL
+"""
+
+PEAK_TIMES_SQL = f"""
+SELECT CAST(dayofweek(timezone('UTC', start_ts)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', start_ts)) AS INTEGER) AS hour, count(*) AS classes,
+       avg((capacity - spots_available) * 100.0 / capacity) AS avg_booking_rate_pct
+FROM silver_classes
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 28 DAY AND capacity > 0
+GROUP BY ALL
+"""
+
+LATEST_SCHEDULE_BODY = """
+SELECT s.source, s.item_uid, s.start_ts, s.id, s.run_id, s.class_name, s.capacity, s.spots_available,
+       s.status, s.scraped_at, r.started_at AS run_started_at
+FROM snapshots s JOIN scrape_runs r USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY s.source, s.item_uid, s.start_ts ORDER BY r.started_at DESC, s.id) = 1
+"""
+
+UPCOMING_FROM_BRONZE_SQL = f"SELECT * FROM ({LATEST_SCHEDULE_BODY}) WHERE start_ts > {_STATE_AS_OF}"
+
+RUN_HISTORY_SQL = """
+SELECT r.source, r.started_at, count(*) AS runs, sum(n) AS snapshots
+FROM (SELECT run_id, count(*) AS n FROM snapshots GROUP BY run_id) c JOIN scrape_runs r USING (run_id)
+GROUP BY r.source, r.started_at
+"""
+
+TABLE_EXTENT_SQL = f"""
+SELECT source, min(scraped_at) AS first_scraped, max(scraped_at) AS last_scraped, count(*) AS rows,
+       count(*) FILTER (WHERE scraped_at > {_HISTORY_AS_OF} - INTERVAL 24 HOUR AND scraped_at <= {_HISTORY_AS_OF}) AS rows_last_day
+FROM snapshots GROUP BY ROLLUP (source)
+"""
+
+LAST_CLASS_PER_SOURCE_SQL = """
+SELECT source, class_id, class_name, location, start_ts, end_ts FROM silver_classes
+WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY start_ts DESC, class_id) = 1
+"""
+
+_FILTERED = f"""
+SELECT class_id, source, class_name, instructor, location, start_ts, capacity, spots_available, status, is_cancelled
+FROM silver_classes
+WHERE start_ts >= CAST(CAST(timezone('UTC', {_STATE_AS_OF}) AS DATE) - INTERVAL 90 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+  AND start_ts <= CAST(CAST(timezone('UTC', {_STATE_AS_OF}) AS DATE) + INTERVAL 30 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""
+
+FILTER_CLASSES_SQL = _FILTERED
+
+LIST_SOURCES_SQL = """
+SELECT source, CAST(row_number() OVER (ORDER BY source) AS INTEGER) AS rank
+FROM (SELECT DISTINCT source FROM silver_classes WHERE lower(source) NOT LIKE '%test%')
+"""
+
+FILL_PERCENTAGE_SQL = """
+SELECT class_id, CASE WHEN capacity <> 0 THEN spots_available * 100.0 / capacity END AS fill_pct FROM silver_classes
+"""
+
+_FILL = "CASE WHEN capacity <> 0 THEN spots_available * 100.0 / capacity END"
+
+BOOKING_METRICS_SQL = f"""
+SELECT count(*) AS total, coalesce(avg({_FILL}), 0.0) AS avg_fill,
+       coalesce(count(*) FILTER (WHERE {_FILL} >= 100) * 100.0 / nullif(count({_FILL}), 0), 0.0) AS pct_full,
+       coalesce(count(*) FILTER (WHERE is_cancelled) * 100.0 / nullif(count(*), 0), 0.0) AS pct_cancelled
+FROM ({_FILTERED})
+"""
+
+SOURCE_SCORECARD_SQL = f"""
+WITH per AS (
+  SELECT source, count(*) AS total, coalesce(avg({_FILL}), 0.0) AS avg_fill,
+         coalesce(count(*) FILTER (WHERE {_FILL} >= 100) * 100.0 / nullif(count({_FILL}), 0), 0.0) AS pct_full,
+         coalesce(count(*) FILTER (WHERE is_cancelled) * 100.0 / nullif(count(*), 0), 0.0) AS pct_cancelled
+  FROM ({_FILTERED}) GROUP BY source),
+sources AS (SELECT DISTINCT source FROM silver_classes WHERE lower(source) NOT LIKE '%test%')
+SELECT s.source, coalesce(total, 0) AS total, coalesce(avg_fill, 0.0) AS avg_fill,
+       coalesce(pct_full, 0.0) AS pct_full, coalesce(pct_cancelled, 0.0) AS pct_cancelled,
+       CASE WHEN coalesce(avg_fill, 0.0) > 75 THEN 'Good' WHEN coalesce(avg_fill, 0.0) > 50 THEN 'Average' ELSE 'Low' END AS label
+FROM sources s LEFT JOIN per USING (source)
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(timezone('UTC', f.start_ts) AS DATE) AS date, f.source,
+       CAST(sum(coalesce(f.spots_available, 0) * coalesce(p.price_eur, 25)) AS BIGINT) AS revenue
+FROM ({_FILTERED}) f LEFT JOIN studio_profiles p USING (source)
+GROUP BY ALL
+"""
+
+CUMULATIVE_REVENUE_SQL = f"""
+SELECT date, revenue, CAST(sum(revenue) OVER (ORDER BY date) AS BIGINT) AS cumulative_revenue
+FROM (SELECT date, CAST(sum(revenue) AS BIGINT) AS revenue FROM ({DAILY_REVENUE_SQL}) GROUP BY date)
+"""
+
+FILL_HEATMAP_SQL = (
+    "WITH f AS (SELECT CAST(isodow(timezone('UTC', start_ts)) AS INTEGER) AS day_index, "
+    f"hour(timezone('UTC', start_ts)) AS h, {_FILL} AS v FROM ({_FILTERED})), "
+    "days AS (SELECT * FROM (VALUES (1,'Monday'),(2,'Tuesday'),(3,'Wednesday'),(4,'Thursday'),(5,'Friday'),"
+    "(6,'Saturday'),(7,'Sunday')) t(day_index, weekday)) "
+    "SELECT d.day_index, d.weekday, "
+    + ", ".join(f"avg(v) FILTER (WHERE h = {h}) AS h{h:02d}" for h in range(24))
+    + " FROM days d LEFT JOIN f USING (day_index) GROUP BY d.day_index, d.weekday"
+)
+
+SLOT_HEATMAP_SQL = """
+WITH r AS (
+  SELECT dayname(timezone('UTC', s.start_ts)) AS weekday, strftime(timezone('UTC', s.start_ts), '%H:%M') AS slot,
+         CASE WHEN p.profile = 'modal' THEN round_even(s.spots_available::DOUBLE / s.capacity, 2)
+              ELSE round_even(s.spots_available::DOUBLE / s.capacity, 1) END AS r
+  FROM silver_classes s LEFT JOIN studio_profiles p USING (source)
+  WHERE s.start_ts IS NOT NULL AND s.spots_available IS NOT NULL AND s.capacity IS NOT NULL AND s.capacity <> 0)
+SELECT weekday, slot, count(*) AS rows, avg(r) AS avg_ratio FROM r WHERE r <> 0 GROUP BY weekday, slot
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT value, rows, CAST(row_number() OVER (ORDER BY rows DESC, value) AS INTEGER) AS rank
+FROM (SELECT class_name AS value, count(*) AS rows FROM snapshots WHERE class_name IS NOT NULL GROUP BY class_name)
+"""
+
+SLICE_OBSERVATIONS_SQL = f"""
+SELECT id, source, class_name, instructor, location, start_ts, capacity, spots_available, scraped_at
+FROM snapshots WHERE scraped_at < {_HISTORY_AS_OF} - INTERVAL 7 DAY
+"""
+
+ITEM_HISTORY_SQL = """
+SELECT id, run_id, scraped_at, class_name, start_ts, capacity, spots_available, status FROM snapshots
+WHERE item_uid = (SELECT item_uid FROM snapshots WHERE item_uid IS NOT NULL
+                  GROUP BY item_uid ORDER BY count(*) DESC, item_uid LIMIT 1)
+"""
+
+CLASS_LISTING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY start_ts DESC NULLS LAST, class_id) AS INTEGER) AS rank,
+       class_id, upper(source) AS source, class_name, coalesce(instructor, 'Unknown instructor') AS instructor,
+       location, start_ts,
+       CASE WHEN spots_available IS NOT NULL AND capacity IS NOT NULL
+            THEN CAST(spots_available AS VARCHAR) || '/' || CAST(capacity AS VARCHAR) ELSE 'Unknown' END AS availability,
+       CASE WHEN coalesce(is_cancelled, false) THEN 'Cancelled' ELSE status END AS status
+FROM silver_classes ORDER BY start_ts DESC NULLS LAST, class_id LIMIT 100
+"""
