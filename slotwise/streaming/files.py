@@ -18,9 +18,18 @@ from slotwise.sources.files import relative_path
 from slotwise.sources.sinks import HistoryStore
 
 
+# Files older than this relative to the newest file seen would be skipped by
+# the file source; replayed captures keep old modification times, so the
+# window is made wide enough that no file is ever dropped.
+MAX_FILE_AGE = "36500d"
+
+
 def read_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving files below ``landing`` as ``(path, modified_at, body)``."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = (
+        spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(landing)

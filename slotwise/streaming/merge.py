@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.plans.incremental import MergeStore, run_merge
 from slotwise.sources.tables import SNAPSHOT_SCHEMA
+from slotwise.streaming.files import MAX_FILE_AGE
 
 
 def merge_stream(
@@ -42,7 +43,7 @@ def merge_stream(
             return
         run_merge(store, delta, profiles, as_of, run_id)
 
-    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(landing)
+    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(landing)
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
