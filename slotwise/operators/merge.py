@@ -69,6 +69,9 @@ def read_delta(
     """
     lower = ts_lit(since) if since is not None else ts_lit(as_of) - F.expr("INTERVAL 24 HOURS")
     cond = F.col("scraped_at") > lower
+    if "capture_date" in snapshots.columns:
+        # Histories partitioned by capture date prune whole folders on this.
+        cond = cond & (F.col("capture_date") >= F.to_date(lower))
     if upper_bound:
         cond = cond & (F.col("scraped_at") <= ts_lit(as_of))
     run_cols = runs.select("run_id", F.col("started_at").alias("run_started_at"), "git_sha")

@@ -86,6 +86,15 @@ def _log_row(run_id, started, completed, counters, status, error) -> dict:
     }
 
 
+def clustered_state(plan: DataFrame) -> DataFrame:
+    """The state columns, sorted within each output file by source and start.
+
+    Reports filter on source and start time; clustered row groups let
+    Parquet statistics skip most of each file.  No shuffle is added.
+    """
+    return plan.select(*M.SILVER_COLUMNS).sortWithinPartitions("source", "start_ts")
+
+
 def merge_delta(
     snapshots: DataFrame,
     runs: DataFrame,
@@ -119,11 +128,12 @@ def run_merge(
     latest = None
     try:
         latest = M.newest_delta_per_class(delta, profiles, year).persist(StorageLevel.MEMORY_AND_DISK)
-        if latest.limit(1).count() > 0:
-            plan = M.merge_plan(store.state(), latest, as_of)
+        classes = latest.count()
+        if classes > 0:
+            plan = M.merge_plan(store.state(), latest, as_of, broadcast_delta=classes <= M.DELTA_BROADCAST_ROWS)
             observation = Observation(f"merge_{run_id}")
             observed = plan.observe(observation, *M.merge_counters(plan))
-            store.tables.publish(SILVER, observed.select(*M.SILVER_COLUMNS))
+            store.tables.publish(SILVER, clustered_state(observed))
             counters = dict(observation.get)
     except Exception as exc:
         status, counters = "failed", {}
@@ -266,7 +276,7 @@ def run_backfill(
             F.count_if(a == M.UPDATED).alias("records_updated"),
             F.lit(0).cast("long").alias("records_cancelled"),
         )
-        store.tables.publish(SILVER, observed.select(*M.SILVER_COLUMNS))
+        store.tables.publish(SILVER, clustered_state(observed))
         counters = dict(observation.get)
     except Exception as exc:
         status, counters = "failed", {}
