@@ -16,7 +16,7 @@ from slotwise.operators import normalize as N
 from slotwise.operators import quality as V
 from slotwise.plans.tables import Tables
 from slotwise.profiles import CARD, GRID, LIST, MODAL, MODAL_CAPTURE_CAP
-from slotwise.session import new_work_folder
+from slotwise.session import materialize, new_work_folder
 from slotwise.sources import files as S
 from slotwise.sources import pages as P
 from slotwise.sources.sinks import HistoryStore, purge_runs as purge, read_fallback_files, write_with_fallback
@@ -121,16 +121,32 @@ def _as_items(df: DataFrame, fields: list[str], order: list[Column]) -> DataFram
     return df.select("page_id", item_no.alias("item_no"), F.to_json(F.struct(*fields), ITEM_JSON).alias("raw"))
 
 
+def page_elements(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every page parsed once by its layout's classes (spans on grid pages),
+    with the page's ``profile``; checkpointed, since each layout reads it."""
+    layout = F.broadcast(profiles.select("source", "profile"))
+    with_layout = pages.join(layout, "source", "inner")
+    elements = P.select_elements(with_layout, ALL_PAGE_CLASSES, X.GRID_TAGS, tag_layouts=[GRID])
+    return materialize(elements.join(with_layout.select("page_id", "profile"), "page_id"))
+
+
 def page_items(pages: DataFrame, profiles: DataFrame, modal_cap: int = MODAL_CAPTURE_CAP) -> DataFrame:
     """``(page_id, item_no, raw)`` for every page by its source's layout;
     modal captures keep their first ``modal_cap`` items."""
+    elements = page_elements(pages, profiles)
+
+    def of(layout: str) -> DataFrame:
+        return elements.where(F.col("profile") == layout).drop("profile")
+
     by_pos = [F.col("pos")]
+    modal_pages = pages.join(elements.where(F.col("profile") == MODAL).select("page_id").distinct(), "page_id", "left_semi")
+    grid_pages = pages.join(elements.where(F.col("profile") == GRID).select("page_id").distinct(), "page_id", "left_semi")
     parts = [
-        _as_items(list_items(pages, profiles), ["date", "time", "class_name", "location", "availability", "booking_status"], by_pos),
-        _as_items(modal_items(pages, profiles), ["date", "time", "capacity", "instructor", "description", "scraped_at"], by_pos)
+        _as_items(X.extract_list_items(of(LIST)), ["date", "time", "class_name", "location", "availability", "booking_status"], by_pos),
+        _as_items(X.extract_modal_items(of(MODAL), modal_pages), ["date", "time", "capacity", "instructor", "description", "scraped_at"], by_pos)
         .where(F.col("item_no") < modal_cap),
-        _as_items(card_items(pages, profiles), ["name", "date", "hour", "address", "instructor", "availability"], by_pos),
-        _as_items(grid_items(pages, profiles), ["status", "details", "week_day", "date"], [F.col("week"), F.col("day"), F.col("pos")]),
+        _as_items(X.extract_card_items(of(CARD)), ["name", "date", "hour", "address", "instructor", "availability"], by_pos),
+        _as_items(X.extract_grid_items(of(GRID), grid_pages), ["status", "details", "week_day", "date"], [F.col("week"), F.col("day"), F.col("pos")]),
     ]
     out = parts[0]
     for p in parts[1:]:
