@@ -202,6 +202,12 @@ def extract_card_items(spark: SparkSession, folder: str) -> DataFrame:
     return card_items(t.pages, t.profiles)
 
 
+def extract_studio_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of the second list layout (book button in a book column)."""
+    t = Tables(spark, folder)
+    return X.extract_studio_items(P.select_elements(_pages_of(t.pages, t.profiles, LIST), X.STUDIO_CLASSES))
+
+
 def extract_grid_items(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return grid_items(t.pages, t.profiles)

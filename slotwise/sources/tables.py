@@ -206,3 +206,26 @@ def read_appendable(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str = "id",
+    lower_bound: int = 0,
+    upper_bound: int = 1 << 40,
+    num_partitions: int = 64,
+    properties: dict | None = None,
+) -> DataFrame:
+    """A relational table read in ``num_partitions`` parallel range queries on
+    a numeric column (the snapshot ``id`` by default)."""
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000, properties: dict | None = None) -> None:
+    """Batched insert of a DataFrame into a relational table, one connection per task."""
+    df.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=properties or {})

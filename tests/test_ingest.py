@@ -192,3 +192,29 @@ def test_pages_to_rows(spark, pages):
     assert len({r["id"] for r in got}) == len(got)
     card = [r for r in got if r["source"] == "p_card" and r["class_name"] == "REFORM 2"][0]
     assert (card["capacity"], card["spots_available"], card["location"]) == (4, 2, "Dock 1")
+
+
+# A made-up page of the second list layout (book button inside a book column).
+STUDIO_PAGE = (
+    "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date heading'>SATURDAY 21 JUNE</div>"
+    "<div class='ScheduleListItem'><div class='ScheduleListItem_time'>09:00 - 09:55</div>"
+    "<div class='ScheduleListItem_title'>Flow</div><div class='ScheduleListItem_location'><span>South</span></div>"
+    "<div class='ScheduleListItem_bookColumn'><button class='SessionBookButton'>Book</button></div></div></div>"
+)
+
+
+def test_second_list_layout(spark):
+    page = spark.createDataFrame([(9, "p_list", dt.datetime(2025, 6, 20), STUDIO_PAGE)], "page_id bigint, source string, scraped_at timestamp, html string")
+    rows = X.extract_studio_items(P.select_elements(page, X.STUDIO_CLASSES)).collect()
+    assert [(r["type"], r["time"], r["location"], r["status"], r["date"]) for r in rows] == [("Flow", "09:00 - 09:55", "South", "Book", "SATURDAY 21 JUNE")]
+
+
+def test_ensure_tables_creates_empty_tables(spark):
+    from slotwise.sources.sinks import ensure_tables
+    from slotwise.sources.tables import TableStore
+
+    root = tempfile.mkdtemp(prefix="run-")
+    ensure_tables(spark, root)
+    ensure_tables(spark, root)
+    assert HistoryStore(spark, root).snapshots().count() == 0
+    assert TableStore(spark, root).read("silver_classes").count() == 0
