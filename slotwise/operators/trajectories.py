@@ -27,13 +27,17 @@ def observation_table(snapshots: DataFrame, profiles: DataFrame, enrich_times: b
 
 def series(obs: DataFrame, max_points: int = 10) -> DataFrame:
     """Every observation with its offset (0 newest) and its class's count of
-    distinct observations, limited to the newest ``max_points`` per class."""
+    distinct observations, limited to the newest ``max_points`` per class.
+
+    The rank filter lets Spark keep only ``max_points`` rows per class and map
+    task before the shuffle; the per-class count is a partial aggregation
+    joined back, so even a very hot class never lands whole in one task.
+    """
     newest_first = Window.partitionBy("class_id").orderBy(F.col("scraped_at").desc(), F.col("id").desc())
-    whole = Window.partitionBy("class_id")
-    df = obs.withColumn("_pos", F.dense_rank().over(newest_first))
-    df = df.withColumn("n_obs", F.max("_pos").over(whole))
-    df = df.where(F.col("_pos") <= max_points).withColumn("offset", (F.lit(1) - F.col("_pos")).cast("int"))
-    return df.drop("_pos").dropDuplicates(["class_id", "offset"])
+    df = obs.withColumn("_pos", F.dense_rank().over(newest_first)).where(F.col("_pos") <= max_points)
+    df = df.withColumn("offset", (F.lit(1) - F.col("_pos")).cast("int")).drop("_pos").dropDuplicates(["class_id", "offset"])
+    counts = obs.groupBy("class_id").agg(F.count_distinct("id").alias("n_obs"))
+    return df.join(counts, "class_id")
 
 
 def trajectories(obs: DataFrame, max_points: int = 10) -> DataFrame:
