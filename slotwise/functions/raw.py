@@ -52,7 +52,3 @@ def resolved_fields(m: Column, aliases: dict[str, list[str]] | None = None) -> d
     """Every logical field resolved through its alias list."""
     aliases = {**DEFAULT_ALIASES, **(aliases or {})}
     return {field: first_alias(m, keys) for field, keys in aliases.items()}
-
-
-def card_aliases() -> dict[str, list[str]]:
-    return {**DEFAULT_ALIASES, **CARD_ALIASES}

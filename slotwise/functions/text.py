@@ -47,8 +47,3 @@ def int_or_null(c: Column) -> Column:
     optional outer white space; null otherwise or outside the int range."""
     digits = F.regexp_extract(c, rf"^{_WS}*([+-]?[0-9]+){_WS}*$", 1)
     return F.when(digits != "", digits).try_cast("int")
-
-
-def regex_group(c: Column, pattern: str, idx: int) -> Column:
-    """Group ``idx`` of the first match of ``pattern``; null without a match."""
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, idx))

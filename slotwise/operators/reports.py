@@ -9,8 +9,6 @@ ranked outputs use a total order so ties are deterministic.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,7 +186,3 @@ def last_class_per_source(silver: DataFrame) -> DataFrame:
     w = Window.partitionBy("source").orderBy(F.col("start_ts").desc(), F.col("class_id").asc())
     cols = ["source", "class_id", "class_name", "location", "start_ts", "end_ts"]
     return df.select(*cols).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
-
-
-def as_of_value(value: _dt.datetime | str) -> Column:
-    return ts_lit(value)

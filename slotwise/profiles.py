@@ -86,21 +86,12 @@ CARD_KEYWORD = "REFORM"
 # Capture size limit of modal sources.
 MODAL_CAPTURE_CAP = 100
 
-# Profiles never exceed one row per studio, so broadcasting them is safe up to
-# this many rows; beyond it the lookup is left to a shuffle join.
-PROFILE_BROADCAST_LIMIT = 100_000
-
-
-def profile_lookup(profiles: DataFrame) -> DataFrame:
-    """``(source, profile, price_eur, file_alias, date_language)``, one row per source."""
-    return profiles.select("source", "profile", "price_eur", "file_alias", "date_language")
-
 
 def with_profile(df: DataFrame, profiles: DataFrame, broadcast: bool = True) -> DataFrame:
     """Attach each row's profile (``other`` when its source has none).
 
-    The profile table has one row per studio; it is broadcast so the lookup
-    never shuffles the (large) left side.
+    The profile table has one row per studio (it does not grow with the
+    data), so it is broadcast and the lookup never shuffles the large side.
     """
     lookup = profiles.select("source", F.col("profile").alias("_profile"))
     if broadcast:
@@ -110,12 +101,3 @@ def with_profile(df: DataFrame, profiles: DataFrame, broadcast: bool = True) ->
         .withColumn("profile", F.coalesce(F.col("_profile"), F.lit(OTHER)))
         .drop("_profile")
     )
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it provably holds at most ``max_rows`` rows.
-
-    Counting runs one small job; a side above the bound is returned unchanged so
-    the planner falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

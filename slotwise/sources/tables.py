@@ -86,8 +86,6 @@ MERGE_LOG_SCHEMA = T.StructType([
     T.StructField("error_message", T.StringType()),
 ])
 
-SCHEMAS = {SNAPSHOTS: SNAPSHOT_SCHEMA, SCRAPE_RUNS: RUNS_SCHEMA, SILVER: SILVER_SCHEMA, MERGE_LOG: MERGE_LOG_SCHEMA}
-
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),

@@ -19,10 +19,6 @@ from slotwise.sources.sinks import HistoryStore
 from slotwise.streaming.files import ingest_files_stream
 
 
-def _parsed(rows):
-    return sorted(json.dumps(json.loads(r), sort_keys=True) for r in rows)
-
-
 def test_unwrap_shapes(spark):
     # Made-up file bodies covering each top-level shape.
     bodies = [
