@@ -190,3 +190,86 @@ def test_merge_outcomes_match(spark, folder, python_rows):
             assert published[cid]["is_cancelled"] == state[cid]["is_cancelled"]
         else:
             assert published[cid]["is_cancelled"] is (action == "cancelled")
+
+
+def _newest_by_class(rows):
+    newest = {}
+    for r in rows:
+        best = newest.get(r["class_id"])
+        if best is None or (r["scraped_at"], -r["id"]) > (best["scraped_at"], -best["id"]):
+            newest[r["class_id"]] = r
+    return newest
+
+
+def test_latest_per_class_matches(spark, folder, python_rows):
+    from slotwise.operators import merge as M
+
+    t = Tables(spark, folder)
+    got = {r["class_id"]: r["id"] for r in M.latest_per_class(t.snapshots, t.profiles).collect()}
+    assert got == {k: r["id"] for k, r in _newest_by_class(python_rows).items()}
+
+
+def test_last_non_null_per_key_matches(spark, folder, python_rows):
+    from slotwise.operators import merge as M
+
+    cols = ["class_name", "instructor", "location", "capacity", "spots_available", "status", "url"]
+    want = {}
+    for r in sorted(python_rows, key=lambda r: (r["scraped_at"], -r["id"])):
+        slot = want.setdefault(r["class_id"], {c: None for c in cols})
+        for c in cols:
+            if r[c] is not None:
+                slot[c] = r[c]
+    t = Tables(spark, folder)
+    got = {r["class_id"]: {c: r[c] for c in cols} for r in M.last_non_null_per_key(t.snapshots, t.profiles).collect()}
+    assert got == want
+
+
+def test_normaliser_reproduces_stored_columns(spark, small):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, small)
+    norm = N.normalize_items(t.snapshots, t.profiles).alias("n")
+    stored = t.snapshots.dropDuplicates(["id"]).alias("s")
+    joined = stored.join(norm, "id")
+    for c in ["item_uid", "class_name", "instructor", "location", "start_ts", "end_ts", "capacity", "spots_available", "status", "url"]:
+        assert joined.where(~F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}"))).count() == 0, c
+
+
+def test_purge_counts_match(spark, folder):
+    from slotwise.plans import ingest as G
+
+    runs = pq.read_table(f"{folder}/scrape_runs.parquet").to_pylist()
+    snaps = pq.read_table(f"{folder}/snapshots.parquet").to_pylist()
+    pattern = runs[0]["run_id"][:2] + "%"
+
+    def hit(rid):
+        return rid is not None and rid.startswith(pattern[:-1])
+
+    got = {r["table_name"]: (r["rows_deleted"], r["rows_kept"]) for r in G.purge_runs(spark, folder, pattern).collect()}
+    assert got["scrape_runs"] == (sum(hit(r["run_id"]) for r in runs), sum(not hit(r["run_id"]) for r in runs))
+    assert got["snapshots"] == (sum(hit(r["run_id"]) for r in snaps), sum(not hit(r["run_id"]) for r in snaps))
+
+
+def test_missing_fields_match(spark, folder, python_rows):
+    from slotwise.operators import quality as V
+    from slotwise.profiles import REQUIRED_FIELDS
+
+    seen, want = set(), {}
+    for r in sorted(python_rows, key=lambda r: r["id"]):
+        if r["profile"] not in REQUIRED_FIELDS or r["id"] in seen:
+            continue
+        seen.add(r["id"])
+        raw = json.loads(r["raw"])
+        raw = raw if isinstance(raw, dict) else {}
+        fields, empty_missing = REQUIRED_FIELDS[r["profile"]]
+        for f in fields:
+            v = raw.get(f)
+            missing = v is None or (empty_missing and v == "")
+            entry = want.setdefault((r["source"], f), [0, []])
+            if missing:
+                entry[0] += 1
+                entry[1].append(r["id"])
+    want = {k: (n, ids[:5]) for k, (n, ids) in want.items()}
+    t = Tables(spark, folder)
+    got = {(r["source"], r["field"]): (r["missing"], list(r["first_ids"])) for r in V.missing_fields(t.snapshots, t.profiles).collect()}
+    assert got == want
