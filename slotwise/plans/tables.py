@@ -29,10 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions and is returned unchanged, so no shuffle is added at scale.
     Filters and column pruning still reach the scan below the redistribution.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API keep the scan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 @dataclass
@@ -55,7 +57,7 @@ class Tables:
 
     @property
     def silver(self) -> DataFrame:
-        return spread(self._t(SILVER))
+        return self._t(SILVER)
 
     @property
     def log(self) -> DataFrame:
