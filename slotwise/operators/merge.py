@@ -124,7 +124,7 @@ def merge_plan(
     latest: DataFrame,
     as_of: _dt.datetime | str,
     broadcast_delta: bool | None = None,
-    judge_cancellation: bool = True,
+    with_cancellation: bool = True,
 ) -> DataFrame:
     """Every class of state or delta with its merged columns and ``action``.
 
@@ -165,7 +165,7 @@ def merge_plan(
         .when(in_delta & _is_true(F.col("is_past")), F.lit(FROZEN))
         .when(in_delta, F.lit(UPDATED))
         .when(
-            F.lit(judge_cancellation)
+            F.lit(with_cancellation)
             & _is_true(F.col("src_in_delta"))
             & _is_true(F.col("start_ts") > now)
             & ~_is_true(F.col("is_cancelled")),

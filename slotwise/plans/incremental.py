@@ -171,13 +171,13 @@ def merge_preview(
     runs: DataFrame,
     profiles: DataFrame,
     as_of: _dt.datetime | str,
-    judge_cancellation: bool = True,
+    with_cancellation: bool = True,
     year: int | None = None,
 ) -> DataFrame:
     """The merge plan at ``as_of`` without publishing it (one row per class)."""
     delta = merge_delta(snapshots, runs, store.log(), as_of)
     latest = M.newest_delta_per_class(delta, profiles, year)
-    return M.merge_plan(store.state(), latest, as_of, judge_cancellation=judge_cancellation)
+    return M.merge_plan(store.state(), latest, as_of, with_cancellation=with_cancellation)
 
 
 def backfill_plan(

@@ -49,21 +49,21 @@ def flag_past(spark: SparkSession, folder: str, as_of: _dt.datetime | None = Non
     return M.flag_past(t.silver, as_of or state_as_of(t))
 
 
-def _preview(spark: SparkSession, folder: str, as_of, judge_cancellation: bool) -> DataFrame:
+def _preview(spark: SparkSession, folder: str, as_of, with_cancellation: bool) -> DataFrame:
     t = Tables(spark, folder)
     as_of = as_of or history_as_of(t)
     delta = M.read_delta(t.snapshots, t.runs, M.high_water_mark_value(t.log), as_of, upper_bound=True)
     latest = materialize(M.newest_delta_per_class(delta, t.profiles))
     state = conform(t.silver, SILVER_SCHEMA)
-    return M.merge_plan(state, latest, as_of, judge_cancellation=judge_cancellation)
+    return M.merge_plan(state, latest, as_of, with_cancellation=with_cancellation)
 
 
 def upsert_classes(spark: SparkSession, folder: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    return M.upsert_actions(_preview(spark, folder, as_of, judge_cancellation=False))
+    return M.upsert_actions(_preview(spark, folder, as_of, with_cancellation=False))
 
 
 def mark_cancelled(spark: SparkSession, folder: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    return M.cancellations(_preview(spark, folder, as_of, judge_cancellation=True))
+    return M.cancellations(_preview(spark, folder, as_of, with_cancellation=True))
 
 
 def incremental_merge(spark: SparkSession, folder: str, as_of: _dt.datetime | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +110,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 class TableStore:
     """Versioned Parquet tables below one root folder.
 
-    ``<root>/<name>/v<version>/`` holds a version's data and
+    ``<root>/<name>/v<version>-<unique>/`` holds a version's data and
     ``<root>/<name>/_commits/`` the append-only commit rows
     ``(version, path, committed_at)``; the newest committed row wins.  A
     version may also point at existing data (``seed``), so a table can start
@@ -168,12 +169,14 @@ class TableStore:
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version, then commit it.
 
-        A failed write leaves the previous version current.
+        Each attempt writes a new, uniquely named folder and never replaces
+        existing files; a failed write leaves the previous version current and
+        its partial folder unreferenced.
         """
         latest = self.latest(name)
         version = 0 if latest is None else latest[0] + 1
-        path = f"{self.root}/{name}/v{version:08d}"
-        writer = df.write.mode("overwrite")
+        path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

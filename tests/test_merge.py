@@ -67,9 +67,9 @@ def test_merge_rules(scenario, broadcast):
     assert counters == {"records_processed": 5, "records_inserted": 1, "records_updated": 3, "records_cancelled": 1}
 
 
-def test_upsert_view_does_not_judge_cancellation(scenario):
+def test_upsert_view_leaves_cancellation_out(scenario):
     state, delta = scenario
-    rows = {r["class_id"]: r for r in M.upsert_actions(M.merge_plan(state, delta, AS_OF, judge_cancellation=False)).collect()}
+    rows = {r["class_id"]: r for r in M.upsert_actions(M.merge_plan(state, delta, AS_OF, with_cancellation=False)).collect()}
     assert rows["f"]["action"] == "untouched" and rows["f"]["is_cancelled"] is False
 
 
