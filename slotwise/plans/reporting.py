@@ -404,3 +404,12 @@ SELECT CAST(row_number() OVER (ORDER BY start_ts DESC NULLS LAST, class_id) AS I
        CASE WHEN coalesce(is_cancelled, false) THEN 'Cancelled' ELSE status END AS status
 FROM silver_classes ORDER BY start_ts DESC NULLS LAST, class_id LIMIT 100
 """
+
+DATE_HISTOGRAM_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', start_ts) AS DATE) AS d FROM snapshots WHERE start_ts IS NOT NULL),
+b AS (SELECT min(d) AS lo, max(d) AS hi, (max(d) - min(d)) / 30.0 AS width FROM d),
+c AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(CAST(floor((d.d - b.lo) / b.width) AS INTEGER), 29) END AS bin, count(*) AS rows
+      FROM d, b GROUP BY 1)
+SELECT CAST(r.bin AS INTEGER) AS bin, r.bin * coalesce((SELECT width FROM b), 0.0) AS bin_start_days, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM range(30) r(bin) LEFT JOIN c USING (bin)
+"""
