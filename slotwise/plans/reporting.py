@@ -243,7 +243,7 @@ SEARCH_CLASSES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY start_ts, class_id) AS INTEGER) AS rank,
        class_id, source, class_name, instructor, location, start_ts, is_cancelled
 FROM silver_classes
-WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 7 DAY
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 168 HOUR
   AND (class_name ILIKE '%{DEFAULT_SEARCH_TERM}%' OR instructor ILIKE '%{DEFAULT_SEARCH_TERM}%'
        OR location ILIKE '%{DEFAULT_SEARCH_TERM}%')
 ORDER BY start_ts, class_id LIMIT 50
@@ -259,7 +259,7 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, class_name ASC NULLS LAST
        class_name, location, count(*) AS occurrences,
        avg((capacity - spots_available) * 100.0 / capacity) AS avg_booking_rate_pct
 FROM silver_classes
-WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 30 DAY AND capacity > 0
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 720 HOUR AND capacity > 0
 GROUP BY class_name, location
 """
 
@@ -267,7 +267,7 @@ WEEKLY_AVAILABILITY_SQL = f"""
 SELECT CAST(date_trunc('week', timezone('UTC', start_ts)) AS DATE) AS week, source, count(*) AS classes,
        avg(spots_available * 100.0 / capacity) AS avg_availability_pct
 FROM silver_classes
-WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 56 DAY AND capacity > 0
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 1344 HOUR AND capacity > 0
 GROUP BY ALL
 """
 
@@ -276,7 +276,7 @@ SELECT CAST(dayofweek(timezone('UTC', start_ts)) AS INTEGER) AS weekday,
        CAST(hour(timezone('UTC', start_ts)) AS INTEGER) AS hour, count(*) AS classes,
        avg((capacity - spots_available) * 100.0 / capacity) AS avg_booking_rate_pct
 FROM silver_classes
-WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 28 DAY AND capacity > 0
+WHERE start_ts >= {_STATE_AS_OF} - INTERVAL 672 HOUR AND capacity > 0
 GROUP BY ALL
 """
 
@@ -310,8 +310,8 @@ QUALIFY row_number() OVER (PARTITION BY source ORDER BY start_ts DESC, class_id)
 _FILTERED = f"""
 SELECT class_id, source, class_name, instructor, location, start_ts, capacity, spots_available, status, is_cancelled
 FROM silver_classes
-WHERE start_ts >= CAST(CAST(timezone('UTC', {_STATE_AS_OF}) AS DATE) - INTERVAL 90 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
-  AND start_ts <= CAST(CAST(timezone('UTC', {_STATE_AS_OF}) AS DATE) + INTERVAL 30 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+WHERE start_ts >= CAST(CAST(timezone('UTC', {_STATE_AS_OF}) AS DATE) - INTERVAL 2160 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC'
+  AND start_ts <= CAST(CAST(timezone('UTC', {_STATE_AS_OF}) AS DATE) + INTERVAL 720 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC'
 """
 
 FILTER_CLASSES_SQL = _FILTERED
@@ -386,7 +386,7 @@ FROM (SELECT class_name AS value, count(*) AS rows FROM snapshots WHERE class_na
 
 SLICE_OBSERVATIONS_SQL = f"""
 SELECT id, source, class_name, instructor, location, start_ts, capacity, spots_available, scraped_at
-FROM snapshots WHERE scraped_at < {_HISTORY_AS_OF} - INTERVAL 7 DAY
+FROM snapshots WHERE scraped_at < {_HISTORY_AS_OF} - INTERVAL 168 HOUR
 """
 
 ITEM_HISTORY_SQL = """

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 import datetime as _dt
+import math
 
 import duckdb
 import numpy as np
