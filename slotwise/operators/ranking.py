@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
     """Add a 1-based position under ``order`` (which must be a total order).
 
     The rows are range-partitioned and sorted by ``order``; each row gets its
     position within its partition, and a small per-partition row count (one
     row per partition, broadcast) turns that into a global position.  No
-    single task ever holds more than one partition.
+    single task ever holds more than one partition.  ``dtype`` is the rank's
+    type (``long`` where the ranked rows may exceed the int range).
     """
     sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    ranked = sorted_df.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_offset") + within + 1).cast("int"))
+    ranked = sorted_df.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_offset") + within + 1).cast(dtype))
     return ranked.drop("_pid", "_mid", "_offset")
 
 

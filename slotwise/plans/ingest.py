@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slotwise.operators import extract as X
 from slotwise.operators import normalize as N
 from slotwise.operators import quality as V
+from slotwise.operators.ranking import global_rank
 from slotwise.plans.tables import Tables
 from slotwise.profiles import CARD, GRID, LIST, MODAL, MODAL_CAPTURE_CAP
 from slotwise.session import materialize, new_work_folder
@@ -30,11 +31,13 @@ ITEM_JSON = {"ignoreNullFields": "false"}
 
 # ---------------------------------------------------------------- files ----
 
-def file_rows(files: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+def file_rows(files: DataFrame, profiles: DataFrame, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """``(runs, rows)`` for a table of capture files ``(path, modified_at, body)``.
 
     Only ``.json`` names count; every such file gets a run (``git_sha``
-    ``migration``), and each of its items one normalised snapshot row.
+    ``migration``), and each of its items one normalised snapshot row.  Row
+    ids are dense from ``first_id`` in (path, day label, position) order, so
+    they never collide however many items a load holds.
     """
     json_files = files.where(S.is_json_name(F.col("path")))
     lineage = S.file_lineage(json_files, profiles)
@@ -42,9 +45,9 @@ def file_rows(files: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFra
         F.md5("path").alias("run_id"), "source", F.col("captured_at").alias("started_at"), F.lit("migration").alias("git_sha")
     )
     items = S.file_items(json_files).join(lineage.select("path", "source", "captured_at"), "path")
-    item_no = F.row_number().over(Window.partitionBy("path").orderBy(F.col("week_day").asc_nulls_first(), "pos")) - 1
+    items = global_rank(items, [F.col("path"), F.col("week_day").asc_nulls_first(), F.col("pos")], "_n", dtype="long")
     items = items.select(
-        F.xxhash64("path", item_no).alias("id"),
+        (F.lit(first_id - 1) + F.col("_n").cast("long")).alias("id"),
         F.md5("path").alias("run_id"),
         "source",
         F.col("captured_at").alias("scraped_at"),
@@ -54,9 +57,11 @@ def file_rows(files: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def load_files(store: HistoryStore, files: DataFrame, profiles: DataFrame) -> None:
-    """Register runs and append rows of files not loaded before."""
+    """Register runs and append rows of files not loaded before; new rows get
+    ids above every id already in the history."""
     store.ensure()
-    runs, rows = file_rows(files, profiles)
+    newest_id = store.snapshots().agg(F.max("id")).first()[0] or 0
+    runs, rows = file_rows(files, profiles, newest_id + 1)
     store.append(runs, rows)
 
 
