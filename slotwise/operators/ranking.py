@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.session import materialize
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
     """Add a 1-based position under ``order`` (which must be a total order).
@@ -12,10 +14,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", dtype: s
     The rows are range-partitioned and sorted by ``order``; each row gets its
     position within its partition, and a small per-partition row count (one
     row per partition, broadcast) turns that into a global position.  No
-    single task ever holds more than one partition.  ``dtype`` is the rank's
-    type (``long`` where the ranked rows may exceed the int range).
+    single task ever holds more than one partition.  The sorted, tagged rows
+    are checkpointed once, so the counts and the positions come from the same
+    partitioning even if a stage is recomputed.  ``dtype`` is the rank's type
+    (``long`` where the ranked rows may exceed the int range).
     """
-    sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    sorted_df = materialize(tagged)
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
