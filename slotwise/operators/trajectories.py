@@ -111,13 +111,16 @@ def trajectory_bands(obs: DataFrame, max_points: int = 10, approximate: bool = F
     whole = Window.partitionBy("class_id")
     traj = traj.withColumn("_pos", F.row_number().over(w)).withColumn("_n", F.max("_pos").over(whole))
     traj = traj.where(F.col("_n") >= 2)
-    longest = traj.agg(F.max("_n")).first()[0] or 0
-    present = traj.select("class_id", (F.lit(1) - F.col("_pos")).cast("int").alias("offset"), "value")
+    present = traj.select("class_id", (F.lit(1) - F.col("_pos")).cast("int").alias("offset"), "value", F.lit(True).alias("real"))
+    # Pad every series with its oldest value out to max_points; offsets that
+    # no real observation reaches lie beyond the longest series and are
+    # dropped after aggregation, which equals padding to the longest length.
     oldest = traj.where(F.col("_pos") == F.col("_n")).select("class_id", "value", "_n")
-    padding = oldest.where(F.col("_n") < longest).select(
+    padding = oldest.where(F.col("_n") < max_points).select(
         "class_id",
-        F.explode(F.sequence(F.lit(1 - longest), -F.col("_n"))).alias("offset"),
+        F.explode(F.sequence(F.lit(1 - max_points), -F.col("_n"))).alias("offset"),
         "value",
+        F.lit(False).alias("real"),
     )
     points = present.unionByName(padding)
     if approximate:
@@ -125,9 +128,11 @@ def trajectory_bands(obs: DataFrame, max_points: int = 10, approximate: bool = F
         p25, p75 = q[0], q[1]
     else:
         p25, p75 = F.percentile("value", 0.25), F.percentile("value", 0.75)
-    return points.groupBy("offset").agg(
-        F.count(F.lit(1)).alias("series"), F.avg("value").alias("mean_pct"), p25.alias("p25_pct"), p75.alias("p75_pct")
+    bands = points.groupBy("offset").agg(
+        F.count(F.lit(1)).alias("series"), F.avg("value").alias("mean_pct"), p25.alias("p25_pct"), p75.alias("p75_pct"),
+        F.count_if("real").alias("_real"),
     )
+    return bands.where(F.col("_real") > 0).drop("_real")
 
 
 def recent_trajectories(obs: DataFrame, days: int = 3, limit: int = 15, max_points: int = 10) -> DataFrame:
