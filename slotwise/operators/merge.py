@@ -151,10 +151,13 @@ def merge_plan(
     sources = latest.select(F.col("source").alias("_src")).distinct().withColumn("src_in_delta", F.lit(True))
     s = state.select(*SILVER_COLUMNS).withColumn("in_state", F.lit(True))
     if broadcast_delta:
-        matched_ids = s.select("class_id").join(F.broadcast(d.select("class_id")), "class_id", "left_semi")
-        old = s.join(F.broadcast(d), "class_id", "left")
-        new = d.join(F.broadcast(matched_ids), "class_id", "left_anti")
-        joined = old.unionByName(new, allowMissingColumns=True)
+        # Only the delta's class ids are broadcast: they split the state into
+        # rows the delta touches (few) and the rest, which stream straight
+        # through; the touched rows meet the delta payload in a small join.
+        ids = F.broadcast(d.select("class_id"))
+        untouched = s.join(ids, "class_id", "left_anti")
+        touched = s.join(ids, "class_id", "left_semi").join(d, "class_id", "full_outer")
+        joined = untouched.unionByName(touched, allowMissingColumns=True)
     else:
         joined = s.join(d, "class_id", "full_outer")
     joined = joined.join(F.broadcast(sources), F.coalesce(F.col("source"), F.col("d_source")) == F.col("_src"), "left")
