@@ -28,8 +28,9 @@ SNAPSHOT_COLUMNS = [
 
 INSERTED, UPDATED, FROZEN, CANCELLED, UNTOUCHED = "inserted", "updated", "frozen", "cancelled", "untouched"
 
-# Deltas up to this many classes are broadcast to the state scan.
-DELTA_BROADCAST_ROWS = 200_000
+# Deltas up to this many classes have their class ids (about 50 bytes each,
+# so at most about 25 MB) broadcast to the state scan.
+DELTA_BROADCAST_ROWS = 500_000
 
 
 def ts_lit(value: _dt.datetime | str | None) -> Column:
