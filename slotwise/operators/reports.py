@@ -88,7 +88,7 @@ def classes_by_location_time(silver: DataFrame, as_of, location: str | None = No
     now = ts_lit(as_of)
     df = silver.where(_active(now))
     if location is not None:
-        df = df.where(F.col("location").ilike(f"%{location}%"))
+        df = df.where(F.lower(F.col("location")).contains(location.lower()))
     pct = F.when(F.col("capacity") > 0, _availability_pct())
     return (
         df.groupBy("location", (F.dayofweek("start_ts") - 1).alias("weekday"), F.hour("start_ts").alias("hour"))

@@ -177,3 +177,12 @@ def test_booking_metrics_and_labels(spark):
     assert (empty["total"], empty["avg_fill"], empty["pct_full"], empty["pct_cancelled"]) == (0, 0.0, 0.0, 0.0)
     labels = spark.createDataFrame([(75.0,), (50.0,), (75.1,)], "avg double").select(D._label(F.col("avg")).alias("l"))
     assert [r["l"] for r in labels.collect()] == ["Average", "Low", "Good"]
+
+
+def test_location_filter_is_literal(spark):
+    from slotwise.operators import reports as R
+
+    rows = [("a", "x", "North_Hall", dt.datetime(2030, 1, 1, 9), 10, 5, False), ("b", "x", "NorthXHall", dt.datetime(2030, 1, 1, 9), 10, 5, False)]
+    silver = spark.createDataFrame(rows, "class_id string, source string, location string, start_ts timestamp, capacity int, spots_available int, is_cancelled boolean")
+    got = R.classes_by_location_time(silver, dt.datetime(2029, 1, 1), location="north_h").collect()
+    assert [r["location"] for r in got] == ["North_Hall"]
