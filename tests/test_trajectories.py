@@ -87,3 +87,37 @@ def test_global_rank_is_a_permutation(spark):
     ranked = global_rank(df, [F.col("v").desc()])
     got = sorted((r["rank"], r["v"]) for r in ranked.collect())
     assert got == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_lead_time_summary_against_python(spark):
+    import statistics
+
+    leads = [("s", 3, "09:15"), ("s", 5, "10:00"), ("s", 4, "09:45"), ("t", 7, "18:30")]
+    df = spark.createDataFrame(leads, "studio string, days_in_advance int, time_slot string")
+    sources = spark.createDataFrame([("s",), ("t",), ("u",)], "source string")
+    got = {r["source"]: r.asDict() for r in T.lead_time_summary(df, sources).collect()}
+    days = [3, 5, 4]
+    assert got["s"]["classes"] == 3 and got["s"]["mean_days"] == round(statistics.mean(days), 1)
+    assert got["s"]["std_days"] == round(statistics.stdev(days), 1) and (got["s"]["min_days"], got["s"]["max_days"]) == (3, 5)
+    assert got["s"]["peak_hour"] == "9"
+    assert got["t"]["std_days"] is None and got["t"]["peak_hour"] == "18"
+    assert (got["u"]["classes"], got["u"]["mean_days"], got["u"]["peak_hour"]) == (0, None, "N/A")
+
+
+def test_reconcile_pairs_rows_by_class_id(spark):
+    from slotwise.operators.quality import reconcile
+
+    cols = "class_id string, source string, start_ts timestamp, class_name string, instructor string, location string, capacity int, spots_available int, status string"
+    t0, t1 = dt.datetime(2025, 5, 1, 9, 0), dt.datetime(2025, 5, 1, 10, 0)
+    latest = spark.createDataFrame([
+        ("a", "s", t0, "Flow", None, "N", 10, 3, "open"),
+        ("b", "s", t0, "Core", "Sam", "N", 10, 3, "open"),
+        ("c", "s", t1, "Flow", None, "N", 10, 3, "open"),
+    ], cols)
+    history = spark.createDataFrame([
+        ("a", "s", t0, "Flow", None, "N", 10, 3, "open"),
+        ("b", "s", t0, "Core", "Sam", "S", 10, 2, "open"),
+    ], cols)
+    got = {r["slot"]: r for r in reconcile(latest, history).collect()}
+    assert (got["09:00"]["outcome"], got["09:00"]["differing_cells"]) == ("differs", 2)
+    assert (got["10:00"]["outcome"], got["10:00"]["differing_cells"], got["10:00"]["history_rows"]) == ("count_mismatch", None, 0)
