@@ -47,4 +47,5 @@ def tiny() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(DATA_DIR.rstrip("/")), "odd") if not os.path.isdir(os.path.join(DATA_DIR, "odd")) else os.path.join(DATA_DIR, "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(DATA_DIR, "odd")
