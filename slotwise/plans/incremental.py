@@ -209,8 +209,10 @@ def backfill_plan(
         seconds = F.unix_micros("scraped_at") - F.unix_micros(M.ts_lit(first))
         chunk = F.floor(seconds / F.lit(chunk_days * 86_400 * 1_000_000)).cast("long")
     df = N.with_raw(with_profile(rows, profiles))
-    df = N.with_class_id(df).withColumn("chunk", chunk)
-    newest = M.latest_per_key(N.drop_work(df), ["class_id", "chunk"], M.newest_first())
+    # One shuffle on class_id serves the per-chunk window, the per-class
+    # window and the final join with the state.
+    df = N.drop_work(N.with_class_id(df).withColumn("chunk", chunk)).repartition("class_id")
+    newest = M.latest_per_key(df, ["class_id", "chunk"], M.newest_first())
     chunks = N.drop_work(N.with_enrichment(N.with_raw(newest), year)).drop("profile")
     chunks = chunks.withColumn("row_past", F.coalesce(F.col("start_ts") < now, F.lit(False)))
 
