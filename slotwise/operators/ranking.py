@@ -29,6 +29,22 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", dtype: s
     return ranked.drop("_pid", "_mid", "_offset")
 
 
+def exclusive_running_sum(df: DataFrame, order: list[Column], weight: str, name: str = "offset") -> DataFrame:
+    """Add the sum of ``weight`` over all rows before each row under ``order``
+    (a total order), computed range partition by range partition.
+
+    Used to give each group (e.g. a file) the first position of a dense
+    numbering of its members without ordering the members themselves.
+    """
+    tagged = materialize(df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid")))
+    before = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(weight).over(before), F.lit(0))
+    sizes = tagged.groupBy("_pid").agg(F.sum(weight).alias("_s"))
+    bases = sizes.select("_pid", (F.sum("_s").over(Window.orderBy("_pid")) - F.col("_s")).alias("_base"))
+    out = tagged.withColumn("_within", within).join(F.broadcast(bases), "_pid")
+    return out.withColumn(name, (F.col("_base") + F.col("_within")).cast("long")).drop("_pid", "_within", "_base")
+
+
 def top_ranked(df: DataFrame, order: list[Column], limit: int, name: str = "rank") -> DataFrame:
     """The first ``limit`` rows under ``order`` with their 1-based rank.
 

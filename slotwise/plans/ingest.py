@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slotwise.operators import extract as X
 from slotwise.operators import normalize as N
 from slotwise.operators import quality as V
-from slotwise.operators.ranking import global_rank
+from slotwise.operators.ranking import exclusive_running_sum
 from slotwise.plans.tables import Tables
 from slotwise.profiles import CARD, GRID, LIST, MODAL, MODAL_CAPTURE_CAP
 from slotwise.session import materialize, new_work_folder
@@ -45,9 +45,12 @@ def file_rows(files: DataFrame, profiles: DataFrame, first_id: int = 1) -> tuple
         F.md5("path").alias("run_id"), "source", F.col("captured_at").alias("started_at"), F.lit("migration").alias("git_sha")
     )
     items = S.file_items(json_files).join(lineage.select("path", "source", "captured_at"), "path")
-    items = global_rank(items, [F.col("path"), F.col("week_day").asc_nulls_first(), F.col("pos")], "_n", dtype="long")
-    items = items.select(
-        (F.lit(first_id - 1) + F.col("_n").cast("long")).alias("id"),
+    per_file = Window.partitionBy("path").orderBy(F.col("week_day").asc_nulls_first(), F.col("pos"))
+    items = items.withColumn("_item", F.row_number().over(per_file) - 1)
+    sizes = items.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = exclusive_running_sum(sizes, [F.col("path")], "_n", "_offset").select("path", "_offset")
+    items = items.join(offsets, "path").select(
+        (F.lit(first_id) + F.col("_offset") + F.col("_item")).alias("id"),
         F.md5("path").alias("run_id"),
         "source",
         F.col("captured_at").alias("scraped_at"),

@@ -121,3 +121,15 @@ def test_reconcile_pairs_rows_by_class_id(spark):
     got = {r["slot"]: r for r in reconcile(latest, history).collect()}
     assert (got["09:00"]["outcome"], got["09:00"]["differing_cells"]) == ("differs", 2)
     assert (got["10:00"]["outcome"], got["10:00"]["differing_cells"], got["10:00"]["history_rows"]) == ("count_mismatch", None, 0)
+
+
+def test_exclusive_running_sum(spark):
+    from slotwise.operators.ranking import exclusive_running_sum
+
+    df = spark.createDataFrame([(f"f{i:04d}", i % 7) for i in range(1000)], "path string, n long").repartition(5)
+    got = {r["path"]: r["offset"] for r in exclusive_running_sum(df, [F.col("path")], "n").collect()}
+    running, want = 0, {}
+    for i in range(1000):
+        want[f"f{i:04d}"] = running
+        running += i % 7
+    assert got == want
