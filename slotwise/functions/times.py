@@ -94,15 +94,16 @@ def parse_time_ranges(date: Column, time: Column) -> tuple[Column, Column]:
 
 
 def month_number(word: Column, months: list[str], allow_abbrev: bool = False) -> Column:
-    """1-12 for a month name (any case); null for anything else."""
-    w = F.lower(word)
-    expr = None
+    """1-12 for a month name (any case); null for anything else.
+
+    A literal map lookup, so the word is computed once per row.
+    """
+    pairs = []
     for i, name in enumerate(months, start=1):
-        cond = w == name
-        if allow_abbrev:
-            cond = cond | (w == name[:3])
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+        pairs += [F.lit(name), F.lit(i)]
+        if allow_abbrev and name[:3] != name:
+            pairs += [F.lit(name[:3]), F.lit(i)]
+    return F.create_map(*pairs)[F.lower(word)]
 
 
 def day_first_date(text: Column) -> Column:

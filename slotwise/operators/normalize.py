@@ -309,32 +309,46 @@ def resolve_localized_dates(snapshots: DataFrame, profiles: DataFrame, year: int
     return df.select("id", "text", date.alias("date")).dropDuplicates(["id"])
 
 
-_ISO_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_ISO_STAMP = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]+)?$"
-_WEEKDAY_DAY_MONTH = r"^(\S+)\s+([0-9]{1,2})\s+(\S+)$"
-
-
-def repaired_date(text: Column, scraped_at: Column) -> Column:
-    """The first success of: ``TODAY``; ``yyyy-MM-dd``; an ISO timestamp's
-    date; ``WEEKDAY D MONTH`` (full or three-letter month) in the capture year."""
-    t = F.upper(F.trim(text))
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).try_cast("int")
-
-    iso = F.when(t.rlike(_ISO_DAY), F.to_date(TM.make_ts(grp(_ISO_DAY, 1), grp(_ISO_DAY, 2), grp(_ISO_DAY, 3), F.lit(0), F.lit(0))))
-    stamp_ok = t.rlike(_ISO_STAMP) & grp(_ISO_STAMP, 4).between(0, 23) & grp(_ISO_STAMP, 5).between(0, 59) & grp(_ISO_STAMP, 6).between(0, 61)
-    stamp = F.when(stamp_ok, F.to_date(TM.make_ts(grp(_ISO_STAMP, 1), grp(_ISO_STAMP, 2), grp(_ISO_STAMP, 3), F.lit(0), F.lit(0))))
-    month = TM.month_number(F.regexp_extract(t, _WEEKDAY_DAY_MONTH, 3), ENGLISH_MONTHS, allow_abbrev=True)
-    named = F.when(
-        t.rlike(_WEEKDAY_DAY_MONTH),
-        F.to_date(TM.make_ts(F.year(scraped_at), month, grp(_WEEKDAY_DAY_MONTH, 2), F.lit(0), F.lit(0))),
-    )
-    return F.when(t == "TODAY", F.to_date(scraped_at)).otherwise(F.coalesce(iso, stamp, named))
+_ISO_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_ISO_STAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?$"
+
+
+def repair_date_stages(text: Column, scraped_at: Column) -> list[dict[str, Column]]:
+    """Projections yielding ``_rd_date``: the first success of ``TODAY``;
+    ``yyyy-MM-dd``; an ISO timestamp's date; ``WEEKDAY D MONTH`` (full or
+    three-letter English month) in the capture year."""
+    c = F.col
+    stage1 = {"_rd_t": F.upper(F.trim(text)), "_rd_year": F.year(scraped_at), "_rd_today": F.to_date(scraped_at)}
+    words = F.split(c("_rd_t"), r"\s+")
+    stage2 = {
+        "_rd_iso": F.when(c("_rd_t").rlike(_ISO_DAY), F.try_to_date(c("_rd_t"), "yyyy-M-d")),
+        "_rd_stamp": F.when(
+            c("_rd_t").rlike(_ISO_STAMP),
+            F.to_date(F.try_to_timestamp(F.replace(c("_rd_t"), F.lit("T"), F.lit(" ")), F.lit("yyyy-M-d H:m:s[.SSSSSS]"))),
+        ),
+        "_rd_day": F.when(F.size(words) == 3, F.get(words, 1)),
+        "_rd_month": F.when(F.size(words) == 3, TM.month_number(F.get(words, 2), ENGLISH_MONTHS, allow_abbrev=True)),
+    }
+    day = F.when(c("_rd_day").rlike(r"^[0-9]{1,2}$"), c("_rd_day").try_cast("int"))
+    named = F.to_date(TM.make_ts(c("_rd_year"), c("_rd_month"), day, F.lit(0), F.lit(0)))
+    stage3 = {
+        "_rd_date": F.when(c("_rd_t") == "TODAY", c("_rd_today")).otherwise(F.coalesce(c("_rd_iso"), c("_rd_stamp"), named)),
+    }
+    return [stage1, stage2, stage3]
+
+
+REPAIR_WORK_COLUMNS = ["_rd_t", "_rd_year", "_rd_today", "_rd_iso", "_rd_stamp", "_rd_day", "_rd_month", "_rd_date"]
+
+
+def with_repaired_date(df: DataFrame, text: str, scraped_at: str, name: str = "date") -> DataFrame:
+    """Add ``name``: the date recovered from ``text`` by the fallback chain."""
+    for stage in repair_date_stages(F.col(text), F.col(scraped_at)):
+        df = df.withColumns(stage)
+    return df.withColumn(name, F.col("_rd_date")).drop(*[c for c in REPAIR_WORK_COLUMNS if c != name])
 
 
 def repair_dates(snapshots: DataFrame) -> DataFrame:
     """``id, text, date`` for rows whose date text survives the fallback chain."""
     df = snapshots.select("id", "scraped_at", _date_text(raw_map("raw")).alias("text"))
-    out = df.select("id", "text", repaired_date(F.col("text"), F.col("scraped_at")).alias("date"))
+    out = with_repaired_date(df, "text", "scraped_at").select("id", "text", "date")
     return out.where(F.col("date").isNotNull()).dropDuplicates(["id"])
