@@ -40,41 +40,53 @@ def _signed_int(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+$"), c).try_cast("int")
 
 
-def _split_pair(text: Column, sep: str) -> tuple[Column, Column, Column]:
-    parts = F.split(text, sep, -1)
-    two = F.instr(text, sep) > 0
-    two = two & (F.size(parts) == 2)
-    return two, F.get(parts, 0), F.get(parts, 1)
-
-
-def enrich_counts(
+def enrich_count_stages(
     profile: Column,
     m: Column,
     details: Column,
     capacity: Column,
     spots: Column,
-) -> tuple[Column, Column]:
-    """Re-read counts from the raw ratio when capacity is null or 0.
+) -> list[dict[str, Column]]:
+    """Projections re-reading counts from the raw ratio when capacity is null or 0.
 
     ``list`` uses ``availability`` and ``modal`` uses ``capacity``, both split
     at `` / ``; ``grid`` uses ``details[5]`` split at ``/``.  Capacity is taken
-    first, so a ratio like ``x / 5`` sets capacity alone.
+    first, so a ratio like ``x / 5`` sets capacity alone.  The last stage sets
+    ``_ec_capacity`` and ``_ec_spots``; each text is derived once per row.
     """
-    ratio = (
-        F.when(profile == LIST, m.getItem("availability"))
+    c = F.col
+    stage1 = {
+        "_ec_ratio": F.when(profile == LIST, m.getItem("availability"))
         .when(profile == MODAL, m.getItem("capacity"))
-        .when(profile == GRID, F.get(details, 5))
-    )
-    sep_spaced = profile.isin(LIST, MODAL)
-    two_a, left_a, right_a = _split_pair(ratio, " / ")
-    two_b, left_b, right_b = _split_pair(ratio, "/")
-    two = F.when(sep_spaced, two_a).otherwise(two_b)
-    left = F.when(sep_spaced, left_a).otherwise(left_b)
-    right = F.when(sep_spaced, right_a).otherwise(right_b)
-    new_cap = int_or_null(right)
-    new_spots = int_or_null(left)
-    needs = (capacity.isNull() | (capacity == 0)) & F.coalesce(ratio != "", F.lit(False)) & two
-    cap_set = needs & new_cap.isNotNull()
-    out_cap = F.when(cap_set, new_cap).otherwise(capacity)
-    out_spots = F.when(cap_set & new_spots.isNotNull(), new_spots).otherwise(spots)
-    return out_cap, out_spots
+        .when(profile == GRID, F.get(details, 5)),
+        "_ec_spaced": profile.isin(LIST, MODAL),
+        "_ec_needs": capacity.isNull() | (capacity == 0),
+        "_ec_capacity_in": capacity,
+        "_ec_spots_in": spots,
+    }
+    stage2 = {
+        "_ec_parts": F.when(
+            c("_ec_needs") & F.coalesce(c("_ec_ratio") != "", F.lit(False)),
+            F.when(
+                c("_ec_spaced"),
+                F.when(F.instr(c("_ec_ratio"), " / ") > 0, F.split(c("_ec_ratio"), " / ", -1)),
+            ).otherwise(F.when(F.instr(c("_ec_ratio"), "/") > 0, F.split(c("_ec_ratio"), "/", -1))),
+        ),
+    }
+    two = F.size(c("_ec_parts")) == 2
+    stage3 = {
+        "_ec_new_capacity": F.when(two, int_or_null(F.get(c("_ec_parts"), 1))),
+        "_ec_new_spots": F.when(two, int_or_null(F.get(c("_ec_parts"), 0))),
+    }
+    cap_set = c("_ec_new_capacity").isNotNull()
+    stage4 = {
+        "_ec_capacity": F.when(cap_set, c("_ec_new_capacity")).otherwise(c("_ec_capacity_in")),
+        "_ec_spots": F.when(cap_set & c("_ec_new_spots").isNotNull(), c("_ec_new_spots")).otherwise(c("_ec_spots_in")),
+    }
+    return [stage1, stage2, stage3, stage4]
+
+
+ENRICH_COUNT_WORK_COLUMNS = [
+    "_ec_ratio", "_ec_spaced", "_ec_needs", "_ec_capacity_in", "_ec_spots_in", "_ec_parts",
+    "_ec_new_capacity", "_ec_new_spots", "_ec_capacity", "_ec_spots",
+]

@@ -218,8 +218,10 @@ def with_enrichment(df: DataFrame, year: int | None = None, times: bool = True,
             "end_ts": F.when(fill, F.col("_enr_end")).otherwise(F.col("end_ts")),
         }).drop(*TM.ENRICH_WORK_COLUMNS)
     if counts:
-        cap, spots = C.enrich_counts(profile, m, det, F.col("capacity"), F.col("spots_available"))
-        df = df.withColumns({"capacity": cap, "spots_available": spots})
+        for stage in C.enrich_count_stages(profile, m, det, F.col("capacity"), F.col("spots_available")):
+            df = df.withColumns(stage)
+        df = df.withColumns({"capacity": F.col("_ec_capacity"), "spots_available": F.col("_ec_spots")})
+        df = df.drop(*C.ENRICH_COUNT_WORK_COLUMNS)
     return df
 
 
