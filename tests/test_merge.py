@@ -150,3 +150,28 @@ def test_log_schema_round_trip(spark):
     store = I.MergeStore(spark, tempfile.mkdtemp(prefix="run-"))
     row = store.append_log(I._log_row("x", AS_OF, AS_OF, {}, "completed", None))
     assert row.schema == MERGE_LOG_SCHEMA and row.first()["id"] == 1
+
+
+def test_stream_merge_equals_batch_merges_with_same_boundaries(spark, small):
+    from slotwise.streaming.merge import merge_stream
+
+    t = Tables(spark, small)
+    bounds = t.snapshots.agg(F.min("scraped_at").alias("lo"), F.max("scraped_at").alias("hi")).first()
+    middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    waves = [t.snapshots.where(F.col("scraped_at") <= F.lit(middle)), t.snapshots.where(F.col("scraped_at") > F.lit(middle))]
+
+    work = tempfile.mkdtemp(prefix="run-")
+    streamed = I.MergeStore(spark, f"{work}/stream")
+    streamed.seed(t.path(SILVER), t.log)
+    batch = I.MergeStore(spark, f"{work}/batch")
+    batch.seed(t.path(SILVER), t.log)
+    for i, wave in enumerate(waves):
+        wave.write.mode("append").parquet(f"{work}/landing")
+        merge_stream(spark, f"{work}/landing", streamed, t.runs, t.profiles, f"{work}/checkpoint").awaitTermination()
+        as_of = wave.agg(F.max("scraped_at")).first()[0]
+        I.run_merge(batch, wave.join(t.runs.select("run_id"), "run_id", "left_semi"), t.profiles, as_of, f"wave_{i}")
+
+    cols = SILVER_SCHEMA.fieldNames()
+    assert sorted(map(tuple, streamed.state().select(*cols).collect()), key=str) == sorted(
+        map(tuple, batch.state().select(*cols).collect()), key=str
+    )
