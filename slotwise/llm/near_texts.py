@@ -33,6 +33,7 @@ from slotwise.llm.components import connected_components
 WORDS = 5
 PERCENT = 75
 KEYS, MINIMA = 26, 2
+ALIKE = 19  # of the 52 minima; a pair at the threshold has 39 in common, and fewer than 19 once in a billion
 GROUPS = 64
 LEAF = 32
 CENTER_ROWS = 2000
@@ -70,13 +71,13 @@ def _factors(n: int) -> np.ndarray:
     return np.random.default_rng(20).integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _keys(shingles: np.ndarray, factors: np.ndarray) -> list[int]:
-    """Keys that similar sets are likely to share."""
+def _keys(shingles: np.ndarray, factors: np.ndarray) -> tuple[list[int], bytes]:
+    """Keys that similar sets are likely to share, and a byte of each minimum."""
     minima = np.array([(shingles * f).min() for f in factors]).reshape(KEYS, MINIMA)
     mixed = np.arange(KEYS, dtype=np.uint64)
     for k in range(MINIMA):
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + minima[:, k]
-    return mixed.view(np.int64).tolist()
+    return mixed.view(np.int64).tolist(), (minima * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 class CountTree:
@@ -119,19 +120,20 @@ def shingle_sets(docs: DataFrame, id_column: str, text_column: str, words: int =
 
         shingler, factors = Shingler(words), _factors(KEYS * MINIMA)
         for batch in small_batches(batches):
-            sizes, digests, keys, counts = [], [], [], []
+            sizes, digests, keys, marks, counts = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 s = shingler(text)
                 sizes.append(len(s))
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()))
-                keys.append(_keys(s, factors) if len(s) else [])
+                found, mark = _keys(s, factors) if len(s) else ([], b"")
+                keys.append(found), marks.append(mark)
                 counts.append(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())], ["id", "n_shingles", "digest", "keys", "counts"])
+                pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(counts, pa.binary())], ["id", "n_shingles", "digest", "keys", "marks", "counts"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    return texts.mapInArrow(describe, "id long, n_shingles long, digest binary, keys array<long>, counts binary")
+    return texts.mapInArrow(describe, "id long, n_shingles long, digest binary, keys array<long>, marks binary, counts binary")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
@@ -170,6 +172,8 @@ def _separate_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFram
         rows = rows.sort_by([("key", "ascending"), ("id", "ascending")])
         key, ids, part, center, away = (rows[c].to_numpy() for c in ("key", "id", "component", "center", "away"))
         counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(-1, KEYS)
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, KEYS * MINIMA)
         edges = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
         found: list[np.ndarray] = []
         for at, end in zip(edges, edges[1:]):
@@ -179,6 +183,8 @@ def _separate_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFram
                 j = at + tree.search(row, percent)
                 j = j[part[j] != part[i]]
                 j = j[(center[j] != center[i]) | (np.abs(away[j] - away[i]) <= 1 - percent / 100 + 1e-9)]
+                j = j[(marks[j] == marks[i]).sum(axis=1) >= ALIKE]
+                j = j[keys[j, (keys[j] == keys[i]).argmax(axis=1)] == key[i]]  # a pair counts under its first shared key
                 if nearest and len(j) > 1:
                     j = j[[int(np.argmax(np.minimum(counts[i], counts[j]).sum(axis=1)))]]
                 if len(j):
@@ -202,7 +208,7 @@ def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_
     """
     sets = stored(shingle_sets(docs, id_column, text_column, words), "sets")
     some = sets.filter("n_shingles > 0")
-    points = stored(some.groupBy("digest").agg(F.min(F.struct("id", "keys", "counts")).alias("p")).select("digest", "p.*"), "points")
+    points = stored(some.groupBy("digest").agg(F.min(F.struct("id", "keys", "marks", "counts")).alias("p")).select("digest", "p.*"), "points")
 
     keyed = points.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("center")).filter("members > 1")
@@ -211,8 +217,10 @@ def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "id").dropDuplicates(["id"]), "texts")
 
-    # First each text against the smallest id that it shares a key with.
-    centers = members.groupBy("id").agg(F.min("center").alias("a")).filter("a < id").select("a", F.col("id").alias("b"))
+    # First each text against one centre: of the smallest ids under its keys,
+    # the one that comes up most often.
+    often = members.filter("center < id").groupBy("id", "center").agg(F.count(F.lit(1)).alias("times"))
+    centers = often.groupBy("id").agg(F.max(F.struct("times", -F.col("center"))).alias("best")).select((-F.col("best.col2")).alias("a"), F.col("id").alias("b"))
     checked = stored(verify(centers, texts, words), "checked")
     similar = (100 * F.col("common") >= percent * F.col("either"))
     links = checked.filter(similar).select("a", "b")
@@ -223,8 +231,8 @@ def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_
         parts = connected_components(links).withColumnRenamed("node", "id")
         labelled = members.select("key", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_ = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        rows = labelled.join(open_, "key").join(points.select("id", "counts"), "id").join(away, "id", "left").select(
-            "key", "id", "component", F.coalesce("center", "id").alias("center"), F.coalesce("away", F.lit(0.0)).alias("away"), "counts")
+        rows = labelled.join(open_, "key").join(points.select("id", "keys", "marks", "counts"), "id").join(away, "id", "left").select(
+            "key", "id", "component", F.coalesce("center", "id").alias("center"), F.coalesce("away", F.lit(0.0)).alias("away"), "keys", "marks", "counts")
         pairs = stored(_separate_pairs(rows, percent, nearest), "pairs")
         found = stored(verify(pairs, texts, words).filter(similar).select("a", "b"), "links")
         links = links.unionByName(found)
