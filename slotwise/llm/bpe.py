@@ -17,17 +17,17 @@ import functools
 import heapq
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from slotwise.llm.common import worker_state
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 class BpeTokenizer:
@@ -48,12 +48,13 @@ class BpeTokenizer:
             self.merges[self.vocab[left], self.vocab[right]] = (rank, self.vocab[left + right])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in self.vocab.items()} | {i: s for s, i in self.added.items()}
-        self._added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
-        self._split = _split_pattern(spec["pre_tokenizer"])
+        self._added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
+        self._split = _split_pattern(spec["pre_tokenizer"], 0x110000)
+        self._split_ascii = _split_pattern(spec["pre_tokenizer"], 0x80)
         self._steps = _normaliser_steps(spec["normalizer"])
-        alphabet = _byte_alphabet()
-        self._inner = [self.vocab.get(c) for c in alphabet]
-        self._last = [self.vocab.get(c + self.word_end) for c in alphabet]
+        self.alphabet = _byte_alphabet()
+        self._inner = [self.vocab.get(c) for c in self.alphabet]
+        self._last = [self.vocab.get(c + self.word_end) for c in self.alphabet]
         self._words: dict[str, tuple[int, ...]] = {}
         self._chunks = _Cache(self._encode_chunk)
 
@@ -78,17 +79,20 @@ class BpeTokenizer:
     def _encode_chunk(self, chunk: str) -> bytes:
         ids: list[int] = []
         at = 0
-        for m in self._added.finditer(chunk) if self._added else ():
-            self._encode_plain(chunk[at:m.start()], ids)
-            ids.append(self.added[m[0]])
-            at = m.end()
+        if self._added and self._added.search(chunk):
+            for m in self._added.finditer(chunk):
+                self._encode_plain(chunk[at:m.start()], ids)
+                ids.append(self.added[m[0]])
+                at = m.end()
         self._encode_plain(chunk[at:], ids)
-        return np.array(ids, "<u4").tobytes()
+        return _pack(ids)
 
     def _encode_plain(self, text: str, ids: list[int]) -> None:
+        if not text:
+            return
         for step in self._steps:
             text = step(text)
-        for word in self._split.findall(text) if text else ():
+        for word in (self._split_ascii if text.isascii() else self._split).findall(text):
             known = self._words.get(word)
             if known is None:
                 known = self.merge(word)
@@ -128,6 +132,10 @@ class BpeTokenizer:
         return tuple(s for s in symbols if s >= 0)
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Cache(dict):
     """Computed values by key; the older half goes when the newer half is full."""
 
@@ -146,7 +154,7 @@ class _Cache(dict):
         return value
 
 
-_SPACES = regex.compile(r"[ \t\n\x0b\f\r]+")
+_SPACES = re.compile(r"[ \t\n\x0b\f\r]+")
 
 
 def _stretches(text: str) -> list[str]:
@@ -157,23 +165,24 @@ def _stretches(text: str) -> list[str]:
     return text.split()
 
 
-def _split_pattern(spec: dict) -> regex.Pattern:
+def _split_pattern(spec: dict, characters: int) -> re.Pattern:
     """The pattern whose matches are the words, from a pre-tokenizer that
-    keeps matches and then maps bytes to characters."""
+    keeps matches and then maps bytes to characters; for texts of characters
+    below a number."""
     split, level = spec["pretokenizers"]
     if split["type"] != "Split" or not split["invert"] or split["behavior"] != "Removed" or level["type"] != "ByteLevel" or level["add_prefix_space"] or level["use_regex"]:
         raise ValueError("expected a pre-tokenizer that keeps the matches of one pattern, then works on bytes")
     pattern = split["pattern"]["Regex"].replace(r"\s", _WHITE_SPACE)
     for kind in "LN":
-        pattern = pattern.replace(rf"[\p{{{kind}}}]", rf"\p{{{kind}}}").replace(rf"\p{{{kind}}}+", f"[{_ranges(kind)}]+").replace(rf"|\p{{{kind}}}|", f"|[{_ranges(kind)}]|").replace(rf"\p{{{kind}}}", _ranges(kind))
+        pattern = pattern.replace(rf"\p{{{kind}}}", _ranges(kind, characters))  # they stand inside brackets
     return re.compile(pattern)
 
 
 @functools.cache
-def _ranges(kind: str) -> str:
+def _ranges(kind: str, characters: int) -> str:
     """The characters of a general category's first letter, as ranges for a
     character class, by the Unicode version of ``unicodedata``."""
-    flags = np.fromiter((unicodedata.category(chr(c))[0] == kind for c in range(0x110000)), bool, 0x110000)
+    flags = np.fromiter((unicodedata.category(chr(c))[0] == kind for c in range(characters)), bool, characters)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
     return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2))
 
@@ -189,9 +198,9 @@ def _normaliser_steps(spec: dict) -> list:
         if step["type"] in ("NFC", "NFD", "NFKC", "NFKD"):
             steps.append(lambda text, form=step["type"]: text if text.isascii() else unicodedata.normalize(form, text))
         elif step["type"] == "Lowercase":
-            steps.append(lambda text: text.replace("Σ", "σ").lower())  # a final sigma is lower-cased like any other
+            steps.append(lambda text: text.lower() if text.isascii() else text.replace("Σ", "σ").lower())  # a final sigma is lower-cased like any other
         elif step["type"] == "Replace" and step["pattern"].get("Regex") == r"\s+":
-            pattern = regex.compile(f"[{_WHITE_SPACE}]+")
+            pattern = re.compile(f"[{_WHITE_SPACE}]+")
             steps.append(lambda text, pattern=pattern, content=step["content"]: pattern.sub(content, text))
         else:
             raise ValueError(f"unknown normaliser step {step['type']}")

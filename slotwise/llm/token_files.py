@@ -14,7 +14,7 @@ columns are not read.
 
 from __future__ import annotations
 
-
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.bpe import _Cache, _stretches, small_batches
+from slotwise.llm.bpe import BpeTokenizer, small_batches
 from slotwise.llm.common import worker_state
 from slotwise.llm.packing import pack, unpack
 
@@ -35,38 +35,25 @@ _ARROW = pa.schema([
 ])
 
 
-class CachedEncoder:
-    """The ``tokenizers`` library over the distinct stretches of a text.
-
-    For vocabularies that drop white space, the ids of a text are those of its
-    stretches in turn, and most stretches come back often.
-    """
+class LibraryEncoder(BpeTokenizer):
+    """Encodes new words with the ``tokenizers`` library; most words and
+    stretches come back often and are remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.cache = _Cache(self._one)
-
-    def _one(self, stretch: str) -> bytes:
-        return np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
+        library = Tokenizer.from_file(path)
+        super().__init__(json.loads(library.to_str()))
+        self.model = library.model
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text; stretches not met before are encoded together."""
-        stretches = [_stretches(t) for t in texts]
-        known, older = self.cache, self.cache.older
-        new = [x for x in set().union(*stretches) if x not in known and x not in older and len(x) <= 64]
-        for x, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[x] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, x)) for x in stretches]
+    def merge(self, word: str) -> tuple[int, ...]:
+        return tuple(t.id for t in self.model.tokenize("".join([self.alphabet[b] for b in word.encode("utf-8")])))
 
 
-def _encoder(path: str) -> CachedEncoder:
+def _encoder(path: str) -> LibraryEncoder:
     state = worker_state()
     if ("library", path) not in state:
-        state["library", path] = CachedEncoder(path)
+        state["library", path] = LibraryEncoder(path)
     return state["library", path]
 
 
@@ -88,7 +75,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, _ARROW)], schema=_ARROW)
 
         for batch in small_batches(batches):
-            for key, found in zip(batch.column(0).to_pylist(), encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
+            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = encoder.encode(text or "")
                 keys.append(key)
                 ids.append(found + end)
                 size += len(found) // 4 + 1
@@ -99,7 +87,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield flush()
 
     key, text = F.col(id_column).cast("long").alias("key"), F.col(text_column).alias("text")
-    ordered = docs.select(key, text).repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    ordered = docs.select(key, text).repartitionByRange("key").sortWithinPartitions("key", "text")
     ordered.mapInArrow(encode, _SEGMENT).write.parquet(path)
 
 
