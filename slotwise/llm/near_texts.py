@@ -39,26 +39,32 @@ LEAF = 32
 CENTER_ROWS = 2000
 
 
+class _WordHashes(dict):
+    def __init__(self):
+        from xxhash import xxh3_64_intdigest
+
+        self.hash = xxh3_64_intdigest
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 300_000:
+            self.clear()
+        self[word] = found = self.hash(word)
+        return found
+
+
 class Shingler:
     """Sets of hashed shingles; remembers the hashes of recent words."""
 
     def __init__(self, words: int):
         self.words = words
-        self.known: dict[bytes, int] = {}
+        self.known = _WordHashes()
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         """Sorted distinct shingles of a text; a shorter text is one shingle."""
-        import xxhash
-
         words = (text or b"").lower().split()  # on bytes: only A-Z, and only ASCII white space
         if not words:
             return np.zeros(0, "<u8")
-        if len(self.known) > 300_000:
-            self.known.clear()
-        known = self.known
-        for w in set(words).difference(known):
-            known[w] = xxhash.xxh3_64_intdigest(w)
-        hashes = np.array([known[w] for w in words], "<u8")
+        hashes = np.fromiter(map(self.known.__getitem__, words), "<u8", len(words))
         size = min(self.words, len(words))
         total = np.full(len(words) - size + 1, size, "<u8")
         for k in range(size):
@@ -73,7 +79,7 @@ def _factors(n: int) -> np.ndarray:
 
 def _keys(shingles: np.ndarray, factors: np.ndarray) -> tuple[list[int], bytes]:
     """Keys that similar sets are likely to share, and a byte of each minimum."""
-    minima = np.array([(shingles * f).min() for f in factors]).reshape(KEYS, MINIMA)
+    minima = np.min([(factors[:, None] * shingles[i:i + 4096]).min(axis=1) for i in range(0, len(shingles), 4096)], axis=0).reshape(KEYS, MINIMA)
     mixed = np.arange(KEYS, dtype=np.uint64)
     for k in range(MINIMA):
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + minima[:, k]
