@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with a digest of what they decode to."""
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary()), vocabulary())
+    decoded = bpe.encode_texts(docs, vocabulary(), decoded=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from slotwise.llm.common import worker_state
 
 CACHED_WORDS = 200_000
+CACHED_STRETCHES = 100_000
 
 
 class BpeTokenizer:
@@ -139,7 +140,7 @@ def _pack(ids: list[int]) -> bytes:
 class _Cache(dict):
     """Computed values by key; the older half goes when the newer half is full."""
 
-    def __init__(self, compute, size: int = CACHED_WORDS):
+    def __init__(self, compute, size: int = CACHED_STRETCHES):
         self.compute, self.size, self.older = compute, size, {}
 
     def __missing__(self, key: str) -> bytes:
@@ -215,9 +216,10 @@ def _byte_alphabet() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False) -> DataFrame:
     """One row per document: its id, its token ids packed as little-endian
-    unsigned 32-bit integers (``ids``) and their number (``n_tokens``).
+    unsigned 32-bit integers (``ids``) and their number (``n_tokens``); with
+    ``decoded`` also the text that the ids decode to.
 
     A map over the scan without a shuffle; memory is one Arrow batch and the
     bounded word caches.
@@ -228,11 +230,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
         tokenizer = BpeTokenizer.load(tokenizer_path)
         for batch in small_batches(batches):
             ids = [tokenizer.encode(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())], ["id", "ids", "n_tokens"])
+            columns = {"id": batch.column(0), "ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
+            if decoded:
+                columns["decoded"] = pa.array([tokenizer.decode(x) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    out = docs.select(id_column, text_column).mapInArrow(encode, f"id {id_type.simpleString()}, ids binary, n_tokens long")
-    return out.withColumnRenamed("id", id_column)
+    schema = f"id {id_type.simpleString()}, ids binary, n_tokens long" + ", decoded string" * decoded
+    return docs.select(id_column, text_column).mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id") -> DataFrame:

@@ -73,8 +73,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each text's tokens, and digest of the decoded text."""
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary())
-    decoded = bpe.decode_ids(encoded, vocabulary())
+    decoded = bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary(), decoded=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
