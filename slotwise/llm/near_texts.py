@@ -34,7 +34,7 @@ WORDS = 5
 PERCENT = 75
 KEYS, MINIMA = 26, 2
 ALIKE = 19  # of the 52 minima; a pair at the threshold has 39 in common, and fewer than 19 once in a billion
-GROUPS = 64
+GROUPS = 128
 LEAF = 32
 CENTER_ROWS = 2000
 
@@ -133,7 +133,7 @@ def shingle_sets(docs: DataFrame, id_column: str, text_column: str, words: int =
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()))
                 found, mark = _keys(s, factors) if len(s) else ([], b"")
                 keys.append(found), marks.append(mark)
-                counts.append(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                counts.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(counts, pa.binary())], ["id", "n_shingles", "digest", "keys", "marks", "counts"])
