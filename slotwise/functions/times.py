@@ -214,6 +214,10 @@ def _valid_clock(hour: Column, minute: Column) -> Column:
     return hour.between(0, 23) & minute.between(0, 59)
 
 
+#: An English weekday, in full or as three letters.
+WEEKDAY = r"(?:MON(?:DAY)?|TUE(?:SDAY)?|WED(?:NESDAY)?|THU(?:RSDAY)?|FRI(?:DAY)?|SAT(?:URDAY)?|SUN(?:DAY)?)"
+
+
 def header_date_text(header: Column, scraped_at: Column, year: Column) -> tuple[Column, Column]:
     """Resolve a list-layout group header to ``dd/MM/yyyy`` text.
 
@@ -222,7 +226,7 @@ def header_date_text(header: Column, scraped_at: Column, year: Column) -> tuple[
     Returns ``(date_text, resolved)``; unresolved headers keep their text.
     """
     today = F.upper(strip(header)) == "TODAY"
-    words = r"^\s*\S+\s+(\d+)\s+(\S+)"
+    words = rf"(?i)^\s*{WEEKDAY}\s+(\d+)\s+(\S+)\s*$"
     day = F.regexp_extract(header, words, 1).try_cast("int")
     month = month_number(F.regexp_extract(header, words, 2), ENGLISH_MONTHS, allow_abbrev=True)
     named = F.when(header.rlike(words), make_ts(year, month, day, F.lit(0), F.lit(0)))

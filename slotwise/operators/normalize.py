@@ -328,7 +328,7 @@ def repair_date_stages(text: Column, scraped_at: Column) -> list[dict[str, Colum
             c("_rd_t").rlike(_ISO_STAMP),
             F.to_date(F.try_to_timestamp(F.replace(c("_rd_t"), F.lit("T"), F.lit(" ")), F.lit("yyyy-M-d H:m:s[.SSSSSS]"))),
         ),
-        "_rd_day": F.when(F.size(words) == 3, F.get(words, 1)),
+        "_rd_day": F.when((F.size(words) == 3) & F.get(words, 0).rlike(f"^{TM.WEEKDAY}$"), F.get(words, 1)),
         "_rd_month": F.when(F.size(words) == 3, TM.month_number(F.get(words, 2), ENGLISH_MONTHS, allow_abbrev=True)),
     }
     day = F.when(c("_rd_day").rlike(r"^[0-9]{1,2}$"), c("_rd_day").try_cast("int"))

@@ -137,13 +137,21 @@ def run_merge(
             counters = dict(observation.get)
     except Exception as exc:
         status, counters = "failed", {}
-        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
+        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
     finally:
         if latest is not None:
             latest.unpersist()
     return store.append_log(_log_row(run_id, started, clock(), counters, status, error))
 
 
+def require_completed(entry: DataFrame) -> DataFrame:
+    """The log entry of a merge; raises if the merge failed."""
+    row = entry.select("status", "error_message").first()
+    if row["status"] == "failed":
+        raise RuntimeError(f"merge failed: {row['error_message']}")
+    return entry
+
+
 def run_incremental(
     store: MergeStore,
     snapshots: DataFrame,
@@ -159,7 +167,7 @@ def run_incremental(
     try:
         delta = merge_delta(snapshots, runs, store.log(), as_of)
     except Exception as exc:
-        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
+        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         now = clock()
         return store.append_log(_log_row(run_id, now, clock(), {}, "failed", error))
     return run_merge(store, delta, profiles, as_of, run_id, clock, year)
@@ -282,5 +290,5 @@ def run_backfill(
         counters = dict(observation.get)
     except Exception as exc:
         status, counters = "failed", {}
-        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
+        error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
     return store.append_log(_log_row(run_id, started, clock(), counters, status, error))

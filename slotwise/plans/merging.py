@@ -70,7 +70,7 @@ def incremental_merge(spark: SparkSession, folder: str, as_of: _dt.datetime | No
     """Run one merge at ``as_of`` and return the published class state."""
     t = Tables(spark, folder)
     store = _store(spark, t, "incremental-merge")
-    I.run_incremental(store, t.snapshots, t.runs, t.profiles, as_of or history_as_of(t))
+    I.require_completed(I.run_incremental(store, t.snapshots, t.runs, t.profiles, as_of or history_as_of(t)))
     return store.state()
 
 
@@ -86,7 +86,7 @@ def backfill_silver(spark: SparkSession, folder: str, as_of: _dt.datetime | None
     """Replay the whole history onto the stored state and return the result."""
     t = Tables(spark, folder)
     store = _store(spark, t, "backfill")
-    I.run_backfill(store, t.snapshots, t.runs, t.profiles, as_of or history_as_of(t), chunk_days)
+    I.require_completed(I.run_backfill(store, t.snapshots, t.runs, t.profiles, as_of or history_as_of(t), chunk_days))
     return store.state()
 
 

@@ -173,11 +173,8 @@ def date_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFram
 
 
 def slice_observations(spark: SparkSession, folder: str, **conditions) -> DataFrame:
-    """Drill-down; without conditions, captures before the state's reference time."""
-    t = Tables(spark, folder)
-    if not conditions:
-        conditions = {"before": history_as_of(t) - _dt.timedelta(days=7)}
-    return D.slice_observations(t.snapshots, **conditions)
+    """Drill-down into observations; without conditions, all of them."""
+    return D.slice_observations(Tables(spark, folder).snapshots, **conditions)
 
 
 def class_listing(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
@@ -384,9 +381,9 @@ SELECT value, rows, CAST(row_number() OVER (ORDER BY rows DESC, value) AS INTEGE
 FROM (SELECT class_name AS value, count(*) AS rows FROM snapshots WHERE class_name IS NOT NULL GROUP BY class_name)
 """
 
-SLICE_OBSERVATIONS_SQL = f"""
+SLICE_OBSERVATIONS_SQL = """
 SELECT id, source, class_name, instructor, location, start_ts, capacity, spots_available, scraped_at
-FROM snapshots WHERE scraped_at < {_HISTORY_AS_OF} - INTERVAL 168 HOUR
+FROM snapshots
 """
 
 ITEM_HISTORY_SQL = """

@@ -11,7 +11,6 @@ never see.  One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +124,6 @@ class TableStore:
         return f"{self.root}/{name}/_commits"
 
     def commits(self, name: str) -> DataFrame | None:
-        if self.root.startswith("/") and not os.path.exists(self._commits_path(name)):
-            return None
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path(name))
         except Exception as exc:  # a table with no commit yet has no commit folder
@@ -199,8 +196,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def read_appendable(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """An append-only dataset, empty when nothing was appended yet."""
-    if path.startswith("/") and not os.path.exists(path):
-        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
     except Exception as exc:

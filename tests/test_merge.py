@@ -175,3 +175,34 @@ def test_stream_merge_equals_batch_merges_with_same_boundaries(spark, small):
     assert sorted(map(tuple, streamed.state().select(*cols).collect()), key=str) == sorted(
         map(tuple, batch.state().select(*cols).collect()), key=str
     )
+
+
+def test_failed_batch_is_merged_after_a_restart(spark, tiny, monkeypatch):
+    """A merge error stops the stream; the restarted one loses nothing, and
+    runs registered since the start count."""
+    import slotwise.streaming.merge as stream
+
+    t = Tables(spark, tiny)
+    work = tempfile.mkdtemp(prefix="run-")
+    t.snapshots.write.parquet(f"{work}/landing")
+    asked = []
+
+    def runs():
+        asked.append(1)
+        return t.runs
+
+    def states(name, fail):
+        store = I.MergeStore(spark, f"{work}/{name}")
+        store.seed(t.path(SILVER), t.log)
+        start = lambda: stream.merge_stream(spark, f"{work}/landing", store, runs, t.profiles, f"{work}/{name}-checkpoint").awaitTermination()
+        if fail:
+            failed = I._log_row("x", AS_OF, AS_OF, {}, "failed", "storage was away")
+            with monkeypatch.context() as m:
+                m.setattr(stream, "run_merge", lambda store, *args: store.append_log(failed))
+                with pytest.raises(Exception, match="storage was away"):
+                    start()
+        start()
+        return sorted((r["class_id"], str(r["last_scraped_at"]), r["is_cancelled"]) for r in store.state().collect())
+
+    assert states("interrupted", True) == states("plain", False)
+    assert len(asked) == 3

@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from slotwise.functions import times as TM
 from slotwise.operators import normalize as N
 from slotwise.operators import occupancy as D
 
@@ -186,3 +187,12 @@ def test_location_filter_is_literal(spark):
     silver = spark.createDataFrame(rows, "class_id string, source string, location string, start_ts timestamp, capacity int, spots_available int, is_cancelled boolean")
     got = R.classes_by_location_time(silver, dt.datetime(2029, 1, 1), location="north_h").collect()
     assert [r["location"] for r in got] == ["North_Hall"]
+
+
+def test_date_texts_need_an_english_weekday_and_nothing_after(spark, profiles):
+    heads = ["FOO 10 MAY", "SATURDAY 10 MAY 2024 late", "donderdag 10 april", "Saturday 10 May", "SAT 10 MAY"]
+    rows = spark.createDataFrame([(i, h, dt.datetime(2025, 5, 12)) for i, h in enumerate(heads)], "id int, text string, at timestamp")
+    text, resolved = TM.header_date_text(F.col("text"), F.col("at"), F.lit(2025))
+    assert [r[0] for r in rows.select(resolved).collect()] == [False, False, False, True, True]
+    repaired = N.with_repaired_date(rows, "text", "at").orderBy("id").collect()
+    assert [r["date"] for r in repaired] == [None, None, None, dt.date(2025, 5, 10), dt.date(2025, 5, 10)]
