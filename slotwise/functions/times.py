@@ -8,7 +8,9 @@ labelled UTC, as the capture sites show them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import int_or_null, nonempty, strip, zfill2
@@ -29,6 +31,25 @@ _TWENTY_FOUR_HOUR = r"^(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9])$"
 _HOUR_MINUTE_PAIR = r"^([^:]*):([^:]*)$"
 
 
+EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def utc(value: _dt.datetime | str) -> _dt.datetime:
+    """An aware UTC time; text and times without a zone are read as UTC."""
+    value = value if isinstance(value, _dt.datetime) else _dt.datetime.fromisoformat(str(value))
+    return value.astimezone(_dt.timezone.utc) if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+
+
+def time_value(df: DataFrame, time: Column) -> _dt.datetime | None:
+    """An aggregated timestamp of ``df`` as an aware UTC time.
+
+    It travels as microseconds, so the time zone of the driver's machine does
+    not shift it.
+    """
+    micros = df.agg(F.unix_micros(time).alias("t")).first()["t"]
+    return None if micros is None else EPOCH + _dt.timedelta(microseconds=micros)
+
+
 def _group_int(text: Column, pattern: str, idx: int) -> Column:
     return F.trim(F.regexp_extract(text, pattern, idx)).try_cast("int")
 
@@ -78,21 +99,6 @@ def time_range_work_columns(prefix: str = "_tr_") -> list[str]:
     return [prefix + n for n in ["date", "time", "day", "first", "second", "valid", "start", "end"]]
 
 
-def parse_time_ranges(date: Column, time: Column) -> tuple[Column, Column]:
-    """``(start_ts, end_ts)`` as single expressions (for small inputs and
-    tests); jobs use :func:`time_range_stages`."""
-    parts = F.split(date, "/", -1)
-    day_first = F.concat(F.get(parts, 2), F.lit("-"), zfill2(F.get(parts, 1)), F.lit("-"), zfill2(F.get(parts, 0)))
-    date_part = F.when(F.instr(date, "/") > 0, F.when(F.size(parts) == 3, day_first)).otherwise(date)
-    has_range = F.instr(time, " - ") > 0
-    start_text = strip(F.when(has_range, F.substring_index(time, " - ", 1)).otherwise(time))
-    end_text = strip(F.get(F.split(time, " - ", -1), 1))
-    valid = nonempty(date).isNotNull() & nonempty(time).isNotNull()
-    start = F.when(valid, _iso_date_time(F.concat(date_part, F.lit(" "), start_text)))
-    end = F.when(valid & has_range, _iso_date_time(F.concat(date_part, F.lit(" "), end_text)))
-    return start, end
-
-
 def month_number(word: Column, months: list[str], allow_abbrev: bool = False) -> Column:
     """1-12 for a month name (any case); null for anything else.
 

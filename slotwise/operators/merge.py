@@ -2,9 +2,8 @@
 
 The merge is a single set-based plan: the newest delta row per class is
 joined to the stored state once, and every row's outcome (inserted, updated,
-frozen, cancelled, untouched) is a column of that join.  When the delta is
-provably small it is broadcast, so the (large) state is streamed once without
-being shuffled; otherwise both sides shuffle on ``class_id``.
+frozen, cancelled, untouched) is a column of that join.  The planner picks the
+join: a small delta is broadcast and the large state is not shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import EPOCH, time_value, utc
 from slotwise.operators import normalize as N
 from slotwise.profiles import with_profile
 
@@ -28,20 +28,12 @@ SNAPSHOT_COLUMNS = [
 
 INSERTED, UPDATED, FROZEN, CANCELLED, UNTOUCHED = "inserted", "updated", "frozen", "cancelled", "untouched"
 
-# Deltas up to this many classes have their class ids (about 50 bytes each,
-# so at most about 25 MB) broadcast to the state scan.
-DELTA_BROADCAST_ROWS = 500_000
-
 
 def ts_lit(value: _dt.datetime | str | None) -> Column:
-    """A timestamp literal from a datetime or ISO text (UTC)."""
+    """A timestamp literal from a datetime or ISO text (UTC unless it names a zone)."""
     if value is None:
         return F.lit(None).cast("timestamp")
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        value = value.isoformat(sep=" ")
-    return F.to_timestamp(F.lit(str(value)))
+    return F.timestamp_micros(F.lit((utc(value) - EPOCH) // _dt.timedelta(microseconds=1)).cast("bigint"))
 
 
 def high_water_mark(log: DataFrame) -> DataFrame:
@@ -51,7 +43,7 @@ def high_water_mark(log: DataFrame) -> DataFrame:
 
 def high_water_mark_value(log: DataFrame) -> _dt.datetime | None:
     """The mark as a driver-side value, used as a literal so it reaches the scan."""
-    return high_water_mark(log).first()["mark"]
+    return time_value(high_water_mark(log), F.max("mark"))
 
 
 def read_delta(
@@ -124,7 +116,6 @@ def merge_plan(
     state: DataFrame,
     latest: DataFrame,
     as_of: _dt.datetime | str,
-    broadcast_delta: bool | None = None,
     with_cancellation: bool = True,
 ) -> DataFrame:
     """Every class of state or delta with its merged columns and ``action``.
@@ -133,12 +124,9 @@ def merge_plan(
     inserted; stored classes not yet past are overwritten (nulls included),
     un-cancelled and re-flagged; past ones stay frozen.  Stored classes missing
     from the delta whose source is in it and which start after ``as_of`` are
-    cancelled.  ``broadcast_delta`` chooses the plan; ``None`` checks the
-    delta's size against ``DELTA_BROADCAST_ROWS``.
+    cancelled.
     """
     now = ts_lit(as_of)
-    if broadcast_delta is None:
-        broadcast_delta = latest.limit(DELTA_BROADCAST_ROWS + 1).count() <= DELTA_BROADCAST_ROWS
     d = latest.select(
         "class_id",
         F.col("source").alias("d_source"),
@@ -151,16 +139,9 @@ def merge_plan(
     )
     sources = latest.select(F.col("source").alias("_src")).distinct().withColumn("src_in_delta", F.lit(True))
     s = state.select(*SILVER_COLUMNS).withColumn("in_state", F.lit(True))
-    if broadcast_delta:
-        # Only the delta's class ids are broadcast: they split the state into
-        # rows the delta touches (few) and the rest, which stream straight
-        # through; the touched rows meet the delta payload in a small join.
-        ids = F.broadcast(d.select("class_id"))
-        untouched = s.join(ids, "class_id", "left_anti")
-        touched = s.join(ids, "class_id", "left_semi").join(d, "class_id", "full_outer")
-        joined = untouched.unionByName(touched, allowMissingColumns=True)
-    else:
-        joined = s.join(d, "class_id", "full_outer")
+    # The wide state is read once; new classes are found on its ids alone.
+    new = d.join(s.select("class_id"), "class_id", "left_anti")
+    joined = s.join(d, "class_id", "left").unionByName(new, allowMissingColumns=True)
     joined = joined.join(F.broadcast(sources), F.coalesce(F.col("source"), F.col("d_source")) == F.col("_src"), "left")
 
     in_state, in_delta = _is_true(F.col("in_state")), _is_true(F.col("in_delta"))
@@ -253,12 +234,3 @@ def last_non_null_per_key(snapshots: DataFrame, profiles: DataFrame) -> DataFram
     order = F.struct(F.col("scraped_at"), -F.col("id"))
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in PAYLOAD]
     return obs.groupBy("class_id").agg(*aggs)
-
-
-def prefer_populated(snapshots: DataFrame) -> DataFrame:
-    """Drop duplicated-key rows lacking a count; unique rows stay as they are."""
-    keys = ["source", "class_name", "location", "start_ts", "scraped_at"]
-    cols = ["id", "run_id", "source", "class_name", "location", "start_ts", "capacity", "spots_available", "scraped_at"]
-    w = Window.partitionBy(*keys)
-    df = snapshots.select(*cols).withColumn("_n", F.count(F.lit(1)).over(w))
-    return df.where((F.col("_n") == 1) | F.col("spots_available").isNotNull()).select(*cols)

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import time_value, utc
 from slotwise.operators import merge as M
 from slotwise.operators import normalize as N
 from slotwise.profiles import with_profile
@@ -33,17 +34,11 @@ Clock = Callable[[], _dt.datetime]
 
 
 def wall_clock() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
-def _as_datetime(value: _dt.datetime | str) -> _dt.datetime:
-    if isinstance(value, _dt.datetime):
-        return value.astimezone(_dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
-    return _dt.datetime.fromisoformat(str(value))
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 def default_run_id(as_of: _dt.datetime | str, prefix: str = "silver_agg_") -> str:
-    return prefix + _as_datetime(as_of).strftime("%Y%m%d_%H%M%S")
+    return prefix + utc(as_of).strftime("%Y%m%d_%H%M%S")
 
 
 class MergeStore:
@@ -74,10 +69,13 @@ class MergeStore:
         append_table(entry.coalesce(1), self.log_path)
         return entry
 
+    def log_completed(self, run_id: str, started: _dt.datetime, counters: dict) -> DataFrame:
+        return self.append_log(_log_row(run_id, started, wall_clock(), counters, "completed", None))
+
 
 def _log_row(run_id, started, completed, counters, status, error) -> dict:
     return {
-        "run_id": run_id, "source": "all", "started_at": started, "completed_at": completed,
+        "run_id": run_id, "source": "all", "started_at": utc(started), "completed_at": utc(completed),
         "records_processed": counters.get("records_processed", 0),
         "records_inserted": counters.get("records_inserted", 0),
         "records_updated": counters.get("records_updated", 0),
@@ -130,7 +128,7 @@ def run_merge(
         latest = M.newest_delta_per_class(delta, profiles, year).persist(StorageLevel.MEMORY_AND_DISK)
         classes = latest.count()
         if classes > 0:
-            plan = M.merge_plan(store.state(), latest, as_of, broadcast_delta=classes <= M.DELTA_BROADCAST_ROWS)
+            plan = M.merge_plan(store.state(), latest, as_of)
             observation = Observation(f"merge_{run_id}")
             observed = plan.observe(observation, *M.merge_counters(plan))
             store.tables.publish(SILVER, clustered_state(observed))
@@ -213,7 +211,7 @@ def backfill_plan(
     if chunk_days is None:
         chunk = F.lit(0)
     else:
-        first = rows.agg(F.min("scraped_at")).first()[0]
+        first = time_value(rows, F.min("scraped_at"))
         seconds = F.unix_micros("scraped_at") - F.unix_micros(M.ts_lit(first))
         chunk = F.floor(seconds / F.lit(chunk_days * 86_400 * 1_000_000)).cast("long")
     df = N.with_raw(with_profile(rows, profiles))

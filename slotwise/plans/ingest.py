@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions import times as TM
 from slotwise.operators import extract as X
 from slotwise.operators import normalize as N
-from slotwise.operators import quality as V
 from slotwise.operators.ranking import exclusive_running_sum
 from slotwise.plans.tables import Tables
 from slotwise.profiles import CARD, GRID, LIST, MODAL, MODAL_CAPTURE_CAP
 from slotwise.session import materialize, new_work_folder
 from slotwise.sources import files as S
 from slotwise.sources import pages as P
-from slotwise.sources.sinks import HistoryStore, purge_runs as purge, read_fallback_files, write_with_fallback
-from slotwise.sources.tables import SCRAPE_RUNS, SNAPSHOTS, TableStore
+from slotwise.sources.sinks import HistoryStore, purge_runs as purge, captured_items, read_capture_files, write_with_fallback
+from slotwise.sources.tables import SCRAPE_RUNS, SNAPSHOTS, TableStore, append_table
 
 # Run ids of demonstration captures, removed by the default purge.
 DEFAULT_PURGE_PATTERN = "demo%"
@@ -31,41 +31,48 @@ ITEM_JSON = {"ignoreNullFields": "false"}
 
 # ---------------------------------------------------------------- files ----
 
-def file_rows(files: DataFrame, profiles: DataFrame, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
-    """``(runs, rows)`` for a table of capture files ``(path, modified_at, body)``.
+def numbered(lists: DataFrame, key: str, first_id: int) -> DataFrame:
+    """One row per element of ``items`` with an ``id``, dense from ``first_id``
+    in ``key`` order, and its position ``item_no`` in the list."""
+    lists = materialize(lists)
+    sizes = lists.select(key, F.size("items").alias("_n"))
+    offsets = exclusive_running_sum(sizes, [F.col(key)], "_n", "_offset").select(key, "_offset")
+    df = lists.select("*", F.posexplode("items").alias("item_no", "item")).drop("items").join(offsets, key)
+    return df.withColumn("id", F.lit(first_id) + F.col("_offset") + F.col("item_no")).drop("_offset")
+
+
+def file_items(files: DataFrame, profiles: DataFrame, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """``(runs, items)`` for a table of capture files ``(path, modified_at, body)``.
 
     Only ``.json`` names count; every such file gets a run (``git_sha``
-    ``migration``), and each of its items one normalised snapshot row.  Row
-    ids are dense from ``first_id`` in (path, day label, position) order, so
-    they never collide however many items a load holds.
+    ``migration``), each of its items one row.
     """
     json_files = files.where(S.is_json_name(F.col("path")))
     lineage = S.file_lineage(json_files, profiles)
     runs = lineage.select(
         F.md5("path").alias("run_id"), "source", F.col("captured_at").alias("started_at"), F.lit("migration").alias("git_sha")
     )
-    items = S.file_items(json_files).join(lineage.select("path", "source", "captured_at"), "path")
-    per_file = Window.partitionBy("path").orderBy(F.col("week_day").asc_nulls_first(), F.col("pos"))
-    items = items.withColumn("_item", F.row_number().over(per_file) - 1)
-    sizes = items.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = exclusive_running_sum(sizes, [F.col("path")], "_n", "_offset").select("path", "_offset")
-    items = items.join(offsets, "path").select(
-        (F.lit(first_id) + F.col("_offset") + F.col("_item")).alias("id"),
-        F.md5("path").alias("run_id"),
-        "source",
-        F.col("captured_at").alias("scraped_at"),
-        F.col("item").alias("raw"),
+    items = numbered(S.item_lists(json_files), "path", first_id).join(lineage.select("path", "source", "captured_at"), "path")
+    return runs, items.select(
+        "id", "path", "item_no", F.md5("path").alias("run_id"), "source", F.col("captured_at").alias("scraped_at"), F.col("item.item").alias("raw")
     )
-    return runs, N.normalize_to_rows(items, profiles).drop("profile", "_m", "_details")
+
+
+def snapshot_rows(items: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Captured items with their normalised snapshot columns."""
+    return N.normalize_to_rows(items, profiles).drop("profile", "_m", "_details")
+
+
+def next_id(store: HistoryStore) -> int:
+    return (store.snapshots().agg(F.max("id")).first()[0] or 0) + 1
 
 
 def load_files(store: HistoryStore, files: DataFrame, profiles: DataFrame) -> None:
     """Register runs and append rows of files not loaded before; new rows get
     ids above every id already in the history."""
     store.ensure()
-    newest_id = store.snapshots().agg(F.max("id")).first()[0] or 0
-    runs, rows = file_rows(files, profiles, newest_id + 1)
-    store.append(runs, rows)
+    runs, items = file_items(files, profiles, next_id(store))
+    store.append(runs, snapshot_rows(items, profiles))
 
 
 def ingest_capture_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,31 +169,23 @@ def page_items(pages: DataFrame, profiles: DataFrame, modal_cap: int = MODAL_CAP
     return out
 
 
-def page_rows(pages: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(runs, rows)``: one run per page and one normalised row per item."""
+def load_pages(store: HistoryStore, pages: DataFrame, items: DataFrame, profiles: DataFrame) -> None:
+    """Register one run per page and append its ``(page_id, item_no, raw)`` items;
+    pages loaded before are skipped, new rows get ids above all others."""
+    store.ensure()
     run_id = F.md5(F.col("page_id").cast("string"))
     runs = pages.select(run_id.alias("run_id"), "source", F.col("scraped_at").alias("started_at"), F.lit(None).cast("string").alias("git_sha"))
-    items = page_items(pages, profiles).join(pages.select("page_id", "source", "scraped_at"), "page_id")
-    items = items.select(
-        (F.col("page_id") * F.lit(1_000_000) + F.col("item_no")).alias("id"), run_id.alias("run_id"), "source", "scraped_at", "raw"
-    )
-    return runs, N.normalize_to_rows(items, profiles).drop("profile", "_m", "_details")
-
-
-def ingest_pages(store: HistoryStore, pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Load pages into the history; returns the missing-field report of the load."""
-    store.ensure()
-    runs, rows = page_rows(pages, profiles)
-    store.append(runs, rows)
-    loaded = store.snapshots().join(runs.select("run_id"), "run_id", "left_semi")
-    return V.missing_fields(loaded, profiles)
+    lists = items.groupBy("page_id").agg(F.array_sort(F.collect_list(F.struct("item_no", "raw"))).alias("items"))
+    rows = numbered(lists, "page_id", next_id(store)).join(pages.select("page_id", "source", "scraped_at"), "page_id")
+    rows = rows.select("id", run_id.alias("run_id"), "source", "scraped_at", F.col("item.raw").alias("raw"))
+    store.append(runs, snapshot_rows(rows, profiles))
 
 
 def ingest_captured_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder's pages into a fresh history and return its rows."""
     t = Tables(spark, folder)
     store = HistoryStore(spark, new_work_folder(spark, "captured-pages"))
-    ingest_pages(store, t.pages, t.profiles)
+    load_pages(store, t.pages, page_items(t.pages, t.profiles), t.profiles)
     return store.snapshots()
 
 
@@ -210,10 +209,32 @@ def extract_card_items(spark: SparkSession, folder: str) -> DataFrame:
     return card_items(t.pages, t.profiles)
 
 
+def studio_items(t: Tables) -> DataFrame:
+    """Items of the second list layout, those that lack an element included."""
+    return X.studio_items(P.select_elements(_pages_of(t.studio_pages, t.profiles, LIST), X.STUDIO_CLASSES, X.STUDIO_TAGS))
+
+
 def extract_studio_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Items of the second list layout (book button in a book column)."""
+    """Complete items of the second list layout (book button in a book column)."""
+    return X.complete_items(studio_items(Tables(spark, folder)))
+
+
+def ingest_studio_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Load pages of the second list layout; returns the history's rows.  How many
+    items each page lost for want of an element is kept beside them."""
     t = Tables(spark, folder)
-    return X.extract_studio_items(P.select_elements(_pages_of(t.pages, t.profiles, LIST), X.STUDIO_CLASSES))
+    root = new_work_folder(spark, "studio-pages")
+    store = HistoryStore(spark, root)
+    found = materialize(studio_items(t))
+    whole = X.complete_items(found)
+    append_table(found.groupBy("page_id").count().withColumnRenamed("count", "items").join(
+        whole.groupBy("page_id").count().withColumnRenamed("count", "complete"), "page_id", "left").na.fill(0), f"{root}/item_report")
+    pages = _pages_of(t.studio_pages, t.profiles, LIST)
+    dated = whole.join(pages.select("page_id", "scraped_at"), "page_id")
+    date, _ = TM.header_date_text(F.col("date"), F.col("scraped_at"), F.year("scraped_at"))
+    items = _as_items(dated.withColumn("date", date), ["type", "time", "location", "status", "date"], [F.col("pos")])
+    load_pages(store, pages, items, t.profiles)
+    return store.snapshots()
 
 
 def extract_grid_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,13 +252,7 @@ def store_capture(spark: SparkSession, rows: DataFrame, primary: str | None, fal
     if destination == "table":
         back = spark.read.parquet(primary).select("source", "scraped_at", "raw")
     else:
-        files = read_fallback_files(spark, fallback_folder)
-        lineage_items = S.unwrap_items(files).join(
-            files.select("path", F.regexp_extract("path", r"^(.*)_(\d{8}_\d{6})\.json$", 1).alias("source"),
-                         F.to_timestamp(F.regexp_extract("path", r"_(\d{8}_\d{6})\.json$", 1), "yyyyMMdd_HHmmss").alias("scraped_at")),
-            "path",
-        )
-        back = lineage_items.select("source", "scraped_at", F.col("item").alias("raw"))
+        back = captured_items(read_capture_files(spark, fallback_folder))
     return back.withColumn("destination", F.lit(destination))
 
 

@@ -75,7 +75,7 @@ def peak_times(spark: SparkSession, folder: str, as_of=None, weeks: int = 4) ->
 
 def upcoming_from_bronze(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     t = Tables(spark, folder)
-    return R.upcoming_from_bronze(t.snapshots, t.runs, as_of or state_as_of(t))
+    return R.upcoming_from_bronze(t.snapshots, t.runs, as_of or history_as_of(t))
 
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +284,7 @@ FROM snapshots s JOIN scrape_runs r USING (run_id)
 QUALIFY row_number() OVER (PARTITION BY s.source, s.item_uid, s.start_ts ORDER BY r.started_at DESC, s.id) = 1
 """
 
-UPCOMING_FROM_BRONZE_SQL = f"SELECT * FROM ({LATEST_SCHEDULE_BODY}) WHERE start_ts > {_STATE_AS_OF}"
+UPCOMING_FROM_BRONZE_SQL = f"SELECT * FROM ({LATEST_SCHEDULE_BODY}) WHERE start_ts > {_HISTORY_AS_OF}"
 
 RUN_HISTORY_SQL = """
 SELECT r.source, r.started_at, count(*) AS runs, sum(n) AS snapshots

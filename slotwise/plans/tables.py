@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.times import time_value
 from slotwise.sources.tables import (
     MERGE_LOG,
     PROFILES,
@@ -16,6 +17,7 @@ from slotwise.sources.tables import (
     SILVER,
     SNAPSHOT_FILES,
     SNAPSHOTS,
+    STUDIO_PAGES,
     read_table,
 )
 
@@ -75,13 +77,17 @@ class Tables:
     def pages(self) -> DataFrame:
         return spread(self._t(SCHEDULE_PAGES))
 
+    @property
+    def studio_pages(self) -> DataFrame:
+        return spread(self._t(STUDIO_PAGES))
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
 
 def newest(df: DataFrame, column: str) -> _dt.datetime | None:
     """The greatest value of a timestamp column (one small aggregate)."""
-    return df.agg(F.max(column)).first()[0]
+    return time_value(df, F.max(column))
 
 
 def state_as_of(tables: Tables) -> _dt.datetime:

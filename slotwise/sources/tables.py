@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ MERGE_LOG = "merge_log"
 PROFILES = "studio_profiles"
 SNAPSHOT_FILES = "snapshot_files"
 SCHEDULE_PAGES = "schedule_pages"
+STUDIO_PAGES = "studio_pages"
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -126,8 +128,8 @@ class TableStore:
     def commits(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path(name))
-        except Exception as exc:  # a table with no commit yet has no commit folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:  # a table with no commit yet has no commit folder
+            if path_is_missing(exc):
                 return None
             raise
 
@@ -163,15 +165,16 @@ class TableStore:
         self._commit(name, version, path)
         return version
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version, then commit it.
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, version: int | None = None) -> int:
+        """Write ``df`` as the next (or the given) version, then commit it.
 
         Each attempt writes a new, uniquely named folder and never replaces
         existing files; a failed write leaves the previous version current and
         its partial folder unreferenced.
         """
-        latest = self.latest(name)
-        version = 0 if latest is None else latest[0] + 1
+        if version is None:
+            latest = self.latest(name)
+            version = 0 if latest is None else latest[0] + 1
         path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -194,12 +197,27 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def path_is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def was_created(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to ``path``, on any file system."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as exc:
+        if path_is_missing(exc):
+            return False
+        raise
+    return True
+
+
 def read_appendable(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """An append-only dataset, empty when nothing was appended yet."""
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if path_is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
 

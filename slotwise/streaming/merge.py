@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slotwise.functions.times import time_value
 from slotwise.plans.incremental import MergeStore, require_completed, run_merge
 from slotwise.sources.tables import SNAPSHOT_SCHEMA
 from slotwise.streaming.files import MAX_FILE_AGE
@@ -46,7 +47,7 @@ def merge_stream(
             return
         known = runs() if callable(runs) else runs
         delta = batch.join(known.select("run_id"), "run_id", "left_semi")
-        as_of = batch.agg(F.max("scraped_at")).first()[0]
+        as_of = time_value(batch, F.max("scraped_at"))
         if as_of is None:
             return
         require_completed(run_merge(store, delta, profiles, as_of, run_id))

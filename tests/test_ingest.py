@@ -15,7 +15,7 @@ from slotwise.plans import ingest as G
 from slotwise.plans.tables import Tables
 from slotwise.sources import files as S
 from slotwise.sources import pages as P
-from slotwise.sources.sinks import HistoryStore
+from slotwise.sources.sinks import HistoryStore, read_capture_files
 from slotwise.streaming.files import ingest_files_stream
 
 
@@ -34,6 +34,23 @@ def test_unwrap_shapes(spark):
     assert got == {("a.json", 0): {"x": 1}, ("a.json", 1): {"x": 2}, ("b.json", 0): {"x": 3}, ("c.json", 0): {"x": 4}}
 
 
+def test_items_keep_their_json_types(spark):
+    # Made-up bodies that are easily misread.
+    bodies = {"text": '["x", null, "1"]', "junk": '[{"a":1}] junk', "quoted": '{"items":"[1,2]","classes":[{"a":1}]}', "empty": ""}
+    files = spark.createDataFrame([(p, dt.datetime(2025, 3, 1), b) for p, b in bodies.items()], "path string, modified_at timestamp, body string")
+    got = [(r["path"], r["pos"], r["item"]) for r in S.unwrap_items(files).orderBy("path", "pos").collect()]
+    assert got == [("quoted", 0, '{"a":1}'), ("text", 0, '"x"'), ("text", 1, "null"), ("text", 2, '"1"')]
+
+
+def test_runs_count_the_items_of_each_file(spark, small):
+    # Made-up bodies: a calendar without classes has no items, a lone object is one.
+    bodies = {"oak_a.json": '{"Week 1 Maandag":{"date":"19/05/2025","classes":[]}}', "oak_b.json": '{"x":1}', "oak_c.json": "[1", "oak_d.json.bak": "[1]"}
+    files = spark.createDataFrame([(p, dt.datetime(2025, 3, 1), b) for p, b in bodies.items()], "path string, modified_at timestamp, body string")
+    runs = S.register_runs(files, Tables(spark, small).profiles).collect()
+    assert sorted(r["items"] for r in runs) == [0, 0, 1]
+    assert {(r["source"], r["git_sha"]) for r in runs} == {("oak", "migration")}
+
+
 def test_calendar_flattening_overwrites_day_fields(spark):
     body = json.dumps({
         "Week 1 Zondag": {"date": "18/05/2025", "classes": [{"status": None, "details": ["REFORM"], "date": "old"}]},
@@ -63,7 +80,7 @@ def test_file_ingest_is_idempotent(spark, small):
     first = store.snapshots().count()
     G.load_files(store, t.files, t.profiles)
     assert store.snapshots().count() == first
-    expected = S.file_items(t.files.where(S.is_json_name(F.col("path")))).count()
+    expected = S.item_lists(t.files.where(S.is_json_name(F.col("path")))).agg(F.sum(F.size("items"))).first()[0]
     assert first == expected
     runs = store.runs()
     assert runs.count() == t.files.where(S.is_json_name(F.col("path"))).count()
@@ -102,6 +119,23 @@ def test_fallback_round_trip(spark, tiny):
     )
 
 
+def test_fallback_keeps_odd_items_and_exact_times(spark, small):
+    # Made-up items: a line break, invalid JSON, a null, a text, and a repeated one.
+    times = [dt.datetime(2025, 3, 1, 8, 0, 0, 5), dt.datetime(2025, 3, 1, 8, 0, 0, 6)]
+    raws = ['{"name":\n"a\\nb"}', "{broken\nitem", None, '"text"', '{"x":1}', '{"x":1}']
+    rows = spark.createDataFrame([("oak", at, raw) for at in times for raw in raws], "source string, scraped_at timestamp, raw string")
+    folder = tempfile.mkdtemp(prefix="run-") + "/fallback"
+    back = G.store_capture(spark, rows, None, folder).collect()
+    stored = ['{"name":"a\\nb"}', *raws[1:]]
+    assert sorted(((r["scraped_at"], r["raw"]) for r in back), key=str) == sorted(((at, raw) for at in times for raw in stored), key=str)
+
+    # The loader of capture files finds the valid items at the same times.
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="run-"))
+    G.load_files(store, read_capture_files(spark, folder), Tables(spark, small).profiles)
+    loaded = store.snapshots().collect()
+    assert len(loaded) == 8 and {(r["source"], r["scraped_at"]) for r in loaded} == {("oak", at) for at in times}
+
+
 # Made-up pages in each layout.
 LIST_PAGE = (
     "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date'>SATURDAY 21 JUNE</div>"
@@ -181,9 +215,11 @@ def test_pages_to_rows(spark, pages):
         [(s, p, 20, s, "en") for s, p in [("p_list", "list"), ("p_modal", "modal"), ("p_card", "card"), ("p_grid", "grid")]],
         "source string, profile string, price_eur int, file_alias string, date_language string",
     )
-    runs, rows = G.page_rows(pages, profiles)
-    assert runs.count() == 4
-    got = rows.collect()
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="run-"))
+    for _ in range(2):  # the second load adds nothing
+        G.load_pages(store, pages, G.page_items(pages, profiles), profiles)
+    assert store.runs().count() == 4
+    got = store.snapshots().collect()
     assert len(got) == 2 + 1 + 2 + 3
     assert len({r["id"] for r in got}) == len(got)
     card = [r for r in got if r["source"] == "p_card" and r["class_name"] == "REFORM 2"][0]
@@ -194,14 +230,18 @@ def test_pages_to_rows(spark, pages):
 STUDIO_PAGE = (
     "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date heading'>SATURDAY 21 JUNE</div>"
     "<div class='ScheduleListItem'><div class='ScheduleListItem_time'>09:00 - 09:55</div>"
-    "<div class='ScheduleListItem_title'>Flow</div><div class='ScheduleListItem_location'><span>South</span></div>"
-    "<div class='ScheduleListItem_bookColumn'><button class='SessionBookButton'>Book</button></div></div></div>"
+    "<div class='ScheduleListItem_title'>Flow</div><div class='ScheduleListItem_location'><span>South</span><span>2 km</span></div>"
+    "<button class='SessionBookButton'>Details</button>"
+    "<div class='ScheduleListItem_bookColumn'><button class='SessionBookButton'>Book</button></div></div>"
+    "<div class='ScheduleListItem'><div class='ScheduleListItem_time'>10:00 - 10:55</div></div></div>"
 )
 
 
 def test_second_list_layout(spark):
     page = spark.createDataFrame([(9, "p_list", dt.datetime(2025, 6, 20), STUDIO_PAGE)], "page_id bigint, source string, scraped_at timestamp, html string")
-    rows = X.extract_studio_items(P.select_elements(page, X.STUDIO_CLASSES)).collect()
+    found = X.studio_items(P.select_elements(page, X.STUDIO_CLASSES, X.STUDIO_TAGS))
+    assert found.count() == 2
+    rows = X.complete_items(found).collect()
     assert [(r["type"], r["time"], r["location"], r["status"], r["date"]) for r in rows] == [("Flow", "09:00 - 09:55", "South", "Book", "SATURDAY 21 JUNE")]
 
 

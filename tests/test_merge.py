@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotwise.operators import merge as M
 from slotwise.plans import incremental as I
-from slotwise.plans.tables import Tables
+from slotwise.plans.tables import Tables, history_as_of
 from slotwise.sources.tables import MERGE_LOG_SCHEMA, SILVER, SILVER_SCHEMA, SNAPSHOT_SCHEMA, conform
 
 AS_OF = dt.datetime(2025, 6, 10, 12, 0)
@@ -47,10 +48,9 @@ def scenario(spark):
     return state_df, delta_df
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_merge_rules(scenario, broadcast):
+def test_merge_rules(scenario):
     state, delta = scenario
-    plan = M.merge_plan(state, delta, AS_OF, broadcast_delta=broadcast)
+    plan = M.merge_plan(state, delta, AS_OF)
     rows = {r["class_id"]: r for r in plan.collect()}
     expected = {"a": "inserted", "b": "updated", "c": "updated", "d": "frozen", "e": "updated",
                 "f": "cancelled", "g": "untouched", "h": "untouched", "i": "untouched"}
@@ -146,6 +146,21 @@ def test_backfill_matches_sequential_replay(spark, small):
             assert got[k] == e[k], (cid, k, got[k], e[k])
 
 
+def test_driver_time_zone_does_not_shift_the_merge_window(spark, tiny, monkeypatch):
+    t = Tables(spark, tiny)
+
+    def window():
+        mark, as_of = M.high_water_mark_value(t.log), history_as_of(t)
+        return mark, as_of, M.read_delta(t.snapshots, t.runs, mark, as_of, upper_bound=True).count()
+
+    expected = window()
+    with monkeypatch.context() as m:
+        m.setenv("TZ", "America/New_York")
+        time.tzset()
+        assert window() == expected
+    time.tzset()
+
+
 def test_log_schema_round_trip(spark):
     store = I.MergeStore(spark, tempfile.mkdtemp(prefix="run-"))
     row = store.append_log(I._log_row("x", AS_OF, AS_OF, {}, "completed", None))

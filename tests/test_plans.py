@@ -47,21 +47,13 @@ def test_no_python_outside_page_parsing(spark, small, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_small_delta_streams_the_state_without_shuffling_it(spark, small):
+def test_merge_reads_the_wide_state_once_without_shuffling_it(spark, small):
     t = Tables(spark, small)
     as_of = history_as_of(t)
     delta = M.read_delta(t.snapshots, t.runs, M.high_water_mark_value(t.log), as_of, upper_bound=True)
-    latest = M.newest_delta_per_class(delta, t.profiles).checkpoint()
-    plan = plan_of(M.merge_plan(conform(t.silver, SILVER_SCHEMA), latest, as_of, broadcast_delta=True))
-    lines = plan.splitlines()
-    anti = [i for i, line in enumerate(lines) if "BroadcastHashJoin" in line and "LeftAnti" in line]
-    assert anti, plan
-    # Below the anti join, the state scan is reached without a hash exchange.
-    depth = len(lines[anti[0]]) - len(lines[anti[0]].lstrip(" :+-"))
-    branch = []
-    for line in lines[anti[0] + 1:]:
-        if len(line) - len(line.lstrip(" :+-")) <= depth:
-            break
-        branch.append(line)
-    state_side = "\n".join(branch)
-    assert "silver_classes" in state_side and "Exchange hashpartitioning" not in state_side
+    latest = M.newest_delta_per_class(delta, t.profiles).limit(100).checkpoint()
+    plan = plan_of(M.merge_plan(conform(t.silver, SILVER_SCHEMA), latest, as_of))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "raw_data" in line]
+    assert len(scans) == 1
+    assert "SortMergeJoin" not in plan
+
