@@ -210,6 +210,14 @@ def test_grid_layout(pages):
     ]
 
 
+def test_leading_grid_terminator_names_the_tokens_after_it(spark):
+    # A made-up block that starts with its status.
+    html = "<div class='bs-week-card'><div class='bs-week__cardMode__offerRow__item'><span>WACHTLIJST</span><span>A</span></div></div>"
+    p = spark.createDataFrame([(1, "p_grid", dt.datetime(2025, 5, 14), html)], "page_id bigint, source string, scraped_at timestamp, html string")
+    rows = X.extract_grid_items(P.select_elements(p, X.GRID_CLASSES, X.GRID_TAGS), p).collect()
+    assert [(r["details"], r["status"]) for r in rows] == [(["A"], "WACHTLIJST")]
+
+
 def test_pages_to_rows(spark, pages):
     profiles = spark.createDataFrame(
         [(s, p, 20, s, "en") for s, p in [("p_list", "list"), ("p_modal", "modal"), ("p_card", "card"), ("p_grid", "grid")]],
