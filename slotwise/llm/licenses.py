@@ -1,10 +1,11 @@
 """Licence statements in texts: fixed phrases, and an exact set-similarity
 join of text blocks with statement templates.
 
-A block matches a template when it holds at least ``threshold`` of the
-template's distinct words.  The join looks at few blocks closely: words are
-ordered by how many documents hold them, rarest first; a match must share one
-of the template's rarest words (prefix filter), the block must have enough
+A block is a run of words, whatever lines they stand on, of at most twice the
+longest template.  It matches a template when it holds at least ``threshold``
+of the template's distinct words.  The join looks at few texts closely: words
+are ordered by how many documents hold them, rarest first; a match must share
+one of the template's rarest words (prefix filter), the text must have enough
 template words at all (length filter), and enough must be left after the first
 shared one (position filter).  The filters lose no match.
 """
@@ -60,41 +61,73 @@ class TemplateIndex:
             need = max(1, ceil(threshold * len(words) - 1e-9))
             for at, word in enumerate(words[:len(words) - need + 1]):
                 self.starts.setdefault(word, []).append((len(self.templates), at))
-            self.templates.append((label, frozenset(words), need))
+            self.templates.append((label, frozenset(words), need, len(WORD.findall(wording))))
             vocabulary.update(words)
         self.rank = {w: (frequency.get(w, 0), w) for w in vocabulary}
         self.prefixes = frozenset(self.starts)
         self.vocabulary = frozenset(vocabulary)
-        longest = max((len(WORD.findall(w)) for _, w in templates), default=1)
-        self.step = longest
-        self.window = 2 * longest
+        self.window = 2 * max((len(WORD.findall(w)) for _, w in templates), default=1)
 
-    def match(self, words: set[str]) -> list[tuple[str, float]]:
-        """Label and containment of every template that a block matches."""
+    def candidates(self, words: set[str]) -> list[tuple[int, int]]:
+        """Number and shared words of every template that a set of words matches."""
         if self.prefixes.isdisjoint(words):
             return []
         shared = sorted(self.vocabulary & words, key=self.rank.__getitem__)
         found, seen = [], set()
         for at, word in enumerate(shared):
             for k, position in self.starts.get(word, ()):
-                label, template, need = self.templates[k]
+                _, template, need, _ = self.templates[k]
                 if k in seen or len(shared) < need or min(len(template) - position, len(shared) - at) < need:
                     continue
                 seen.add(k)
                 if (common := len(template & words)) >= need:
-                    found.append((label, common / len(template)))
+                    found.append((k, common))
         return found
 
-
-def _blocks(text: str, size: int, step: int) -> Iterator[tuple[int, list[str]]]:
-    """First word number and words of each line; longer lines in windows that
-    overlap by as much as the longest template has words."""
-    at = 0
-    for line in text.split("\n"):
-        words = WORD.findall(line)
-        for k in range(0, max(1, len(words) - size + step), step):
-            yield at + k, words[k:k + size]
-        at += len(words)
+    def match(self, words: set[str]) -> list[tuple[str, float]]:
+        """Label and containment of every template that a set of words matches."""
+        return [(self.templates[k][0], common / len(self.templates[k][1])) for k, common in self.candidates(words)]
+
+    def blocks(self, words: list[str], held: set[str]) -> list[tuple[int, int, str, float]]:
+        """First and last word, label and containment of the blocks of a text
+        that match a template.  ``held`` are the text's distinct words: a block
+        matches nothing that the whole text does not."""
+        if not (matched := self.candidates(held)):
+            return []
+        places = [(i, w) for i, w in enumerate(words) if w in self.vocabulary]
+        found = []
+        for k, _ in matched:
+            label, template, need, length = self.templates[k]
+            own = [(i, w) for i, w in places if w in template]
+            found += [(first, last, label, n / len(template)) for first, last, n in _runs(own, need, length, self.window)]
+        return sorted(found)
+
+
+def _runs(places: list[tuple[int, str]], need: int, length: int, window: int) -> list[tuple[int, int, int]]:
+    """First place, last place and distinct words of runs, one after the other,
+    that hold ``need`` distinct words within ``window`` places.  A run goes on
+    over words that it lacks, past repeated ones only up to ``length``."""
+    runs, count, left, at = [], Counter(), 0, 0
+    while at < len(places):
+        last, word = places[at]
+        count[word] += 1
+        while last - places[left][0] >= window or count[places[left][1]] > 1:
+            count[places[left][1]] -= 1
+            left += 1
+        at += 1
+        if at - left < need or len(held := {w for _, w in places[left:at]}) < need:
+            continue
+        first = places[left][0]
+        for more in range(at, len(places)):
+            place, word = places[more]
+            if place - first >= window or word in held and place - first >= length:
+                break
+            if word not in held:
+                held.add(word)
+                last, at = place, more + 1
+        runs.append((first, last, len(held)))
+        count, left = Counter(), at
+    return runs
 
 
 def _places(words: list[str], phrase: list[str]) -> list[int]:
@@ -148,10 +181,7 @@ def scan_licenses(
                 words = WORD.findall(text)
                 held = set(words)
                 places = [{"label": label, "word": i} for phrase, label in listed if held.issuperset(phrase) for i in _places(words, phrase)]
-                blocks = []
-                if index.match(held):  # a block matches nothing that the whole text does not
-                    for at, block in _blocks(text, index.window, index.step):
-                        blocks += [{"label": label, "first_word": at, "last_word": at + len(block) - 1, "containment": c} for label, c in index.match(set(block))]
+                blocks = [{"label": label, "first_word": first, "last_word": last, "containment": c} for first, last, label, c in index.blocks(words, held)]
                 rows.append((len(words), places, blocks))
             columns = [pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *schema.names])

@@ -136,6 +136,27 @@ def test_license_statements(spark):
     assert not found[3]["blocks"] and found[4]["n_words"] == 0
 
 
+def test_license_statements_over_several_lines(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    text = f"Some tool\n\n{mit}\n" + "other words\n" * 40 + f"{bsd}\n\n{bsd}"
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["blocks"]
+    assert [(b["label"], b["first_word"], b["last_word"], b["containment"]) for b in found] == [("mit", 2, 21, 1.0), ("bsd", 106, 126, 1.0), ("bsd", 127, 147, 1.0)]
+
+
+def test_runs_of_template_words_miss_no_window():
+    rng = random.Random(6)
+    for _ in range(300):
+        words = [rng.choice("abcdefxxxxxx") for _ in range(60)]
+        need, window = rng.randint(2, 6), rng.randint(6, 12)
+        runs = licenses._runs([(i, w) for i, w in enumerate(words) if w != "x"], need, need + 1, window)
+        for i in range(len(words)):
+            n = len({*words[i:i + window]} - {"x"})
+            assert n < need or any(first < i + window and last >= i and m >= need for first, last, m in runs)
+        assert all(last - first < window and len({*words[first:last + 1]} - {"x"}) == m >= need for first, last, m in runs)
+        assert all(a[1] < b[0] for a, b in zip(runs, runs[1:]))
+
+
 def test_filters_of_the_template_join_lose_nothing():
     rng = random.Random(5)
     words = "a b c d e f g h i j k l m n".split()
