@@ -1,79 +1,59 @@
-"""Interleave sources by target weights, in DataFrame operations alone.
-
-The documents of a source form blocks.  A source of weight w owes its i-th
-block between the slots (i-1)/w and i/w: the first is the block's release, the
-second its deadline.  In each slot the released block with the earliest
-deadline goes out.  Every prefix of the order then holds each source's share
-to within one block.
-
-Weights are whole numbers of ``CYCLE`` slots, so the order repeats, and a block's
-slot follows from its number and the cycle alone.  When a source has given all
-its blocks, the others go on with their weights scaled up, so every document
-has a place and none comes twice.
+"""Interleave sources by target weights.
+
+The documents of a source form blocks.  While all sources last, a source with
+the share w of the weights owes its i-th block between the slots (i-1)/w and
+i/w: the first is the block's release, the second its deadline.  When a source
+has given all its blocks, the shares of the others grow.  In each slot the
+released block with the earliest deadline goes out.  Every prefix of the order
+then holds each source's share to within one block, however long it is.
+
+The sources stay in a table, whatever their number, and join the documents by
+name.  Only numbers reach the driver, which plans the slots: two per source and
+a few per block.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from slotwise.llm.common import unused_name
+from slotwise.llm.common import stored, unused_name
 
-CYCLE = 2000
-MAX_SOURCES = 1000
 BLOCK_ROWS = 64
-
-
-def cycle_order(shares: list[int]) -> list[int]:
-    """Earliest-deadline-first order of one cycle: the source of each slot.
-    ``shares`` are the slots that each source gets; their sum is the cycle."""
-    total = sum(shares)
-    coming: dict[int, list[int]] = {0: [s for s, n in enumerate(shares) if n]}
-    given, ready, order = [0] * len(shares), [], []
-    for slot in range(total):
-        for s in coming.pop(slot, ()):
-            heapq.heappush(ready, (-(-(given[s] + 1) * total // shares[s]), s))
-        _, s = heapq.heappop(ready)
-        order.append(s)
-        given[s] += 1
-        if given[s] < shares[s]:
-            coming.setdefault(max(slot + 1, given[s] * total // shares[s]), []).append(s)
-    return order
-
-
-def whole_shares(weights: list[float], total: int = CYCLE) -> list[int]:
-    """Weights as whole numbers of at least 1 that sum to ``total``."""
-    free, scale = total - len(weights), sum(weights)
-    exact = [free * w / scale for w in weights]
-    shares = [int(x) for x in exact]
-    for s in sorted(range(len(weights)), key=lambda s: shares[s] - exact[s])[:free - sum(shares)]:
-        shares[s] += 1
-    return [n + 1 for n in shares]
-
-
-def plan(blocks: list[int], weights: list[float]) -> list[list[dict]]:
-    """For each source the phases of its blocks: the first block and slot of
-    the phase and the source's slots in the cycle."""
-    left, given = list(blocks), [0] * len(blocks)
-    phases: list[list[dict]] = [[] for _ in blocks]
-    slot = 0
-    while active := [s for s, n in enumerate(left) if n]:
-        order = cycle_order(whole_shares([weights[s] for s in active]))
-        slots: dict[int, list[int]] = {s: [] for s in active}
-        for at, k in enumerate(order):
-            slots[active[k]].append(at)
-        # The phase ends where a source would have to give a block it does not have.
-        end = min(left[s] // len(slots[s]) * CYCLE + slots[s][left[s] % len(slots[s])] for s in active)
-        for s in active:
-            phases[s].append({"block": given[s], "slot": slot, "slots": slots[s]})
-            used = end // CYCLE * len(slots[s]) + sum(at < end % CYCLE for at in slots[s])
-            given[s] += used
-            left[s] -= used
-        slot += end
-    return phases
+ROUNDING = 1e-6
+
+
+def targets(blocks: np.ndarray, weights: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How many blocks all sources owe by the given times.  A source of weight
+    w owes w blocks per unit of time until it has no more."""
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    ended = np.searchsorted(ends[order], times, side="right")
+    given = np.concatenate([[0], np.cumsum(blocks[order])])
+    rates = np.concatenate([np.cumsum(weights[order][::-1])[::-1], [0.0]])
+    return given[ended] + rates[ended] * times
+
+
+def plan(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source, number within the source and slot of every block."""
+    blocks, weights = np.asarray(blocks, np.int64), np.asarray(weights, float)
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    block = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(targets(blocks, weights, block / weights[source]) + ROUNDING).astype(np.int64)
+    deadline = np.ceil(targets(blocks, weights, (block + 1) / weights[source]) - ROUNDING).astype(np.int64)
+    coming = np.argsort(release, kind="stable")
+    slots, ready, at = np.empty(len(source), np.int64), [], 0
+    for slot in range(len(source)):
+        while at < len(coming) and (release[coming[at]] <= slot or not ready):
+            heapq.heappush(ready, (int(deadline[coming[at]]), int(coming[at])))
+            at += 1
+        slots[heapq.heappop(ready)[1]] = slot
+    return source, block, slots
 
 
 def place_documents(
@@ -81,44 +61,44 @@ def place_documents(
     id_column: str = "doc_id", source_column: str = "source", place: str = "mix",
 ) -> DataFrame:
     """``docs`` with a struct column ``place``: the document's ``block`` within
-    its source, the block's ``slot`` in the mixed order and the source's
-    ``weight``.
+    its source, the block's ``slot`` in the mixed order, the source's ``weight``
+    and the document's ``turn``, by which the documents of a slot are sorted.
 
     ``weights`` gives sources their target weights; without it a source of n
     documents weighs n to the power ``smoothing``, which lifts small sources.
     A document's block follows from a hash of its id, so blocks hold
-    ``block_rows`` documents on average and nothing is ranked or shuffled.
+    ``block_rows`` documents on average and no document is ranked.
 
-    The 1000 largest sources are told apart, all others count as one.  Defined
-    cases: a null source is a source; one without a given weight gets the
-    smallest given one; repeated rows share a block; an empty table gives an
-    empty result.  Other columns pass through, whatever their names.
+    Defined cases: a null source is a source; one without a given weight gets
+    the smallest given one; repeated rows share a block; an empty table gives
+    an empty result.  Other columns pass through, whatever their names.
     """
-    sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.count(F.lit(1)).alias("rows"))
-    largest = sizes.orderBy(F.desc("rows"), "source").limit(MAX_SOURCES).collect()
-    named = [(r["source"], r["rows"]) for r in largest]
-    rest = docs.count() - sum(n for _, n in named)
-    groups = [*named, (None, rest)] if rest else named
-    least = min(weights.values()) if weights else 0
-    if weights and least <= 0:
+    spark = docs.sparkSession
+    if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be positive")
-    w = [weights.get(s, least) if weights else n ** smoothing for s, n in groups]
-    blocks = [-(-n // block_rows) for _, n in groups]
-    total = sum(w)
-    rows = [{"blocks": b, "weight": x / total, "phases": p} for b, x, p in zip(blocks, w, plan(blocks, w))]
-    table = [{"source": s, "rule": r} for (s, _), r in zip(named, rows)]
-    others = rows[-1] if rest else None
-    how = "struct<blocks: long, weight: double, phases: array<struct<block: long, slot: long, slots: array<int>>>>"
-    own, rule, block = (unused_name(docs, x) for x in ("own", "rule", "block"))
-    rules = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(table)), f"array<struct<source: string, rule: {how}>>"))).toDF(own, rule)
-    placed = docs.join(F.broadcast(rules), F.col(source_column).cast("string").eqNullSafe(F.col(own)), "left").drop(own)
-    if rest:
-        placed = placed.withColumn(rule, F.coalesce(rule, F.from_json(F.lit(json.dumps(others)), how)))
-    placed = placed.withColumn(block, F.pmod(F.xxhash64(F.col(id_column)), F.col(rule)["blocks"]))
-    phase = F.element_at(F.filter(F.col(rule)["phases"], lambda p: p["block"] <= F.col(block)), -1)
-    into, size = F.col(block) - phase["block"], F.size(phase["slots"])
-    slot = phase["slot"] + F.floor(into / size) * CYCLE + F.get(phase["slots"], (into % size).cast("int"))
-    return placed.withColumn(place, F.struct(F.col(block).alias("block"), slot.alias("slot"), F.col(rule)["weight"].alias("weight"))).select(*docs.columns, place)
+    sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.count(F.lit(1)).alias("rows"))
+    weight = F.pow("rows", F.lit(float(smoothing)))
+    if weights:
+        named = StructType([StructField("name", docs.schema[source_column].dataType), StructField("given", DoubleType())])
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], named)
+        sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left")
+        weight = F.coalesce("given", F.lit(float(min(weights.values()))))
+    sources = stored(sizes.select("source", F.ceil(F.col("rows") / block_rows).alias("blocks"), weight.alias("weight")).orderBy("source")
+                     .withColumn("number", F.monotonically_increasing_id()), "sources")
+
+    table = sources.select("number", "blocks", "weight").toArrow().sort_by("number")
+    number, blocks, w = (table[c].to_numpy() for c in ("number", "blocks", "weight"))
+    source, block, slot = plan(blocks, w)
+    slots = stored(spark.createDataFrame(pa.table({"number": number[source], "block": block, "slot": slot})), "slots")
+
+    own, rule, at, key, spot = (unused_name(docs, x) for x in ("own", "rule", "at", "key", "spot"))
+    rules = sources.select(F.col("source").alias(own), F.struct("number", "blocks", (F.col("weight") / float(w.sum())).alias("share")).alias(rule))
+    placed = docs.join(rules, F.col(source_column).eqNullSafe(F.col(own)))
+    placed = placed.withColumn(at, F.struct(F.col(rule)["number"].alias("number"), F.pmod(F.xxhash64(F.col(id_column)), F.col(rule)["blocks"]).alias("block")))
+    placed = placed.join(slots.select(F.struct("number", "block").alias(key), F.col("slot").alias(spot)), F.col(at) == F.col(key))
+    return placed.withColumn(place, F.struct(
+        F.col(at)["block"].alias("block"), F.col(spot).alias("slot"), F.col(rule)["share"].alias("weight"), F.xxhash64(F.col(id_column), F.lit(1)).alias("turn"),
+    )).select(*docs.columns, place)
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
@@ -126,6 +106,5 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFr
     written from them, follow each other by slot."""
     place = unused_name(docs, "mix")
     placed = place_documents(docs, id_column=id_column, place=place, **options)
-    slot = F.col(place)["slot"]
-    order = [slot, F.xxhash64(F.col(id_column), F.lit(1))]
+    order = [F.col(place)["slot"], F.col(place)["turn"]]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)

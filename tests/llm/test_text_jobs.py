@@ -102,21 +102,25 @@ def bpe_lower(text: str | None) -> str:
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
 
 
-def test_every_prefix_of_the_mix_is_within_one_block():
-    weights = [5.0, 3.0, 1.0, 0.4]
-    shares = mixing.whole_shares(weights)
-    given = [0] * len(weights)
-    for slot, s in enumerate(mixing.cycle_order(shares), 1):
-        given[s] += 1
-        assert all(abs(n - slot * share / mixing.CYCLE) < 1 for n, share in zip(given, shares))
-    slots = []
-    blocks = [40, 9, 700, 1]
-    for n, phases in zip(blocks, mixing.plan(blocks, weights)):
-        for b in range(n):
-            phase = [p for p in phases if p["block"] <= b][-1]
-            cycles, at = divmod(b - phase["block"], len(phase["slots"]))
-            slots.append(phase["slot"] + cycles * mixing.CYCLE + phase["slots"][at])
+@pytest.mark.parametrize("blocks, weights", [
+    ([40, 9, 700, 1], [5.0, 3.0, 1.0, 0.4]),
+    ([9000] + [400] * 19, [0.5371] + [0.0243] * 19),
+    ([3000] + [5] * 999, [0.5] + [0.5 / 999] * 999),
+])
+def test_every_prefix_of_the_mix_is_within_one_block(blocks, weights):
+    source, block, slots = mixing.plan(blocks, weights)
     assert sorted(slots) == list(range(sum(blocks)))
+    left, w = np.array(blocks), np.array(weights)
+    given, due = np.zeros(len(blocks)), np.zeros(len(blocks))
+    for at in np.argsort(slots):
+        assert block[at] == given[source[at]]
+        given[source[at]] += 1
+        step = 1.0  # one more slot, shared by weight among the sources that still owe blocks
+        while step > 1e-9 and (owing := left - due > 1e-9).any():
+            rate = np.where(owing, w, 0) / w[owing].sum()
+            part = min(step, ((left - due)[owing] / rate[owing]).min())
+            due, step = due + part * rate, step - part
+        assert np.abs(given - due).max() < 1 + 1e-5
 
 
 def test_mixing_keeps_all_rows(docs):
