@@ -123,6 +123,14 @@ def test_every_prefix_of_the_mix_is_within_one_block(blocks, weights):
         assert np.abs(given - due).max() < 1 + 1e-5
 
 
+def test_small_sources_keep_their_own_weights(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "CASE WHEN id < 1500 THEN concat('s', id) WHEN id < 1510 THEN NULL ELSE 'large' END AS source")
+    placed = mixing.place_documents(rows, {"s7": 3.0, "large": 5.0, "s8": 1.0}, block_rows=1).select("source", "mix.*").collect()
+    weight = {r["source"]: r["weight"] for r in placed}
+    assert len(placed) == 3000 and len(weight) == 1502 and weight["s7"] == pytest.approx(3 * weight[None]) and weight["large"] == pytest.approx(5 * weight["s9"])
+    assert len({(r["source"], r["block"]) for r in placed}) == len({r["slot"] for r in placed})
+
+
 def test_mixing_keeps_all_rows(docs):
     placed = mixing.place_documents(docs, {"a": 2.0, "b": 1.0}, block_rows=2, place="spot").select("doc_id", "source", "spot.*").collect()
     assert len(placed) == len(texts())
