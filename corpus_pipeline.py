@@ -38,9 +38,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with a digest of what they decode to."""
-    decoded = bpe.encode_texts(docs, vocabulary(), decoded=True)
-    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Token ids of each document, with a digest of what they decode to.
+
+    Files are not always read in the order they were written in; sorting by
+    ``slot`` and ``turn`` restores the mixed order.
+    """
+    placed = mixing.place_documents(docs).select(F.struct("doc_id", "mix.slot", "mix.turn").alias("document"), "text")
+    decoded = bpe.encode_texts(placed, vocabulary(), id_column="document", decoded=True)
+    return decoded.select("document.*", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from slotwise.llm import bpe, compression_quality, exact_copies, language_model, licenses, main_text, mixing, near_texts, near_vectors, packing, token_files
 from slotwise.session import new_work_folder
 
@@ -140,6 +141,12 @@ def test_mixing_keeps_all_rows(docs):
     assert mixed.columns == docs.columns and sorted(r["doc_id"] for r in mixed.collect()) == list(range(len(texts())))
 
 
+def test_token_rows_restore_the_mixed_order(spark, docs):
+    mixed = [r["doc_id"] for r in mixing.mix_sources(docs).collect()]
+    tokens = corpus_pipeline.encode_tokens(spark, docs.orderBy(F.desc("doc_id")), "")
+    assert [r["doc_id"] for r in tokens.orderBy("slot", "turn").collect()] == mixed
+
+
 def test_license_statements(spark):
     rows = [(1, "Foo.\nReleased under the MIT License.\nAll rights reserved."), (2, "CC BY cc-by"), (3, "the license is under the table, mit"), (4, None)]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
