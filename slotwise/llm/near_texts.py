@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.bpe import small_batches
@@ -118,8 +118,14 @@ class CountTree:
         return rows[(100 + percent) * np.minimum(own, found).sum(axis=1) >= percent * (size + found.sum(axis=1))]
 
 
+def _code(text_column: str) -> Column:
+    """A digest of the text, which finds it again whatever its document's id."""
+    return F.unhex(F.md5(F.col(text_column).cast("binary")))
+
+
 def shingle_sets(docs: DataFrame, id_column: str, text_column: str, words: int = WORDS) -> DataFrame:
-    """Per document: id, ``n_shingles``, a digest of the set, keys and counts."""
+    """Per document: id, the text's code, ``n_shingles``, a digest of the set,
+    keys and counts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -135,11 +141,11 @@ def shingle_sets(docs: DataFrame, id_column: str, text_column: str, words: int =
                 keys.append(found), marks.append(mark)
                 counts.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(counts, pa.binary())], ["id", "n_shingles", "digest", "keys", "marks", "counts"])
+                batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(counts, pa.binary())], ["id", "code", "n_shingles", "digest", "keys", "marks", "counts"])
 
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    return texts.mapInArrow(describe, "id long, n_shingles long, digest binary, keys array<long>, marks binary, counts binary")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"), _code(text_column).alias("code"))
+    return texts.mapInArrow(describe, "id long, code binary, n_shingles long, digest binary, keys array<long>, marks binary, counts binary")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
@@ -202,26 +208,23 @@ def _separate_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFram
     return members.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(lambda key, rows: search(rows), "a long, b long").distinct()
 
 
-def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id, ``n_shingles`` and ``component_id``, the
-    smallest id reachable over links.  Texts link when their sets of distinct
-    shingles have ``percent`` of their union in common.
+def _label_texts(docs: DataFrame, percent: int, words: int, id_column: str, text_column: str) -> DataFrame:
+    """One row per document: ``id``, ``code``, ``n_shingles`` and ``first``, the
+    id and code of the document with the smallest id in its group.
 
-    Defined cases: null texts and those without words have no shingles and
-    link with nothing; a text of fewer words than a shingle is one shingle;
-    repeated rows group together; an empty table gives an empty result; other
-    columns are not read.
-    """
+    Each distinct shingle set gets a number of its own, by which the search
+    goes; ids of documents may be null or repeated."""
     sets = stored(shingle_sets(docs, id_column, text_column, words), "sets")
-    some = sets.filter("n_shingles > 0")
-    points = stored(some.groupBy("digest").agg(F.min(F.struct("id", "keys", "marks", "counts")).alias("p")).select("digest", "p.*"), "points")
+    name = F.struct(F.isnull("id").alias("nameless"), "id", "code").alias("name")
+    distinct = sets.filter("n_shingles > 0").groupBy("digest").agg(F.min(F.struct(name, "keys", "marks", "counts")).alias("p"))
+    points = stored(distinct.select("digest", "p.*").withColumn("id", F.monotonically_increasing_id()), "points")
 
     keyed = points.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("center")).filter("members > 1")
     members = stored(keyed.join(shared, "key").select("key", "id", "center"), "members")
-    wanted = members.select("id").distinct()
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    texts = stored(texts.join(wanted, "id").dropDuplicates(["id"]), "texts")
+    wanted = members.select("id").distinct().join(points.select("id", "name.code"), "id")
+    texts = docs.select(_code(text_column).alias("code"), F.col(text_column).cast("binary").alias("text")).dropDuplicates(["code"])
+    texts = stored(texts.join(wanted, "code").select("id", "text"), "texts")
 
     # First each text against one centre: of the smallest ids under its keys,
     # the one that comes up most often.
@@ -244,14 +247,37 @@ def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_
         links = links.unionByName(found)
 
     parts = connected_components(links).withColumnRenamed("node", "id")
-    classes = points.join(parts, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    grouped = sets.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(classes, "digest", "left")
-    return grouped.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    firsts = stored(parts.join(points.select("id", "name"), "id").groupBy("component").agg(F.min("name").alias("first")), "firsts")
+    classes = points.join(parts.join(firsts, "component").select("id", "first"), "id", "left").select("digest", F.coalesce("first", "name").alias("first"))
+    return sets.select("id", "code", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(classes, "digest", "left").drop("digest")
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, once each."""
-    group = unused_name(docs, "group")
-    groups = group_texts(docs, id_column=id_column, text_column=text_column, **options)
-    dropped = groups.filter(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(group)).distinct()
-    return docs.join(dropped, F.col(id_column) == F.col(group), "left_anti").dropDuplicates([id_column])
+def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: id, ``n_shingles`` and ``component_id``, the
+    smallest id reachable over links.  Texts link when their sets of distinct
+    shingles have ``percent`` of their union in common.
+
+    Defined cases: null texts and those without words have no shingles and
+    link with nothing; a text of fewer words than a shingle is one shingle;
+    repeated rows group together; texts under a null or repeated id are grouped
+    like others, and a group has a null ``component_id`` only if all its ids
+    are null; an empty table gives an empty result; other columns are not read.
+    """
+    labelled = _label_texts(docs, percent, words, id_column, text_column)
+    return labelled.select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"))
+
+
+def keep_one_of_each(
+    docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
+    """The row of ``docs`` with the smallest id of each group.  Rows without
+    words are in no group and all stay, but repeated rows stay once."""
+    own, code, gone, number = (unused_name(docs, x) for x in ("own", "code", "gone", "number"))
+    labelled = _label_texts(docs, percent, words, id_column, text_column)
+    others = labelled.filter(F.col("first").isNotNull() & ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("code") == F.col("first.code"))))
+    dropped = others.select(F.col("id").alias(own), F.col("code").alias(gone)).distinct()
+    rows = docs.withColumn(code, _code(text_column))
+    left = rows.join(dropped, F.col(id_column).cast("long").eqNullSafe(F.col(own)) & (F.col(code) == F.col(gone)), "left_anti")
+    wordless = ~F.coalesce(F.col(text_column).cast("string").rlike(r"[^ \t\n\r\x0B\f]"), F.lit(False))
+    left = left.withColumn(number, F.when(F.col(id_column).isNull() & wordless, F.monotonically_increasing_id()))
+    return left.dropDuplicates([id_column, code, number]).select(*docs.columns)

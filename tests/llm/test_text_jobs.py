@@ -232,6 +232,16 @@ def test_text_groups(docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(part.values())
 
 
+def test_texts_under_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
+    rows = [(None, a), (5, a + " end"), (None, a + " end"), (None, b), (None, c), (7, c + " end"), (7, d), (9, d + " end"), (None, ""), (None, None), (3, " "), (3, " ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((r["doc_id"], r["component_id"]) for r in near_texts.group_texts(table).collect())
+    assert got == Counter([(None, 5), (5, 5), (None, 5), (None, None), (None, 7), (7, 7), (7, 7), (9, 7), (None, None), (None, None), (3, 3), (3, 3)])
+    kept = Counter(map(tuple, near_texts.keep_one_of_each(table).collect()))
+    assert kept == Counter([(5, a + " end"), (None, b), (7, c + " end"), (7, d), (None, ""), (None, None), (3, " ")])
+
+
 def test_likelihoods(docs):
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts())}
     train = [t for i, t in tokens.items() if i % 4]
