@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, compression_quality, exact_copies, language_model, licenses, main_text, mixing, near_texts, near_vectors, token_files
+from slotwise.llm import bpe, compression_quality, exact_copies, language_model, licenses, main_text, mixing, near_texts, near_vectors, sharding, token_files
+from slotwise.llm.common import stored
 from slotwise.session import new_work_folder
 from slotwise.sources.tables import read_table
 
@@ -94,3 +95,20 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary())
     read = token_files.read_token_files(spark, path)
     return read.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Shard and position of each document when shards hold about the same
+    number of bytes (a text's bytes and eight for its id)."""
+    text = F.coalesce("text", F.lit(""))
+    records = stored(read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        sharding.slot_of("doc_id", "text").alias("virtual_slot")), "records")
+    loads = stored(sharding.slot_loads(records, "virtual_slot", "size"), "loads")
+    slot_map = sharding.SlotMap(spark, new_work_folder(spark, "slot-map"))
+    slot_map.create(shards)
+    slot_map.rebalance(loads, shards)
+    placed = sharding.place_records(records, slot_map.read(), loads, "virtual_slot", ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "place.shard", F.col("place.position").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
