@@ -117,14 +117,20 @@ def merge_plan(
     latest: DataFrame,
     as_of: _dt.datetime | str,
     with_cancellation: bool = True,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Every class of state or delta with its merged columns and ``action``.
 
     ``latest`` holds one enriched delta row per class.  New classes are
     inserted; stored classes not yet past are overwritten (nulls included),
-    un-cancelled and re-flagged; past ones stay frozen.  Stored classes missing
-    from the delta whose source is in it and which start after ``as_of`` are
-    cancelled.
+    un-cancelled and re-flagged if the delta row was captured after what they
+    hold; past ones stay frozen.  Stored classes missing from the delta which
+    start after ``as_of`` are cancelled if the delta holds newer captures of
+    their source.  So late captures fill gaps without undoing newer ones.
+
+    ``state`` may be a part of the stored classes; ``known`` then holds the
+    ``class_id`` of all that the delta may meet.  ``in_delta`` says whether the
+    delta holds the class, ``stored_start`` is its start before the merge.
     """
     now = ts_lit(as_of)
     d = latest.select(
@@ -137,21 +143,23 @@ def merge_plan(
         F.col("raw").alias("d_raw"),
         F.lit(True).alias("in_delta"),
     )
-    sources = latest.select(F.col("source").alias("_src")).distinct().withColumn("src_in_delta", F.lit(True))
+    sources = latest.groupBy(F.col("source").alias("_src")).agg(F.max("scraped_at").alias("src_newest"))
     s = state.select(*SILVER_COLUMNS).withColumn("in_state", F.lit(True))
     # The wide state is read once; new classes are found on its ids alone.
-    new = d.join(s.select("class_id"), "class_id", "left_anti")
+    new = d.join((state if known is None else known).select("class_id"), "class_id", "left_anti")
     joined = s.join(d, "class_id", "left").unionByName(new, allowMissingColumns=True)
     joined = joined.join(F.broadcast(sources), F.coalesce(F.col("source"), F.col("d_source")) == F.col("_src"), "left")
 
     in_state, in_delta = _is_true(F.col("in_state")), _is_true(F.col("in_delta"))
+    newer = lambda captured: _is_true(captured.isNotNull() & (F.col("last_scraped_at").isNull() | (captured > F.col("last_scraped_at"))))
     action = (
         F.when(~in_state, F.lit(INSERTED))
         .when(in_delta & _is_true(F.col("is_past")), F.lit(FROZEN))
-        .when(in_delta, F.lit(UPDATED))
+        .when(in_delta & newer(F.col("d_scraped_at")), F.lit(UPDATED))
         .when(
             F.lit(with_cancellation)
-            & _is_true(F.col("src_in_delta"))
+            & ~in_delta
+            & newer(F.col("src_newest"))
             & _is_true(F.col("start_ts") > now)
             & ~_is_true(F.col("is_cancelled")),
             F.lit(CANCELLED),
@@ -178,6 +186,8 @@ def merge_plan(
         pick("source_snapshot_id", "d_id"),
         pick("raw_data", "d_raw"),
         F.col("action"),
+        in_delta.alias("in_delta"),
+        F.col("start_ts").alias("stored_start"),
     ]
     return joined.select(*out)
 
@@ -194,11 +204,11 @@ def cancellations(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("action") == CANCELLED).select("class_id", "source", "start_ts")
 
 
-def merge_counters(plan: DataFrame) -> list[Column]:
+def merge_counters() -> list[Column]:
     """Aggregate expressions for the log's counters over a merge plan."""
     a = F.col("action")
     return [
-        F.count_if(a.isin(INSERTED, UPDATED, FROZEN)).alias("records_processed"),
+        F.count_if("in_delta").alias("records_processed"),
         F.count_if(a == INSERTED).alias("records_inserted"),
         F.count_if(a == UPDATED).alias("records_updated"),
         F.count_if(a == CANCELLED).alias("records_cancelled"),

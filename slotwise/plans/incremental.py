@@ -1,8 +1,12 @@
 """The recurring merge job and the historical backfill.
 
-Both publish the class state as a new version of a :class:`TableStore` table
-and append one row to the merge log.  The counters come from an
-``Observation`` on the single write, so the state is computed exactly once.
+The class state lies in parts by source and start month.  A merge finds out on
+narrow columns which parts it changes and rewrites those alone; a backfill
+replaces all.  Both append one row to the merge log.
+
+Which snapshots were merged is kept as bitmaps of their ids, so a merge takes
+whatever is not merged yet, however late it arrived.  A merge that dies half-way
+may take the same rows again; merging them twice changes nothing.
 """
 
 from __future__ import annotations
@@ -12,13 +16,14 @@ import traceback
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.times import time_value, utc
 from slotwise.operators import merge as M
 from slotwise.operators import normalize as N
 from slotwise.profiles import with_profile
+from slotwise.sources.parts import PartedTable, safe_name
 from slotwise.sources.tables import (
     MERGE_LOG,
     MERGE_LOG_SCHEMA,
@@ -28,9 +33,11 @@ from slotwise.sources.tables import (
     append_table,
     conform,
     read_appendable,
+    was_created,
 )
 
 Clock = Callable[[], _dt.datetime]
+COUNTERS = ["records_processed", "records_inserted", "records_updated", "records_cancelled"]
 
 
 def wall_clock() -> _dt.datetime:
@@ -41,16 +48,29 @@ def default_run_id(as_of: _dt.datetime | str, prefix: str = "silver_agg_") -> st
     return prefix + utc(as_of).strftime("%Y%m%d_%H%M%S")
 
 
+MERGED = "merged_snapshots"
+MERGED_SCHEMA = "bucket bigint, ids binary"
+IDS_IN_BUCKET = 1 << 15
+CLOSED_RANGES = 64
+
+
+def part_of(source: Column, start: Column) -> Column:
+    """The part of the class state that a class lies in."""
+    return F.concat_ws(".", safe_name(source), F.coalesce(F.date_format(start, "yyyy-MM"), F.lit("none")))
+
+
 class MergeStore:
-    """Class state (versioned) and merge log (append-only) below one root."""
+    """Class state, merge log and the ids merged so far below one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = TableStore(spark, root)
+        self.classes = PartedTable(spark, f"{root.rstrip('/')}/{SILVER}", SILVER_SCHEMA, part_of(F.col("source"), F.col("start_ts")), ["source", "start_ts"])
         self.log_path = f"{root.rstrip('/')}/{MERGE_LOG}"
+        self.merged_path = f"{root.rstrip('/')}/{MERGED}"
 
     def state(self) -> DataFrame:
-        return conform(self.tables.read(SILVER, SILVER_SCHEMA), SILVER_SCHEMA)
+        return self.classes.read()
 
     def log(self) -> DataFrame:
         return read_appendable(self.spark, self.log_path, MERGE_LOG_SCHEMA)
@@ -58,10 +78,45 @@ class MergeStore:
     def seed(self, state_path: str | None = None, log: DataFrame | None = None) -> None:
         """Start from existing state files and log rows (no copy of the state)."""
         if state_path is not None:
-            self.tables.seed(SILVER, state_path)
+            self.classes.seed(state_path)
         if log is not None:
             append_table(conform(log, MERGE_LOG_SCHEMA).coalesce(1), self.log_path)
 
+    def counts_merged(self) -> bool:
+        """Whether a merge has started to keep the merged ids."""
+        return was_created(self.spark, self.merged_path)
+
+    def merged(self) -> DataFrame:
+        """``bucket, ids``: one bitmap for each 32,768 snapshot ids."""
+        parts = read_appendable(self.spark, self.merged_path, MERGED_SCHEMA)
+        return parts.groupBy("bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
+
+    def mark_merged(self, snapshots: DataFrame) -> None:
+        """Remember that these snapshots are merged."""
+        ids = snapshots.where(F.col("id").isNotNull()).groupBy(F.bitmap_bucket_number("id").alias("bucket"))
+        append_table(ids.agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("ids")), self.merged_path)
+
+    def unmerged(self, snapshots: DataFrame) -> DataFrame:
+        """The snapshots that no completed merge has taken.
+
+        The longest ranges of ids that are merged without a gap become filters
+        on ``id``, which spare the scan their row groups; the bitmaps decide
+        about the rest.
+        """
+        merged = self.merged()
+        group = F.floor(F.col("bucket") / (1 << 20))
+        full = merged.where(F.bitmap_count("ids") == IDS_IN_BUCKET).select("bucket", group.alias("group"))
+        full = full.withColumn("stretch", F.col("bucket") - F.row_number().over(Window.partitionBy("group").orderBy("bucket")))
+        ranges = full.groupBy("group", "stretch").agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
+        for row in ranges.orderBy((F.col("first") - F.col("last")).asc()).limit(CLOSED_RANGES).collect():
+            # Bucket b holds the ids from (b - 1) * 32,768 + 1 on.
+            snapshots = snapshots.where(~F.col("id").between((row["first"] - 1) * IDS_IN_BUCKET + 1, row["last"] * IDS_IN_BUCKET))
+        position = F.bitmap_bit_position("id")
+        byte = F.conv(F.hex(F.substring("ids", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        known = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+        keyed = snapshots.withColumn("bucket", F.bitmap_bucket_number("id"))
+        return keyed.join(merged, "bucket", "left").where(~known).select(*snapshots.columns)
+
     def append_log(self, row: dict) -> DataFrame:
         log = self.log()
         next_id = log.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
@@ -76,33 +131,46 @@ class MergeStore:
 def _log_row(run_id, started, completed, counters, status, error) -> dict:
     return {
         "run_id": run_id, "source": "all", "started_at": utc(started), "completed_at": utc(completed),
-        "records_processed": counters.get("records_processed", 0),
-        "records_inserted": counters.get("records_inserted", 0),
-        "records_updated": counters.get("records_updated", 0),
-        "records_cancelled": counters.get("records_cancelled", 0),
+        **{name: counters.get(name, 0) for name in COUNTERS},
         "status": status, "error_message": error,
     }
 
 
-def clustered_state(plan: DataFrame) -> DataFrame:
-    """The state columns, sorted within each output file by source and start.
-
-    Reports filter on source and start time; clustered row groups let
-    Parquet statistics skip most of each file.  No shuffle is added.
-    """
-    return plan.select(*M.SILVER_COLUMNS).sortWithinPartitions("source", "start_ts")
-
-
 def merge_delta(
+    store: MergeStore,
     snapshots: DataFrame,
     runs: DataFrame,
-    log: DataFrame,
     as_of: _dt.datetime | str,
 ) -> DataFrame:
-    """The rows one merge at ``as_of`` consumes: registered runs, captured
-    after the progress mark (or within the last 24 hours) and not after ``as_of``."""
-    mark = M.high_water_mark_value(log)
-    return M.read_delta(snapshots, runs, mark, as_of, upper_bound=True)
+    """The rows one merge at ``as_of`` consumes: of registered runs, captured by
+    then, and not merged yet.
+
+    The first merge takes all present rows up to the progress mark (else up to
+    24 hours before ``as_of``) for merged, since the stored state covers them.
+    """
+    if not store.counts_merged():
+        mark = M.high_water_mark_value(store.log())
+        covered = M.ts_lit(mark) if mark is not None else M.ts_lit(as_of) - F.expr("INTERVAL 24 HOURS")
+        store.mark_merged(snapshots.where(F.col("scraped_at") <= covered).select("id"))
+    open_rows = store.unmerged(snapshots.where(F.col("scraped_at") <= M.ts_lit(as_of)))
+    return open_rows.join(runs.select("run_id"), "run_id", "left_semi").select(*M.SNAPSHOT_COLUMNS)
+
+
+def _merge_state(store: MergeStore, latest: DataFrame, as_of: _dt.datetime | str) -> dict:
+    """Merge one row per class into the parts of the state that change; returns
+    the counters."""
+    sources = [r[0] for r in latest.select(safe_name(F.col("source"))).distinct().collect()]
+    near = store.classes.read([part for part in store.classes.parts() if part.rpartition(".")[0] in sources])
+    plan = M.merge_plan(near, latest, as_of)
+    changed = F.col("action").isin(M.INSERTED, M.UPDATED, M.CANCELLED)
+    before = F.when(F.col("action") != M.INSERTED, part_of(F.col("source"), F.col("stored_start")))
+    after = part_of(F.col("source"), F.col("start_ts"))
+    outcomes = plan.groupBy(F.when(changed, before).alias("before"), F.when(changed, after).alias("after")).agg(*M.merge_counters()).collect()
+    parts = {part for r in outcomes for part in (r["before"], r["after"]) if part is not None}
+    if parts:
+        merged = M.merge_plan(store.classes.read(parts), latest, as_of, known=near)
+        store.classes.replace(merged.select(*M.SILVER_COLUMNS), parts)
+    return {name: sum(r[name] for r in outcomes) for name in COUNTERS}
 
 
 def run_merge(
@@ -126,13 +194,10 @@ def run_merge(
     latest = None
     try:
         latest = M.newest_delta_per_class(delta, profiles, year).persist(StorageLevel.MEMORY_AND_DISK)
-        classes = latest.count()
-        if classes > 0:
-            plan = M.merge_plan(store.state(), latest, as_of)
-            observation = Observation(f"merge_{run_id}")
-            observed = plan.observe(observation, *M.merge_counters(plan))
-            store.tables.publish(SILVER, clustered_state(observed))
-            counters = dict(observation.get)
+        if latest.count() > 0:
+            counters = _merge_state(store, latest, as_of)
+            if store.counts_merged():
+                store.mark_merged(delta.select("id"))
     except Exception as exc:
         status, counters = "failed", {}
         error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
@@ -160,10 +225,10 @@ def run_incremental(
     clock: Clock = wall_clock,
     year: int | None = None,
 ) -> DataFrame:
-    """Merge snapshots captured since the progress mark (up to ``as_of``)."""
+    """Merge the snapshots not merged yet (captured up to ``as_of``)."""
     run_id = run_id or default_run_id(as_of)
     try:
-        delta = merge_delta(snapshots, runs, store.log(), as_of)
+        delta = merge_delta(store, snapshots, runs, as_of)
     except Exception as exc:
         error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         now = clock()
@@ -171,21 +236,6 @@ def run_incremental(
     return run_merge(store, delta, profiles, as_of, run_id, clock, year)
 
 
-def merge_preview(
-    store: MergeStore,
-    snapshots: DataFrame,
-    runs: DataFrame,
-    profiles: DataFrame,
-    as_of: _dt.datetime | str,
-    with_cancellation: bool = True,
-    year: int | None = None,
-) -> DataFrame:
-    """The merge plan at ``as_of`` without publishing it (one row per class)."""
-    delta = merge_delta(snapshots, runs, store.log(), as_of)
-    latest = M.newest_delta_per_class(delta, profiles, year)
-    return M.merge_plan(store.state(), latest, as_of, with_cancellation=with_cancellation)
-
-
 def backfill_plan(
     state: DataFrame,
     snapshots: DataFrame,
@@ -284,7 +334,7 @@ def run_backfill(
             F.count_if(a == M.UPDATED).alias("records_updated"),
             F.lit(0).cast("long").alias("records_cancelled"),
         )
-        store.tables.publish(SILVER, clustered_state(observed))
+        store.classes.replace(observed.select(*M.SILVER_COLUMNS))
         counters = dict(observation.get)
     except Exception as exc:
         status, counters = "failed", {}

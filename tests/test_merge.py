@@ -63,7 +63,7 @@ def test_merge_rules(scenario):
     assert rows["f"]["is_cancelled"] is True and rows["f"]["last_updated_at"] == AS_OF
     assert rows["g"]["is_cancelled"] is False and rows["h"]["is_cancelled"] is False
     assert rows["i"]["is_past"] is False
-    counters = plan.agg(*M.merge_counters(plan)).first().asDict()
+    counters = plan.agg(*M.merge_counters()).first().asDict()
     assert counters == {"records_processed": 5, "records_inserted": 1, "records_updated": 3, "records_cancelled": 1}
 
 
@@ -83,27 +83,27 @@ def _store(spark, folder):
 def test_merge_job_publishes_logs_and_retries_harmlessly(spark, tiny):
     t, store = _store(spark, tiny)
     as_of = t.snapshots.agg(F.max("scraped_at")).first()[0]
-    before = store.tables.latest(SILVER)[0]
+    before = store.classes.version()
     row = I.run_incremental(store, t.snapshots, t.runs, t.profiles, as_of).first()
     assert row["status"] == "completed" and row["records_processed"] > 0
-    assert store.tables.latest(SILVER)[0] == before + 1
+    assert store.classes.version() == before + 1
     state = store.state()
     assert state.count() == state.select("class_id").distinct().count()
     first = sorted(map(tuple, state.collect()))
     again = I.run_incremental(store, t.snapshots, t.runs, t.profiles, as_of).first()
     assert (again["records_processed"], again["records_inserted"], again["records_updated"], again["records_cancelled"]) == (0, 0, 0, 0)
     assert sorted(map(tuple, store.state().collect())) == first
-    assert store.tables.latest(SILVER)[0] == before + 1
+    assert store.classes.version() == before + 1
 
 
 def test_failed_merge_logs_failure_and_keeps_state(spark, tiny):
     t, store = _store(spark, tiny)
-    version = store.tables.latest(SILVER)[0]
+    version = store.classes.version()
     broken = t.snapshots.withColumn("raw", F.raise_error(F.lit("made-up failure for the test")))
     as_of = t.snapshots.agg(F.max("scraped_at")).first()[0]
     row = I.run_incremental(store, broken, t.runs, t.profiles, as_of).first()
     assert row["status"] == "failed" and row["records_processed"] == 0 and "made-up failure" in row["error_message"]
-    assert store.tables.latest(SILVER)[0] == version
+    assert store.classes.version() == version
 
 
 def _replay(state: dict, chunk_rows: list[dict], as_of) -> dict:
@@ -221,3 +221,55 @@ def test_failed_batch_is_merged_after_a_restart(spark, tiny, monkeypatch):
 
     assert states("interrupted", True) == states("plain", False)
     assert len(asked) == 3
+
+
+def test_late_rows_are_merged_once_whenever_they_arrive(spark, tiny):
+    t, store = _store(spark, tiny)
+    as_of = history_as_of(t)
+    registered = t.snapshots.join(t.runs.select("run_id"), "run_id", "left_semi")
+    missing = F.col("id") % 3 == 0
+    mark = M.high_water_mark_value(t.log)
+    ids = lambda df: sorted({r["id"] for r in df.select("id").collect()})
+
+    early = t.snapshots.where(~missing)
+    assert ids(I.merge_delta(store, early, t.runs, as_of)) == ids(registered.where(~missing & (F.col("scraped_at") > M.ts_lit(mark))))
+    assert I.run_incremental(store, early, t.runs, t.profiles, as_of).first()["status"] == "completed"
+    # All of the rows that come later are older than the last merge.
+    assert ids(I.merge_delta(store, t.snapshots, t.runs, as_of)) == ids(registered.where(missing))
+    before = {r["class_id"]: r for r in store.state().collect()}
+    assert I.run_incremental(store, t.snapshots, t.runs, t.profiles, as_of).first()["records_processed"] > 0
+    assert ids(I.merge_delta(store, t.snapshots, t.runs, as_of)) == []
+    for row in store.state().collect():
+        old = before.get(row["class_id"])
+        assert old is None or row["last_scraped_at"] >= old["last_scraped_at"]
+        assert old is None or row["last_scraped_at"] > old["last_scraped_at"] or row["source_snapshot_id"] == old["source_snapshot_id"]
+
+
+def test_long_merged_ranges_leave_the_open_ids(spark):
+    store = I.MergeStore(spark, tempfile.mkdtemp(prefix="run-"))
+    n = I.IDS_IN_BUCKET
+    rows = spark.range(1, 5 * n).where(~F.col("id").isin(1, 3 * n + 7, 3 * n + 8))
+    store.mark_merged(rows.where(F.col("id") % 2 == 0))
+    store.mark_merged(rows.where(F.col("id") % 2 == 1))
+    found = store.unmerged(spark.range(1, 5 * n + 10))
+    assert sorted(r["id"] for r in found.collect()) == [1, 3 * n + 7, 3 * n + 8, *range(5 * n, 5 * n + 10)]
+
+
+def test_merge_rewrites_only_what_it_changes(spark, small):
+    t, store = _store(spark, small)
+    as_of = history_as_of(t)
+    I.run_incremental(store, t.snapshots, t.runs, t.profiles, as_of)
+    later = as_of + dt.timedelta(hours=5)
+    source = t.profiles.where("profile = 'list'").join(t.snapshots.select("source").distinct(), "source").agg(F.min("source")).first()[0]
+    # The source is captured again, without half of its classes.
+    again = t.snapshots.where((F.col("source") == source) & (F.col("id") % 2 == 0)).withColumns({"id": F.col("id") + 10_000_000, "scraped_at": M.ts_lit(later)})
+    snapshots = t.snapshots.unionByName(again)
+    latest = M.newest_delta_per_class(I.merge_delta(store, snapshots, t.runs, later), t.profiles)
+    whole = sorted(map(tuple, M.merge_plan(store.state(), latest, later).select(*M.SILVER_COLUMNS).collect()), key=str)
+    before = store.classes.parts()
+    row = I.run_incremental(store, snapshots, t.runs, t.profiles, later).first()
+    after = store.classes.parts()
+    assert row["records_updated"] + row["records_cancelled"] > 0
+    assert sorted(map(tuple, store.state().collect()), key=str) == whole
+    changed = {part for part in before.keys() | after.keys() if before.get(part) != after.get(part)}
+    assert changed and all(part.startswith(f"{source}.") for part in changed) and len(changed) < len(after) / 2
