@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from slotwise.functions.times import time_value, utc
 from slotwise.operators import merge as M
 from slotwise.operators import normalize as N
+from slotwise.operators.bitmaps import BITS, bit_is_set, fetch_rows
 from slotwise.profiles import with_profile
+from slotwise.session import materialize
 from slotwise.sources.parts import PartedTable, safe_name
 from slotwise.sources.tables import (
     MERGE_LOG,
@@ -50,7 +52,6 @@ def default_run_id(as_of: _dt.datetime | str, prefix: str = "silver_agg_") -> st
 
 MERGED = "merged_snapshots"
 MERGED_SCHEMA = "bucket bigint, ids binary"
-IDS_IN_BUCKET = 1 << 15
 CLOSED_RANGES = 64
 
 
@@ -105,15 +106,13 @@ class MergeStore:
         """
         merged = self.merged()
         group = F.floor(F.col("bucket") / (1 << 20))
-        full = merged.where(F.bitmap_count("ids") == IDS_IN_BUCKET).select("bucket", group.alias("group"))
+        full = merged.where(F.bitmap_count("ids") == BITS).select("bucket", group.alias("group"))
         full = full.withColumn("stretch", F.col("bucket") - F.row_number().over(Window.partitionBy("group").orderBy("bucket")))
         ranges = full.groupBy("group", "stretch").agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
         for row in ranges.orderBy((F.col("first") - F.col("last")).asc()).limit(CLOSED_RANGES).collect():
             # Bucket b holds the ids from (b - 1) * 32,768 + 1 on.
-            snapshots = snapshots.where(~F.col("id").between((row["first"] - 1) * IDS_IN_BUCKET + 1, row["last"] * IDS_IN_BUCKET))
-        position = F.bitmap_bit_position("id")
-        byte = F.conv(F.hex(F.substring("ids", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        known = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+            snapshots = snapshots.where(~F.col("id").between((row["first"] - 1) * BITS + 1, row["last"] * BITS))
+        known = bit_is_set("ids", F.bitmap_bit_position("id"))
         keyed = snapshots.withColumn("bucket", F.bitmap_bucket_number("id"))
         return keyed.join(merged, "bucket", "left").where(~known).select(*snapshots.columns)
 
@@ -255,6 +254,9 @@ def backfill_plan(
     the final one applied is the first whose class has started by ``as_of``,
     else the last.  That is one aggregation per class, no driver loop.
     Nothing is cancelled.
+
+    The rows to apply are chosen on ids and times alone; the wide columns are
+    read for these rows only.
     """
     now = M.ts_lit(as_of)
     rows = snapshots.select(*M.SNAPSHOT_COLUMNS).join(runs.select("run_id"), "run_id", "left_semi")
@@ -264,13 +266,12 @@ def backfill_plan(
         first = time_value(rows, F.min("scraped_at"))
         seconds = F.unix_micros("scraped_at") - F.unix_micros(M.ts_lit(first))
         chunk = F.floor(seconds / F.lit(chunk_days * 86_400 * 1_000_000)).cast("long")
-    df = N.with_raw(with_profile(rows, profiles))
-    # One shuffle on class_id serves the per-chunk window, the per-class
-    # window and the final join with the state.
-    df = N.drop_work(N.with_class_id(df).withColumn("chunk", chunk)).repartition("class_id")
-    newest = M.latest_per_key(df, ["class_id", "chunk"], M.newest_first())
-    chunks = N.drop_work(N.with_enrichment(N.with_raw(newest), year)).drop("profile")
-    chunks = chunks.withColumn("row_past", F.coalesce(F.col("start_ts") < now, F.lit(False)))
+    df = N.with_class_id(N.with_raw(with_profile(rows, profiles))).withColumn("chunk", chunk)
+    df = N.with_enrichment(df, year, counts=False)
+    past = F.coalesce(F.col("start_ts") < now, F.lit(False))
+    # One shuffle on class_id serves both windows and the look at the state.
+    narrow = df.select("class_id", "chunk", "id", "scraped_at", past.alias("row_past")).repartition("class_id")
+    chunks = M.latest_per_key(narrow, ["class_id", "chunk"], M.newest_first())
 
     s = state.select(*M.SILVER_COLUMNS)
     gate = s.select("class_id", F.col("last_scraped_at").alias("s_last"), F.coalesce("is_past", F.lit(False)).alias("s_past"))
@@ -282,7 +283,10 @@ def backfill_plan(
         F.col("row_past").desc(),
         F.when(F.col("row_past"), F.col("chunk")).otherwise(-F.col("chunk")).asc(),
     )
-    final = eligible.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "s_last", "s_past")
+    final = materialize(eligible.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("class_id", "id", "row_past"))
+    # Copies of a chosen row share its id.
+    wide = fetch_rows(snapshots.select(*M.SNAPSHOT_COLUMNS), final).dropDuplicates(["id"])
+    final = N.drop_work(N.with_enrichment(N.with_raw(with_profile(wide, profiles)), year))
 
     d = final.select(
         "class_id", F.col("source").alias("d_source"), *[F.col(c).alias(f"d_{c}") for c in M.PAYLOAD],

@@ -247,7 +247,7 @@ def test_late_rows_are_merged_once_whenever_they_arrive(spark, tiny):
 
 def test_long_merged_ranges_leave_the_open_ids(spark):
     store = I.MergeStore(spark, tempfile.mkdtemp(prefix="run-"))
-    n = I.IDS_IN_BUCKET
+    n = I.BITS
     rows = spark.range(1, 5 * n).where(~F.col("id").isin(1, 3 * n + 7, 3 * n + 8))
     store.mark_merged(rows.where(F.col("id") % 2 == 0))
     store.mark_merged(rows.where(F.col("id") % 2 == 1))
@@ -273,3 +273,13 @@ def test_merge_rewrites_only_what_it_changes(spark, small):
     assert sorted(map(tuple, store.state().collect()), key=str) == whole
     changed = {part for part in before.keys() | after.keys() if before.get(part) != after.get(part)}
     assert changed and all(part.startswith(f"{source}.") for part in changed) and len(changed) < len(after) / 2
+
+
+def test_fetching_few_rows_of_many(spark):
+    from slotwise.operators.bitmaps import fetch_rows
+
+    table = spark.range(-500, 40_000).withColumn("text", F.col("id").cast("string"))
+    chosen = spark.createDataFrame([(i, -i) for i in [*range(-9, 9), 39_999, 50_000]], "id long, mark long")
+    found = fetch_rows(table.unionByName(table.limit(600)), chosen).collect()
+    assert {(r["id"], r["text"], r["mark"]) for r in found} == {(i, str(i), -i) for i in [*range(-9, 9), 39_999]}
+    assert fetch_rows(table, chosen.limit(0)).collect() == []

@@ -57,3 +57,20 @@ def test_merge_reads_the_wide_state_once_without_shuffling_it(spark, small):
     assert len(scans) == 1
     assert "SortMergeJoin" not in plan
 
+
+def test_backfill_drops_wide_rows_before_any_shuffle(spark, tiny):
+    from slotwise.plans.incremental import backfill_plan
+
+    t = Tables(spark, tiny)
+    snapshots = spark.read.parquet(t.path("snapshots"))
+    lines = plan_of(backfill_plan(conform(t.silver, SILVER_SCHEMA), snapshots, t.runs, t.profiles, "2025-04-01")).splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*()0123456789"))
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "raw#" in line and "snapshots.parquet" in line]
+    assert len(scans) == 1
+    above, at = [], depth(lines[scans[0]])
+    for line in reversed(lines[: scans[0]]):
+        if depth(line) < at:
+            at = depth(line)
+            above.append(line)
+    steps = [next(i for i, line in enumerate(above) if word in line) for word in ("BroadcastHashJoin [_bucket", "Exchange")]
+    assert steps == sorted(steps)
