@@ -12,10 +12,11 @@ STORED = ["id", "source", "run_id", "scraped_at", "raw", "class_name", "instruct
 OBSERVATION_COLUMNS = ["id", "class_id", "source", "run_id", "scraped_at", "start_ts", "end_ts", "instructor", "capacity", "spots_available"]
 
 
-def class_observations(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One narrow row per snapshot id: class id, enriched times and counts."""
-    obs = N.observations(snapshots.select(*STORED), profiles, enrich_times=True)
-    return obs.select(*OBSERVATION_COLUMNS).dropDuplicates(["id"])
+def class_observations(snapshots: DataFrame, profiles: DataFrame, *more: Column) -> DataFrame:
+    """One narrow row per snapshot id: class id, enriched times and counts, and
+    ``more`` columns of the snapshots as stored."""
+    obs = N.observations(snapshots.select(*STORED, F.struct(F.lit(1).alias("_"), *more).alias("_more")), profiles, enrich_times=True)
+    return obs.select(*OBSERVATION_COLUMNS, "_more.*").drop("_").dropDuplicates(["id"])
 
 
 def _by_capture() -> Window:

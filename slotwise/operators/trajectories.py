@@ -25,6 +25,13 @@ def observation_table(snapshots: DataFrame, profiles: DataFrame, enrich_times: b
     return obs.select("class_id", "id", "source", "scraped_at", "instructor", "start_ts", "capacity", "spots_available")
 
 
+def _newest(obs: DataFrame, max_points: int) -> DataFrame:
+    """The newest observations of each class with their offset, copies once."""
+    newest_first = Window.partitionBy("class_id").orderBy(F.col("scraped_at").desc(), F.col("id").desc())
+    df = obs.withColumn("_pos", F.dense_rank().over(newest_first)).where(F.col("_pos") <= max_points)
+    return df.withColumn("offset", (F.lit(1) - F.col("_pos")).cast("int")).drop("_pos").dropDuplicates(["class_id", "offset"])
+
+
 def series(obs: DataFrame, max_points: int = 10) -> DataFrame:
     """Every observation with its offset (0 newest) and its class's count of
     distinct observations, limited to the newest ``max_points`` per class.
@@ -33,32 +40,67 @@ def series(obs: DataFrame, max_points: int = 10) -> DataFrame:
     task before the shuffle; the per-class count is a partial aggregation
     joined back, so even a very hot class never lands whole in one task.
     """
-    newest_first = Window.partitionBy("class_id").orderBy(F.col("scraped_at").desc(), F.col("id").desc())
-    df = obs.withColumn("_pos", F.dense_rank().over(newest_first)).where(F.col("_pos") <= max_points)
-    df = df.withColumn("offset", (F.lit(1) - F.col("_pos")).cast("int")).drop("_pos").dropDuplicates(["class_id", "offset"])
     counts = obs.groupBy("class_id").agg(F.count_distinct("id").alias("n_obs"))
-    return df.join(counts, "class_id")
+    return _newest(obs, max_points).join(counts, "class_id")
+
+
+POINT = "struct<scraped_at:timestamp,id:bigint,spots_available:int,capacity:int,start_ts:timestamp,instructor:string>"
+SERIES_SCHEMA = f"class_id string, source string, points array<{POINT}>"
 
 
-def trajectories(obs: DataFrame, max_points: int = 10) -> DataFrame:
-    """Last ``max_points`` observations of classes seen at least twice."""
-    return series(obs, max_points).where(F.col("n_obs") >= 2).select(*TRAJECTORY_COLUMNS)
+def newest_points(obs: DataFrame, points: int = 10) -> DataFrame:
+    """``class_id, source, points``: the newest observations of each class, newest
+    first.  Such rows of several loads combine to those of all their
+    observations (``combined_points``), so they can be kept as a table."""
+    point = F.struct(*[F.col(name) for name in ("scraped_at", "id", "spots_available", "capacity", "start_ts", "instructor")])
+    newest = _newest(obs, points).groupBy("class_id").agg(F.min("source").alias("source"), F.sort_array(F.collect_list(point), asc=False).alias("points"))
+    return newest.select("class_id", "source", F.col("points").cast(f"array<{POINT}>"))
 
 
-def _class_facts(obs: DataFrame) -> DataFrame:
-    """Per class: distinct observations and its newest observation's start."""
+def combined_points(held: DataFrame, more: DataFrame, points: int = 10) -> DataFrame:
+    """One row per class with the newest points of both tables; a point in both
+    counts once."""
+    together = held.unionByName(more).groupBy("class_id").agg(F.min("source").alias("source"), F.flatten(F.collect_list("points")).alias("points"))
+    return together.withColumn("points", F.slice(F.sort_array(F.array_distinct("points"), asc=False), 1, points))
+
+
+def trajectories(obs: DataFrame | None, max_points: int = 10, kept: DataFrame | None = None) -> DataFrame:
+    """Last ``max_points`` observations of classes seen at least twice.
+
+    All trajectory reports read ``kept``, a table of ``newest_points``, where one
+    with enough points is given, and derive the points from ``obs`` otherwise.
+    """
+    if kept is None:
+        return series(obs, max_points).where(F.col("n_obs") >= 2).select(*TRAJECTORY_COLUMNS)
+    points = kept.where(F.size("points") >= 2).select("class_id", F.posexplode(F.slice("points", 1, max_points)).alias("at", "p"))
+    return points.select("class_id", (-F.col("at")).alias("offset"), "p.id", "p.scraped_at", "p.spots_available", "p.capacity")
+
+
+def _class_facts(obs: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Per class: whether it was seen ``again``, and the start and instructor of
+    its newest observation."""
+    if kept is not None:
+        newest = F.get("points", F.lit(0))
+        return kept.select(
+            "class_id", (F.size("points") >= 2).alias("again"), newest["start_ts"].alias("newest_start"), newest["instructor"].alias("newest_instructor"))
     newest = F.max_by(F.col("start_ts"), F.struct(F.col("scraped_at"), F.col("id")))
     newest_instr = F.max_by(F.col("instructor"), F.struct(F.col("scraped_at"), F.col("id")))
     return obs.groupBy("class_id").agg(
-        F.count_distinct("id").alias("n_obs"), newest.alias("newest_start"), newest_instr.alias("newest_instructor")
+        (F.count_distinct("id") >= 2).alias("again"), newest.alias("newest_start"), newest_instr.alias("newest_instructor")
     )
 
 
-def most_observed(obs: DataFrame, max_points: int = 10, max_classes: int = 12) -> DataFrame:
+def _of_classes(chosen: DataFrame, obs: DataFrame, max_points: int, kept: DataFrame | None) -> DataFrame:
+    """Trajectories of the ``chosen`` classes."""
+    only = lambda df: None if df is None else df.join(chosen.select("class_id"), "class_id", "left_semi")
+    return trajectories(only(obs), max_points, only(kept))
+
+
+def most_observed(obs: DataFrame, max_points: int = 10, max_classes: int = 12, kept: DataFrame | None = None) -> DataFrame:
     """Trajectories of the ``max_classes`` classes observed most often."""
-    facts = _class_facts(obs).where(F.col("n_obs") >= 2)
-    chosen = top_ranked(facts, [F.col("n_obs").desc(), F.col("class_id").asc()], max_classes).select("class_id")
-    return trajectories(obs.join(F.broadcast(chosen), "class_id", "left_semi"), max_points)
+    counts = obs.groupBy("class_id").agg(F.count_distinct("id").alias("n_obs")).where(F.col("n_obs") >= 2)
+    chosen = top_ranked(counts, [F.col("n_obs").desc(), F.col("class_id").asc()], max_classes)
+    return _of_classes(F.broadcast(chosen), obs, max_points, kept)
 
 
 def _dimension_value(dimension: str, start: Column, instructor: Column) -> Column:
@@ -77,6 +119,7 @@ def trajectories_by_dimension(
     values: list[str] | None = None,
     top: int = 6,
     max_points: int = 10,
+    kept: DataFrame | None = None,
 ) -> DataFrame:
     """Trajectories of classes whose instructor, start hour or class date is
     in ``values`` (default: the ``top`` values with the most observations)."""
@@ -88,15 +131,16 @@ def trajectories_by_dimension(
         chosen = top_ranked(counts, [F.col("n").desc(), F.col("value").asc()], top).select("value")
     else:
         chosen = obs.sparkSession.createDataFrame([(str(v),) for v in values], "value string")
-    facts = _class_facts(obs).select(
+    facts = _class_facts(obs, kept).select(
         "class_id", _dimension_value(dimension, F.col("newest_start"), F.col("newest_instructor")).alias("value")
     )
     classes = facts.join(F.broadcast(chosen), "value", "left_semi")
-    traj = trajectories(obs.join(classes.select("class_id"), "class_id", "left_semi"), max_points)
-    return traj.join(classes, "class_id").select("value", *TRAJECTORY_COLUMNS)
+    return _of_classes(classes, obs, max_points, kept).join(classes, "class_id").select("value", *TRAJECTORY_COLUMNS)
 
 
-def trajectory_bands(obs: DataFrame, max_points: int = 10, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
+def trajectory_bands(
+    obs: DataFrame | None, max_points: int = 10, approximate: bool = False, accuracy: int = 10_000, kept: DataFrame | None = None
+) -> DataFrame:
     """Mean and quartiles of free spots as % of capacity per offset.
 
     Series keep observations with capacity > 0 and a count, need at least two
@@ -105,7 +149,7 @@ def trajectory_bands(obs: DataFrame, max_points: int = 10, approximate: bool = F
     ``percentile_approx`` instead.  Both aggregate partially per map task, and
     the exact one holds only distinct percentages per offset.
     """
-    traj = trajectories(obs, max_points).where((F.col("capacity") > 0) & F.col("spots_available").isNotNull())
+    traj = trajectories(obs, max_points, kept).where((F.col("capacity") > 0) & F.col("spots_available").isNotNull())
     traj = traj.withColumn("value", F.col("spots_available").cast("double") / F.col("capacity") * 100)
     w = Window.partitionBy("class_id").orderBy(F.col("offset").desc())
     whole = Window.partitionBy("class_id")
@@ -135,29 +179,28 @@ def trajectory_bands(obs: DataFrame, max_points: int = 10, approximate: bool = F
     return bands.where(F.col("_real") > 0).drop("_real")
 
 
-def recent_trajectories(obs: DataFrame, days: int = 3, limit: int = 15, max_points: int = 10) -> DataFrame:
+def recent_trajectories(obs: DataFrame, days: int = 3, limit: int = 15, max_points: int = 10, kept: DataFrame | None = None) -> DataFrame:
     """Trajectories of the first ``limit`` classes (by id) dated within
     ``days`` of the latest class date."""
     latest = obs.agg(F.max(F.to_date("start_ts"))).first()[0]
-    facts = _class_facts(obs).where(F.col("n_obs") >= 2)
+    facts = _class_facts(obs, kept).where("again")
     if latest is None:
         return trajectories(obs.limit(0), max_points)
     eligible = facts.where(F.to_date("newest_start") >= F.date_sub(F.lit(latest), days))
-    chosen = top_ranked(eligible, [F.col("class_id").asc()], limit).select("class_id")
-    return trajectories(obs.join(F.broadcast(chosen), "class_id", "left_semi"), max_points)
+    chosen = top_ranked(eligible, [F.col("class_id").asc()], limit)
+    return _of_classes(F.broadcast(chosen), obs, max_points, kept)
 
 
-def popular_slot_trajectories(obs: DataFrame, slots: int = 4, limit: int = 15, max_points: int = 10) -> DataFrame:
+def popular_slot_trajectories(obs: DataFrame, slots: int = 4, limit: int = 15, max_points: int = 10, kept: DataFrame | None = None) -> DataFrame:
     """Trajectories of the first ``limit`` classes whose newest observation
     falls in one of the ``slots`` most observed start times."""
     per_obs = obs.dropDuplicates(["id"]).select(_slot(F.col("start_ts")).alias("slot"))
     counts = per_obs.where(F.col("slot").isNotNull()).groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
     top_slots = top_ranked(counts, [F.col("n").desc(), F.col("slot").asc()], slots).select("slot")
-    facts = _class_facts(obs).where(F.col("n_obs") >= 2).select("class_id", _slot(F.col("newest_start")).alias("slot"))
+    facts = _class_facts(obs, kept).where("again").select("class_id", _slot(F.col("newest_start")).alias("slot"))
     eligible = facts.join(F.broadcast(top_slots), "slot", "left_semi")
     chosen = top_ranked(eligible, [F.col("class_id").asc()], limit).select("class_id", "slot")
-    traj = trajectories(obs.join(F.broadcast(chosen.select("class_id")), "class_id", "left_semi"), max_points)
-    return traj.join(F.broadcast(chosen), "class_id").select("slot", *TRAJECTORY_COLUMNS)
+    return _of_classes(F.broadcast(chosen), obs, max_points, kept).join(F.broadcast(chosen), "class_id").select("slot", *TRAJECTORY_COLUMNS)
 
 
 def _slot(ts: Column) -> Column:

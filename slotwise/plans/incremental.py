@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from slotwise.functions.times import time_value, utc
 from slotwise.operators import merge as M
 from slotwise.operators import normalize as N
-from slotwise.operators.bitmaps import BITS, bit_is_set, fetch_rows
+from slotwise.operators.bitmaps import fetch_rows
 from slotwise.profiles import with_profile
 from slotwise.session import materialize
-from slotwise.sources.parts import PartedTable, safe_name
+from slotwise.sources.known_ids import KnownIds
+from slotwise.sources.parts import PartedTable, month_part, source_parts
 from slotwise.sources.tables import (
     MERGE_LOG,
     MERGE_LOG_SCHEMA,
@@ -35,7 +36,6 @@ from slotwise.sources.tables import (
     append_table,
     conform,
     read_appendable,
-    was_created,
 )
 
 Clock = Callable[[], _dt.datetime]
@@ -51,13 +51,6 @@ def default_run_id(as_of: _dt.datetime | str, prefix: str = "silver_agg_") -> st
 
 
 MERGED = "merged_snapshots"
-MERGED_SCHEMA = "bucket bigint, ids binary"
-CLOSED_RANGES = 64
-
-
-def part_of(source: Column, start: Column) -> Column:
-    """The part of the class state that a class lies in."""
-    return F.concat_ws(".", safe_name(source), F.coalesce(F.date_format(start, "yyyy-MM"), F.lit("none")))
 
 
 class MergeStore:
@@ -66,9 +59,9 @@ class MergeStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = TableStore(spark, root)
-        self.classes = PartedTable(spark, f"{root.rstrip('/')}/{SILVER}", SILVER_SCHEMA, part_of(F.col("source"), F.col("start_ts")), ["source", "start_ts"])
+        self.classes = PartedTable(spark, f"{root.rstrip('/')}/{SILVER}", SILVER_SCHEMA, month_part(F.col("source"), F.col("start_ts")), ["source", "start_ts"])
         self.log_path = f"{root.rstrip('/')}/{MERGE_LOG}"
-        self.merged_path = f"{root.rstrip('/')}/{MERGED}"
+        self.merged = KnownIds(spark, f"{root.rstrip('/')}/{MERGED}")
 
     def state(self) -> DataFrame:
         return self.classes.read()
@@ -83,39 +76,6 @@ class MergeStore:
         if log is not None:
             append_table(conform(log, MERGE_LOG_SCHEMA).coalesce(1), self.log_path)
 
-    def counts_merged(self) -> bool:
-        """Whether a merge has started to keep the merged ids."""
-        return was_created(self.spark, self.merged_path)
-
-    def merged(self) -> DataFrame:
-        """``bucket, ids``: one bitmap for each 32,768 snapshot ids."""
-        parts = read_appendable(self.spark, self.merged_path, MERGED_SCHEMA)
-        return parts.groupBy("bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
-
-    def mark_merged(self, snapshots: DataFrame) -> None:
-        """Remember that these snapshots are merged."""
-        ids = snapshots.where(F.col("id").isNotNull()).groupBy(F.bitmap_bucket_number("id").alias("bucket"))
-        append_table(ids.agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("ids")), self.merged_path)
-
-    def unmerged(self, snapshots: DataFrame) -> DataFrame:
-        """The snapshots that no completed merge has taken.
-
-        The longest ranges of ids that are merged without a gap become filters
-        on ``id``, which spare the scan their row groups; the bitmaps decide
-        about the rest.
-        """
-        merged = self.merged()
-        group = F.floor(F.col("bucket") / (1 << 20))
-        full = merged.where(F.bitmap_count("ids") == BITS).select("bucket", group.alias("group"))
-        full = full.withColumn("stretch", F.col("bucket") - F.row_number().over(Window.partitionBy("group").orderBy("bucket")))
-        ranges = full.groupBy("group", "stretch").agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
-        for row in ranges.orderBy((F.col("first") - F.col("last")).asc()).limit(CLOSED_RANGES).collect():
-            # Bucket b holds the ids from (b - 1) * 32,768 + 1 on.
-            snapshots = snapshots.where(~F.col("id").between((row["first"] - 1) * BITS + 1, row["last"] * BITS))
-        known = bit_is_set("ids", F.bitmap_bit_position("id"))
-        keyed = snapshots.withColumn("bucket", F.bitmap_bucket_number("id"))
-        return keyed.join(merged, "bucket", "left").where(~known).select(*snapshots.columns)
-
     def append_log(self, row: dict) -> DataFrame:
         log = self.log()
         next_id = log.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
@@ -147,23 +107,22 @@ def merge_delta(
     The first merge takes all present rows up to the progress mark (else up to
     24 hours before ``as_of``) for merged, since the stored state covers them.
     """
-    if not store.counts_merged():
+    if not store.merged.exist():
         mark = M.high_water_mark_value(store.log())
         covered = M.ts_lit(mark) if mark is not None else M.ts_lit(as_of) - F.expr("INTERVAL 24 HOURS")
-        store.mark_merged(snapshots.where(F.col("scraped_at") <= covered).select("id"))
-    open_rows = store.unmerged(snapshots.where(F.col("scraped_at") <= M.ts_lit(as_of)))
+        store.merged.add(snapshots.where(F.col("scraped_at") <= covered), "before")
+    open_rows = store.merged.missing_from(snapshots.where(F.col("scraped_at") <= M.ts_lit(as_of)))
     return open_rows.join(runs.select("run_id"), "run_id", "left_semi").select(*M.SNAPSHOT_COLUMNS)
 
 
 def _merge_state(store: MergeStore, latest: DataFrame, as_of: _dt.datetime | str) -> dict:
     """Merge one row per class into the parts of the state that change; returns
     the counters."""
-    sources = [r[0] for r in latest.select(safe_name(F.col("source"))).distinct().collect()]
-    near = store.classes.read([part for part in store.classes.parts() if part.rpartition(".")[0] in sources])
+    near = store.classes.read(source_parts(store.classes, latest))
     plan = M.merge_plan(near, latest, as_of)
     changed = F.col("action").isin(M.INSERTED, M.UPDATED, M.CANCELLED)
-    before = F.when(F.col("action") != M.INSERTED, part_of(F.col("source"), F.col("stored_start")))
-    after = part_of(F.col("source"), F.col("start_ts"))
+    before = F.when(F.col("action") != M.INSERTED, month_part(F.col("source"), F.col("stored_start")))
+    after = month_part(F.col("source"), F.col("start_ts"))
     outcomes = plan.groupBy(F.when(changed, before).alias("before"), F.when(changed, after).alias("after")).agg(*M.merge_counters()).collect()
     parts = {part for r in outcomes for part in (r["before"], r["after"]) if part is not None}
     if parts:
@@ -195,8 +154,8 @@ def run_merge(
         latest = M.newest_delta_per_class(delta, profiles, year).persist(StorageLevel.MEMORY_AND_DISK)
         if latest.count() > 0:
             counters = _merge_state(store, latest, as_of)
-            if store.counts_merged():
-                store.mark_merged(delta.select("id"))
+            if store.merged.exist():
+                store.merged.add(delta, run_id)
     except Exception as exc:
         status, counters = "failed", {}
         error = "".join(traceback.format_exception_only(type(exc), exc)).strip()

@@ -75,3 +75,18 @@ class PartedTable:
 def safe_name(column: Column) -> Column:
     """Text that may stand in a folder name; null becomes ``none``."""
     return F.coalesce(F.regexp_replace(column, "[^A-Za-z0-9_-]", "_"), F.lit("none"))
+
+
+def month_part(source: Column, time: Column) -> Column:
+    """A part for each source and month; the source is what stands before the last dot.
+
+    Months are those of UTC, so that the session's time zone never moves a row.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+    return F.concat_ws(".", safe_name(source), F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")))
+
+
+def source_parts(table: PartedTable, rows: DataFrame) -> list[str]:
+    """The monthly parts of a table that hold the sources of ``rows``."""
+    sources = {r[0] for r in rows.select(safe_name(F.col("source"))).distinct().collect()}
+    return [part for part in table.parts() if part.rpartition(".")[0] in sources]

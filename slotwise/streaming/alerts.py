@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.operators import history as H
-from slotwise.plans.history import OBSERVATION_SCHEMA, publish_observations
+from slotwise.plans.observations import ObservationStore
 from slotwise.plans.tables import Tables
 from slotwise.session import new_work_folder
-from slotwise.sources.tables import SNAPSHOT_SCHEMA, SNAPSHOTS, read_appendable
+from slotwise.sources.tables import SNAPSHOT_SCHEMA, SNAPSHOTS
 from slotwise.streaming.files import MAX_FILE_AGE
 
 
-def observe_stream(spark: SparkSession, landing: str, table: str, profiles: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start adding snapshots of Parquet files arriving at ``landing`` to ``table``."""
+def observe_stream(spark: SparkSession, landing: str, store: ObservationStore, profiles: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start adding snapshots of Parquet files arriving at ``landing`` to ``store``."""
     stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(landing)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: publish_observations(spark, table, batch, profiles) and None)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: store.load(batch, profiles))
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
@@ -32,5 +32,6 @@ def reopened_spots(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "alerts")
     # A pattern, because the stored table may be one file or a folder of them.
     landing = t.path(SNAPSHOTS).removesuffix("t") + "[t]"
-    observe_stream(spark, landing, f"{work}/observations", t.profiles, f"{work}/checkpoint").awaitTermination()
-    return H.reopened_spots(read_appendable(spark, f"{work}/observations", OBSERVATION_SCHEMA))
+    store = ObservationStore(spark, work)
+    observe_stream(spark, landing, store, t.profiles, f"{work}/checkpoint").awaitTermination()
+    return H.reopened_spots(store.observations())

@@ -9,7 +9,9 @@ import tempfile
 import pytest
 
 from slotwise.operators import history as H
+from slotwise.plans import booking
 from slotwise.plans import history as J
+from slotwise.plans.observations import ObservationStore
 from slotwise.plans.tables import Tables
 from slotwise.sources.sinks import purge_runs
 from slotwise.sources.tables import RUNS_SCHEMA, SNAPSHOT_SCHEMA, TableStore
@@ -60,12 +62,51 @@ def test_streamed_alerts_equal_those_of_the_whole_table(spark, tiny):
     assert sorted(map(tuple, reopened_spots(spark, tiny).collect())) == sorted(map(tuple, whole.collect()))
 
 
-def test_observations_do_not_depend_on_the_loads(spark, tiny):
+REPORTS = {
+    "trajectories": {}, "most_observed_trajectories": {}, "trajectories_by_dimension": {"dimension": "hour"}, "trajectory_bands": {"max_points": 4},
+    "recent_trajectories": {"days": 9}, "popular_slot_trajectories": {}, "sellout_lead_time": {},
+}
+
+
+@pytest.fixture(scope="module")
+def published(spark, small):
+    """Observations loaded in three overlapping parts, late ones last."""
+    t = Tables(spark, small)
+    store = ObservationStore(spark, tempfile.mkdtemp(prefix="run-"))
+    for part in (t.snapshots.where("id % 5 > 1 and scraped_at < '2025-04-01'"), t.snapshots.where("id % 5 > 0"), t.snapshots, t.snapshots):
+        store.load(part, t.profiles)
+    return store
+
+
+def test_observations_do_not_depend_on_the_loads(spark, small, published):
+    t = Tables(spark, small)
+    whole = H.class_observations(t.snapshots, t.profiles)
+    assert sorted(map(tuple, published.observations().select(*whole.columns).collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_read_the_same_from_published_observations(spark, small, published, name):
+    report = getattr(booking, name)
+    rows = lambda df: sorted(map(str, df.collect()))
+    expected = rows(report(spark, small, **REPORTS[name]))
+    assert expected and rows(report(spark, "/no/such/folder", published=published, **REPORTS[name])) == expected
+
+
+def test_a_load_that_dies_is_repeated_without_copies(spark, tiny, monkeypatch):
     t = Tables(spark, tiny)
-    path = tempfile.mkdtemp(prefix="run-") + "/observations"
-    for part in (t.snapshots.where("id % 2 = 0"), t.snapshots, t.snapshots):
-        table = J.publish_observations(spark, path, part, t.profiles)
-    assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, H.class_observations(t.snapshots, t.profiles).collect()), key=str)
+    store = ObservationStore(spark, tempfile.mkdtemp(prefix="run-"))
+
+    def dies(*args):
+        raise OSError("made-up failure for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(store.known, "add", dies)
+        with pytest.raises(OSError):
+            store.load(t.snapshots, t.profiles)
+    assert store.observations().isEmpty()
+    store.load(t.snapshots, t.profiles)
+    assert store.observations().count() == t.snapshots.select("id").distinct().count()
+    assert sorted(map(str, booking.trajectories(spark, tiny, published=store).collect())) == sorted(map(str, booking.trajectories(spark, tiny).collect()))
 
 
 def test_archive_moves_old_rows_once_even_after_a_crash(spark, monkeypatch):

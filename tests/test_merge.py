@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.operators import merge as M
+from slotwise.operators.bitmaps import BITS, fetch_rows
 from slotwise.plans import incremental as I
 from slotwise.plans.tables import Tables, history_as_of
+from slotwise.sources.known_ids import KnownIds
 from slotwise.sources.tables import MERGE_LOG_SCHEMA, SILVER, SILVER_SCHEMA, SNAPSHOT_SCHEMA, conform
 
 AS_OF = dt.datetime(2025, 6, 10, 12, 0)
@@ -245,14 +247,15 @@ def test_late_rows_are_merged_once_whenever_they_arrive(spark, tiny):
         assert old is None or row["last_scraped_at"] > old["last_scraped_at"] or row["source_snapshot_id"] == old["source_snapshot_id"]
 
 
-def test_long_merged_ranges_leave_the_open_ids(spark):
-    store = I.MergeStore(spark, tempfile.mkdtemp(prefix="run-"))
-    n = I.BITS
+def test_long_known_ranges_leave_the_missing_ids(spark):
+    known, n = KnownIds(spark, tempfile.mkdtemp(prefix="run-") + "/known"), BITS
+    assert not known.exist() and known.missing_from(spark.range(3)).count() == 3
     rows = spark.range(1, 5 * n).where(~F.col("id").isin(1, 3 * n + 7, 3 * n + 8))
-    store.mark_merged(rows.where(F.col("id") % 2 == 0))
-    store.mark_merged(rows.where(F.col("id") % 2 == 1))
-    found = store.unmerged(spark.range(1, 5 * n + 10))
-    assert sorted(r["id"] for r in found.collect()) == [1, 3 * n + 7, 3 * n + 8, *range(5 * n, 5 * n + 10)]
+    known.add(rows.where(F.col("id") % 2 == 0), "a")
+    known.add(rows.where(F.col("id") % 2 == 1), "b")
+    assert sorted(known.loads()) == ["a", "b"]
+    found = known.missing_from(spark.range(-3, 5 * n + 10).withColumn("bucket", F.lit("clash")))
+    assert sorted(r["id"] for r in found.collect()) == [-3, -2, -1, 0, 1, 3 * n + 7, 3 * n + 8, *range(5 * n, 5 * n + 10)]
 
 
 def test_merge_rewrites_only_what_it_changes(spark, small):
@@ -276,8 +279,6 @@ def test_merge_rewrites_only_what_it_changes(spark, small):
 
 
 def test_fetching_few_rows_of_many(spark):
-    from slotwise.operators.bitmaps import fetch_rows
-
     table = spark.range(-500, 40_000).withColumn("text", F.col("id").cast("string"))
     chosen = spark.createDataFrame([(i, -i) for i in [*range(-9, 9), 39_999, 50_000]], "id long, mark long")
     found = fetch_rows(table.unionByName(table.limit(600)), chosen).collect()
