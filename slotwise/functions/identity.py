@@ -13,10 +13,9 @@ _STORED_FALLBACK = {"class_name", "instructor", "location", "start_ts", "status"
 
 
 def _identity_value(key: str, m: Column, details: Column, stored: dict[str, Column]) -> Column:
-    if key.startswith("details["):
-        raw_value = truthy_text(F.get(details, int(key[len("details["):-1])))
-    else:
-        raw_value = truthy_text(m.getItem(key))
+    found = F.get(details, int(key[len("details["):-1])) if key.startswith("details[") else m.getItem(key)
+    value = F.try_variant_get(F.try_parse_json("raw"), f"$.{key}", "variant")
+    raw_value = truthy_text(found, F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False)))
     fallback = None
     if key in stored:
         col = stored[key]
@@ -38,7 +37,7 @@ def identity_keys() -> list[str]:
 def identity_values(m: Column, details: Column, stored: dict[str, Column]) -> dict[str, Column]:
     """Normalised value of every identity field, keyed by working column name.
 
-    Each field is the raw value when truthy, else the stored snapshot column of
+    The rows also carry ``raw``.  Each field is the raw value when truthy, else the stored snapshot column of
     that name, else ``unknown``; lower-cased and stripped.
     """
     stored = {k: v for k, v in stored.items() if k in _STORED_FALLBACK}

@@ -28,13 +28,15 @@ def nonempty(c: Column) -> Column:
     return F.when(c.isNotNull() & (c != F.lit("")), c)
 
 
-def truthy_text(c: Column) -> Column:
+def truthy_text(c: Column, is_text: Column) -> Column:
     """``c`` when the JSON value it came from is truthy.
 
     JSON values arrive as their text; null, '', numeric zero, false and empty
-    arrays or objects count as missing.
+    arrays or objects count as missing.  ``is_text`` says whether the value was
+    a text, such as ``"0"``, which is none of these; it is only looked at where
+    that matters.
     """
-    return F.when(c.isNotNull() & ~c.isin("", "0", "0.0", "false", "[]", "{}"), c)
+    return F.when(c.isNotNull() & (c != "") & (~c.isin("0", "0.0", "false", "[]", "{}") | is_text), c)
 
 
 def zfill2(c: Column) -> Column:

@@ -46,5 +46,5 @@ class KnownIds:
         for row in ranges.orderBy((F.col("first") - F.col("last")).asc()).limit(CLOSED_RANGES).collect():
             # Bucket b holds the ids from (b - 1) * 32,768 + 1 on.
             open_rows = open_rows.where(~F.col("id").between((row["first"] - 1) * BITS + 1, row["last"] * BITS))
-        keyed = open_rows.withColumn("_bucket", F.bitmap_bucket_number("id")).join(known, F.col("_bucket") == F.col("bucket"), "left")
+        keyed = open_rows.withColumn("_bucket", F.bitmap_bucket_number("id")).join(known.withColumnRenamed("bucket", "_bucket"), "_bucket", "left")
         return keyed.where(~bit_is_set("_known", F.bitmap_bit_position("id"))).select(*rows.columns)

@@ -15,7 +15,7 @@ from slotwise.plans import ingest as G
 from slotwise.plans.tables import Tables
 from slotwise.sources import files as S
 from slotwise.sources import pages as P
-from slotwise.sources.sinks import HistoryStore, read_capture_files
+from slotwise.sources.sinks import HistoryStore
 from slotwise.streaming.files import ingest_files_stream
 
 
@@ -42,6 +42,16 @@ def test_items_keep_their_json_types(spark):
     assert got == [("quoted", 0, '{"a":1}'), ("text", 0, '"x"'), ("text", 1, "null"), ("text", 2, '"1"')]
 
 
+def test_repeated_keys_lose_no_item(spark):
+    # Made-up bodies whose objects name a key twice; the last value counts.
+    bodies = {"a.json": '[{"x":1,"x":2},{"y":1}]', "b.json": '{"data":[{"y":{"z":1,"z":3}}],"n":1,"n":2}',
+              "c.json": '{"Week 1":{"date":"3/4/2025","classes":[{"a":1,"a":5}]}}'}
+    files = spark.createDataFrame([(p, dt.datetime(2025, 3, 1), b) for p, b in bodies.items()], "path string, modified_at timestamp, body string")
+    got = {r["path"]: [json.loads(i["item"]) for i in r["items"]] for r in S.item_lists(files).collect()}
+    assert got == {"a.json": [{"x": 2}, {"y": 1}], "b.json": [{"y": {"z": 3}}], "c.json": [{"a": 5, "week_day": "Week 1", "date": "3/4/2025"}]}
+    assert S.unwrap_items(files.where("path = 'a.json'")).count() == 2
+
+
 def test_runs_count_the_items_of_each_file(spark, small):
     # Made-up bodies: a calendar without classes has no items, a lone object is one.
     bodies = {"oak_a.json": '{"Week 1 Maandag":{"date":"19/05/2025","classes":[]}}', "oak_b.json": '{"x":1}', "oak_c.json": "[1", "oak_d.json.bak": "[1]"}
@@ -53,13 +63,13 @@ def test_runs_count_the_items_of_each_file(spark, small):
 
 def test_calendar_flattening_overwrites_day_fields(spark):
     body = json.dumps({
-        "Week 1 Zondag": {"date": "18/05/2025", "classes": [{"status": None, "details": ["REFORM"], "date": "old"}]},
+        "Week 1 Zondag": {"date": "23/02/2025", "classes": [{"status": None, "details": ["BARRE"], "date": "old"}]},
         "Week 1 Maandag": {"date": "19/05/2025"},
     })
-    files = spark.createDataFrame([("cedar_20250518_080000.json", dt.datetime(2025, 5, 18), body)], "path string, modified_at timestamp, body string")
+    files = spark.createDataFrame([("cedar_20250223_080000.json", dt.datetime(2025, 2, 23), body)], "path string, modified_at timestamp, body string")
     rows = S.flatten_calendar(files).collect()
     assert len(rows) == 1
-    assert json.loads(rows[0]["item"]) == {"status": None, "details": ["REFORM"], "date": "18/05/2025", "week_day": "Week 1 Zondag"}
+    assert json.loads(rows[0]["item"]) == {"status": None, "details": ["BARRE"], "date": "23/02/2025", "week_day": "Week 1 Zondag"}
 
 
 def test_file_lineage(spark, small):
@@ -129,16 +139,16 @@ def test_fallback_keeps_odd_items_and_exact_times(spark, small):
     stored = ['{"name":"a\\nb"}', *raws[1:]]
     assert sorted(((r["scraped_at"], r["raw"]) for r in back), key=str) == sorted(((at, raw) for at in times for raw in stored), key=str)
 
-    # The loader of capture files finds the valid items at the same times.
+    # The loader of capture files finds every item, with its source and exact time.
     store = HistoryStore(spark, tempfile.mkdtemp(prefix="run-"))
-    G.load_files(store, read_capture_files(spark, folder), Tables(spark, small).profiles)
+    G.load_files(store, S.read_snapshot_files(spark, folder), Tables(spark, small).profiles)
     loaded = store.snapshots().collect()
-    assert len(loaded) == 8 and {(r["source"], r["scraped_at"]) for r in loaded} == {("oak", at) for at in times}
+    assert len(loaded) == 12 and {(r["source"], r["scraped_at"]) for r in loaded} == {("oak", at) for at in times}
 
 
 # Made-up pages in each layout.
 LIST_PAGE = (
-    "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date'>SATURDAY 21 JUNE</div>"
+    "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date'>FRIDAY 4 APRIL</div>"
     "<div class='ScheduleListItem'><div class='ScheduleListItem_time'>09:00 - 09:55<br>55 min</div>"
     "<div class='ScheduleListItem_title'>Flow &amp; Core</div><div class='ScheduleListItem_location'>South</div>"
     "<div class='ScheduleListItem_participants'><span class='level-left'>4 / 5</span></div>"
@@ -149,8 +159,8 @@ LIST_PAGE = (
     "<div class='ScheduleListItem'><div class='ScheduleListItem_time'>11:00"
 )
 MODAL_PAGE = (
-    "<div class='modal-content'><div class='modal-body'>Boek nu en ontvang korting!<br>zaterdag 17 mei<br>"
-    "11:00 - 11:45<br>3 / 4<br>Alex<br>Core work<br>Sam<br>pilates flow<br>pilates extra</div></div>"
+    "<div class='modal-content'><div class='modal-body'>Boek nu en ontvang korting!<br>donderdag 3 april<br>"
+    "18:15 - 19:05<br>2 / 7<br>Mika<br>Core work<br>Sam<br>pilates flow<br>pilates extra</div></div>"
 )
 CARD_PAGE = (
     "<div class='ScheduleListItem is-bookable'>x<br>REFORM early<br>a<br>b<br>1 / 2<br>BOOK</div>"
@@ -182,14 +192,14 @@ def test_list_layout(pages):
     assert [r["class_name"] for r in rows] == ["Flow & Core", "Bare"]
     first, bare = rows
     assert (first["date"], first["time"], first["location"], first["availability"], first["booking_status"]) == (
-        "SATURDAY 21 JUNE", "09:00 - 09:55", "South", "4 / 5", "Book")
+        "FRIDAY 4 APRIL", "09:00 - 09:55", "South", "4 / 5", "Book")
     assert (bare["location"], bare["availability"], bare["booking_status"]) == ("Location not specified", "Not specified", "Unknown")
 
 
 def test_modal_layout(pages):
     p = pages.where("page_id = 2")
     row = X.extract_modal_items(P.select_elements(p, X.MODAL_CLASSES), p).first()
-    assert (row["date"], row["time"], row["capacity"], row["instructor"]) == ("zaterdag 17 mei", "11:00 - 11:45", "3 / 4", "Sam")
+    assert (row["date"], row["time"], row["capacity"], row["instructor"]) == ("donderdag 3 april", "18:15 - 19:05", "2 / 7", "Sam")
     assert row["description"] == "pilates flow" and row["scraped_at"] == "2025-05-14T10:00:00"
 
 
@@ -236,7 +246,7 @@ def test_pages_to_rows(spark, pages):
 
 # A made-up page of the second list layout (book button inside a book column).
 STUDIO_PAGE = (
-    "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date heading'>SATURDAY 21 JUNE</div>"
+    "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date heading'>FRIDAY 4 APRIL</div>"
     "<div class='ScheduleListItem'><div class='ScheduleListItem_time'>09:00 - 09:55</div>"
     "<div class='ScheduleListItem_title'>Flow</div><div class='ScheduleListItem_location'><span>South</span><span>2 km</span></div>"
     "<button class='SessionBookButton'>Details</button>"
@@ -250,7 +260,7 @@ def test_second_list_layout(spark):
     found = X.studio_items(P.select_elements(page, X.STUDIO_CLASSES, X.STUDIO_TAGS))
     assert found.count() == 2
     rows = X.complete_items(found).collect()
-    assert [(r["type"], r["time"], r["location"], r["status"], r["date"]) for r in rows] == [("Flow", "09:00 - 09:55", "South", "Book", "SATURDAY 21 JUNE")]
+    assert [(r["type"], r["time"], r["location"], r["status"], r["date"]) for r in rows] == [("Flow", "09:00 - 09:55", "South", "Book", "FRIDAY 4 APRIL")]
 
 
 def test_ensure_tables_creates_empty_tables(spark):

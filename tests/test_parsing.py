@@ -85,14 +85,14 @@ def test_parse_time_ranges(spark, date, time, start, end):
 
 
 def test_grid_with_short_details_gets_defaults(spark, profiles):
-    raw = {"status": "RESERVEER", "details": ["A", "9:00", "All", "Robin", "Room 1"], "date": "18/05/2025"}
+    raw = {"status": "RESERVEER", "details": ["A", "9:00", "All", "Robin", "Room 1"], "date": "23/02/2025"}
     row = by_id(N.normalize_items(snapshots(spark, [("p_grid", raw)]), profiles))[0]
     assert (row["class_name"], row["location"], row["instructor"], row["start_ts"]) == ("ROW Class", "ROW Studio", None, None)
 
 
 def test_card_and_modal_field_rules(spark, profiles):
     card = {"name": "REFORM 1", "date": "10/05/2025", "hour": "08:00 - 08:50", "address": "Dock 1", "instructor": "Sam", "availability": "17 / 17"}
-    modal = {"date": "zaterdag 17 mei", "time": "11:00 - 11:45", "capacity": "3 / 4", "instructor": "Alex"}
+    modal = {"date": "donderdag 3 april", "time": "18:15 - 19:05", "capacity": "2 / 7", "instructor": "Mika"}
     rows = by_id(N.normalize_items(snapshots(spark, [("p_card", card), ("p_modal", modal)]), profiles))
     assert rows[0]["class_name"] == "REFORM 1" and rows[0]["location"] == "Dock 1"
     assert rows[0]["start_ts"] == dt.datetime(2025, 5, 10, 8, 0) and rows[0]["capacity"] == 17
@@ -102,33 +102,33 @@ def test_card_and_modal_field_rules(spark, profiles):
 
 def test_enrichment_by_profile(spark, profiles):
     items = [
-        ("p_list", {"type": "Flow", "time": "09:00 - 09:55", "location": "South", "status": "Book", "date": "SATURDAY 21 JUNE"}),
-        ("p_modal", {"date": "zaterdag 17 mei", "time": "11:00 - 11:45", "capacity": "3 / 4", "instructor": "Alex"}),
-        ("p_grid", {"status": "RESERVEER", "details": ["REFORM", "9:00 AM", "All", "Robin", "Room 1", "8/10"], "date": "18/05/2025"}),
-        ("p_modal", {"date": "zaterdag 17 mei", "time": "11:00 - 11:45", "capacity": "3/4", "instructor": "Alex"}),
+        ("p_list", {"type": "Flow", "time": "09:00 - 09:55", "location": "South", "status": "Book", "date": "FRIDAY 4 APRIL"}),
+        ("p_modal", {"date": "donderdag 3 april", "time": "18:15 - 19:05", "capacity": "2 / 7", "instructor": "Mika"}),
+        ("p_grid", {"status": "RESERVEER", "details": ["BARRE", "7:40 AM", "All", "Robin", "Room 1", "6/9"], "date": "23/02/2025"}),
+        ("p_modal", {"date": "donderdag 3 april", "time": "18:15 - 19:05", "capacity": "2/7", "instructor": "Mika"}),
         ("p_list", {"date": "TODAY", "time": "09:00 - 09:55", "availability": "x / 5"}),
     ]
     df = snapshots(spark, items)
     times = by_id(N.enrich_times(df, profiles, year=2025))
     counts = by_id(N.enrich_counts(df, profiles))
-    assert (times[0]["start_ts"], times[0]["end_ts"]) == (dt.datetime(2025, 6, 21, 9, 0), dt.datetime(2025, 6, 21, 9, 55))
-    assert (times[1]["start_ts"], times[1]["end_ts"]) == (dt.datetime(2025, 5, 17, 11, 0), dt.datetime(2025, 5, 17, 11, 45))
-    assert (counts[1]["spots_available"], counts[1]["capacity"]) == (3, 4)
-    assert (times[2]["start_ts"], times[2]["end_ts"]) == (dt.datetime(2025, 5, 18, 9, 0), dt.datetime(2025, 5, 18, 9, 50))
-    assert (counts[2]["spots_available"], counts[2]["capacity"]) == (8, 10)
+    assert (times[0]["start_ts"], times[0]["end_ts"]) == (dt.datetime(2025, 4, 4, 9, 0), dt.datetime(2025, 4, 4, 9, 55))
+    assert (times[1]["start_ts"], times[1]["end_ts"]) == (dt.datetime(2025, 4, 3, 18, 15), dt.datetime(2025, 4, 3, 19, 5))
+    assert (counts[1]["spots_available"], counts[1]["capacity"]) == (2, 7)
+    assert (times[2]["start_ts"], times[2]["end_ts"]) == (dt.datetime(2025, 2, 23, 7, 40), dt.datetime(2025, 2, 23, 8, 30))
+    assert (counts[2]["spots_available"], counts[2]["capacity"]) == (6, 9)
     assert (counts[3]["spots_available"], counts[3]["capacity"]) == (None, None)
     assert times[4]["start_ts"] is None
     assert (counts[4]["spots_available"], counts[4]["capacity"]) == (None, 5)
 
 
 def test_grid_24_hour_time_keeps_null_end(spark, profiles):
-    raw = {"status": "RESERVEER", "details": ["REFORM", "13:00", "All", "Robin", "Room 1", "8/10"], "date": "18/05/2025"}
+    raw = {"status": "RESERVEER", "details": ["BARRE", "19:20", "All", "Robin", "Room 1", "6/9"], "date": "23/02/2025"}
     df = snapshots(spark, [("p_grid", raw)])
     norm = by_id(N.normalize_items(df, profiles))[0]
-    assert (norm["start_ts"], norm["end_ts"]) == (dt.datetime(2025, 5, 18, 13, 0), None)
+    assert (norm["start_ts"], norm["end_ts"]) == (dt.datetime(2025, 2, 23, 19, 20), None)
     stored = df.withColumns({"start_ts": F.lit(norm["start_ts"]), "end_ts": F.lit(None).cast("timestamp")})
     row = by_id(N.enrich_times(stored, profiles))[0]
-    assert (row["start_ts"], row["end_ts"]) == (dt.datetime(2025, 5, 18, 13, 0), None)
+    assert (row["start_ts"], row["end_ts"]) == (dt.datetime(2025, 2, 23, 19, 20), None)
 
 
 def test_class_id_ignores_case_and_outer_white_space(spark, profiles):
@@ -196,3 +196,12 @@ def test_date_texts_need_an_english_weekday_and_nothing_after(spark, profiles):
     assert [r[0] for r in rows.select(resolved).collect()] == [False, False, False, True, True]
     repaired = N.with_repaired_date(rows, "text", "at").orderBy("id").collect()
     assert [r["date"] for r in repaired] == [None, None, None, dt.date(2025, 5, 10), dt.date(2025, 5, 10)]
+
+
+def test_class_id_tells_text_from_falsy_values(spark, profiles):
+    # Made-up items: only the texts count as given.
+    names = [0, False, None, "", [], {}, 0.0, "unknown", "0", "false", "[]", "{}"]
+    df = snapshots(spark, [("p_list", {"date": "1/2/2025", "time": "x", "class_name": name, "location": "North"}) for name in names])
+    rows = by_id(N.assign_class_id(df.withColumn("class_name", F.lit(None).cast("string")), profiles))
+    ids = [rows[i]["class_id"] for i in range(len(names))]
+    assert len(set(ids[:8])) == 1 and len(set(ids[7:])) == 5
