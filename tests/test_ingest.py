@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import extract as X
 from slotwise.plans import ingest as G
+from slotwise.plans.folders import FolderLoads
 from slotwise.plans.tables import Tables
 from slotwise.sources import files as S
 from slotwise.sources import pages as P
@@ -265,10 +266,39 @@ def test_second_list_layout(spark):
 
 def test_ensure_tables_creates_empty_tables(spark):
     from slotwise.sources.sinks import ensure_tables
-    from slotwise.sources.tables import TableStore
+    from slotwise.plans.incremental import MergeStore
 
     root = tempfile.mkdtemp(prefix="run-")
     ensure_tables(spark, root)
     ensure_tables(spark, root)
     assert HistoryStore(spark, root).snapshots().count() == 0
-    assert TableStore(spark, root).read("silver_classes").count() == 0
+    assert MergeStore(spark, root).state().count() == 0
+
+
+def test_a_folder_is_loaded_file_by_file_once(spark, small, tmp_path):
+    # Made-up capture files, two of them damaged or empty.
+    bodies = {
+        "a/oak_20250301_080000.json": '[{"x":1,"x":2},{"y":1}]', "b/c/oak_20250302_080000.JSON": '{"items":[5]}', "oak_20250303_080000.json": '[{"x":1',
+        "oak_late.json": "[]", "oak_null.json": "null", "oak_20250304_080000.json.bak": "[1]",
+    }
+    profiles = Tables(spark, small).profiles
+
+    def write(names):
+        for name in names:
+            (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name).write_text(bodies[name])
+            os.utime(tmp_path / "in" / name, (1_700_000_000, 1_700_000_000))
+
+    loads = FolderLoads(spark, str(tmp_path / "history"))
+    write(list(bodies)[1:])
+    assert loads.load(str(tmp_path / "in"), profiles) == 4 and loads.load(str(tmp_path / "in"), profiles) == 0
+    write(list(bodies)[:1])
+    assert loads.load(str(tmp_path / "in"), profiles) == 1
+    got = {r["path"]: (r["source"], r["items"], r["state"]) for r in loads.record().collect()}
+    assert got == {
+        "a/oak_20250301_080000.json": ("oak", 2, "loaded"), "b/c/oak_20250302_080000.JSON": ("oak", 1, "loaded"),
+        "oak_20250303_080000.json": ("oak", 0, "invalid"), "oak_late.json": ("oak", 0, "empty"), "oak_null.json": ("oak", 0, "empty")}
+    assert loads.history.snapshots().count() == 3 and loads.history.runs().count() == 5
+    assert [tuple(r) for r in loads.quarantine().collect()] == [("oak_20250303_080000.json", '[{"x":1')]
+    times = {r["path"]: r["captured_at"] for r in loads.record().collect()}
+    assert times["oak_late.json"] == dt.datetime(2023, 11, 14, 22, 13, 20) and times["a/oak_20250301_080000.json"] == dt.datetime(2025, 3, 1, 8)
