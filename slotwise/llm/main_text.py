@@ -2,15 +2,16 @@
 
 Each page becomes a tree of its block elements, in which runs of like siblings
 (the paragraphs of a text) count as one node.  Simple tree matching aligns the
-trees of a host.  An aligned node whose text is the same on all pages belongs
-to the template; the parent of the node with most varying text holds the
-content.  Elements that are never content by their tag, class, id or role
+trees of a host.  An aligned node whose text is the same on several pages belongs
+to the template; the smallest part of the page that holds all containers with
+much varying text, or the article around them, is the content.  Elements that are never content by their tag, class, id or role
 (menus, adverts, comments and so on) are left out on every page.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,6 +34,12 @@ DEEPEST = 150
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|site-header|comments?|"
     r"disqus|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|complementary|contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements that hold the main text whatever their class says, and classes that
+#: only describe a page or a post.
+WHOLE = frozenset("html body main article".split())
+ABOUT = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without|tag|category|post|page)-\S+", re.IGNORECASE)
+#: Varying text of a container, as a share of the largest, from which it counts.
+MUCH = 0.25
 #: An open element on the left ends where one of those on the right starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -61,7 +68,7 @@ class _Builder(HTMLParser):
                 self.open[-1].parts.append(" ")
             return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        beside = bool(marks and BESIDE.search(marks))
+        beside = bool(marks and tag not in WHOLE and BESIDE.search(ABOUT.sub("", marks)))
         if tag in INLINE:
             if self.skipped or beside:
                 self.skipped.append(tag)
@@ -122,14 +129,15 @@ def _own_text(node: Node) -> str:
 
 
 # A skeleton is [name, children]; its nodes are numbered in preorder, and each
-# has figures over the pages: smallest and largest text checksum, text length.
+# has figures over the pages: smallest and largest text checksum, text length and
+# number of pages.
 
 
-def skeleton(nodes: list[Node]) -> tuple[list, list[tuple[int, int, int]]]:
+def skeleton(nodes: list[Node]) -> tuple[list, list[tuple[int, int, int, int]]]:
     """Shape and figures of like siblings taken as one node."""
     texts = [t for n in nodes if (t := _own_text(n))]
     mark = zlib.crc32("\n".join(texts).encode("utf-8", "replace"))
-    children, figures = [], [(mark, mark, sum(map(len, texts)))]
+    children, figures = [], [(mark, mark, sum(map(len, texts)), 1)]
     runs: list[list[Node]] = []
     for child in (c for n in nodes for c in n.children if not c.beside):
         if runs and runs[-1][0].name == child.name:
@@ -176,14 +184,18 @@ def match(a: list, b: list, memo: dict) -> tuple[int, list[tuple[int, int]]]:
 
 
 def _with_figures(shape: list, figures: Iterator) -> list:
-    """[name, children, low, high, length] from a shape and its figures."""
-    low, high, length = next(figures)
-    return [shape[0], [_with_figures(c, figures) for c in shape[1]], low, high, length]
+    """[name, children, low, high, length, pages] from a shape and its figures."""
+    own = next(figures)
+    return [shape[0], [_with_figures(c, figures) for c in shape[1]], *own]
+
+
+def _sum_figures(a: list, b: list) -> list:
+    return [min(a[0], b[0]), max(a[1], b[1]), a[2] + b[2], a[3] + b[3]]
 
 
 def _align(a: list, b: list, memo: dict) -> None:
     """Merge tree ``b`` into ``a``: figures where they match, else new nodes."""
-    a[2], a[3], a[4] = min(a[2], b[2]), max(a[3], b[3]), a[4] + b[4]
+    a[2:] = _sum_figures(a[2:], b[2:])
     at, last = 0, 0
     merged = []
     for i, j in [*match(a, b, memo)[1], (len(a[1]), len(b[1]))]:
@@ -196,7 +208,7 @@ def _align(a: list, b: list, memo: dict) -> None:
 
 
 def induce(trees: list[list]) -> tuple[str, list[str]]:
-    """Path of the content's parent node and paths of the template's nodes.
+    """Path of the node that holds the content and paths of the template's nodes.
 
     Without varying text (one page, or copies of one) there is no evidence:
     the longest text counts as content and nothing as template."""
@@ -208,7 +220,8 @@ def induce(trees: list[list]) -> tuple[str, list[str]]:
 
     def walk(node: list, parent: str) -> None:
         path = f"{parent}/{node[0]}"
-        varies = node[2] != node[3]
+        # What a single page of several has is no template.
+        varies = node[2] != node[3] or node[5] == 1 < whole[5]
         group = parent if node[0].split(".")[0] in FLOW else path
         old = mass.get(group, (0, 0))
         mass[group] = old[0] + node[4] * varies, old[1] + node[4]
@@ -218,9 +231,13 @@ def induce(trees: list[list]) -> tuple[str, list[str]]:
             walk(child, path)
 
     walk(whole, "")
-    content = max(mass, key=mass.__getitem__)
-    if not mass[content][0]:
-        return content, []
+    most = max(mass, key=mass.__getitem__)
+    if not mass[most][0]:
+        return most, []
+    held = [path.split("/") for path, (varying, _) in mass.items() if varying >= MUCH * mass[most][0]]
+    steps = os.path.commonprefix(held)
+    around = [i for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")]
+    content = "/".join(steps[: around[-1] + 1] if around else steps)
     flows = lambda path: path.startswith(content + "/") and path.rsplit("/", 1)[1].split(".")[0] in FLOW
     return content, [p for p in constant if p != content and not flows(p)]
 
@@ -278,7 +295,7 @@ def induce_wrappers(pages: DataFrame, host_column: str, html_column: str = "html
                 shape, figures = skeleton([parse(html)])
                 key = host, json.dumps(shape, ensure_ascii=False)
                 old = seen.get(key)
-                seen[key] = [[min(x[0], y[0]), max(x[1], y[1]), x[2] + y[2]] for x, y in zip(old, figures)] if old else [list(f) for f in figures]
+                seen[key] = [_sum_figures(x, y) for x, y in zip(old, figures)] if old else [list(f) for f in figures]
             if len(seen) > 5000:
                 yield rows()
                 seen.clear()
