@@ -128,7 +128,7 @@ def card_items(pages: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def grid_items(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     p = _pages_of(pages, profiles, GRID)
-    return X.extract_grid_items(P.select_elements(p, X.GRID_CLASSES, X.GRID_TAGS), p)
+    return X.extract_grid_items(P.with_elements(p, X.GRID_CLASSES, X.GRID_TAGS))
 
 
 def _as_items(df: DataFrame, fields: list[str], order: list[Column]) -> DataFrame:
@@ -136,32 +136,29 @@ def _as_items(df: DataFrame, fields: list[str], order: list[Column]) -> DataFram
     return df.select("page_id", item_no.alias("item_no"), F.to_json(F.struct(*fields), ITEM_JSON).alias("raw"))
 
 
-def page_elements(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every page parsed once by its layout's classes (spans on grid pages),
-    with the page's ``profile``; checkpointed, since each layout reads it."""
+def parsed_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every page parsed once by its layout's classes (spans on grid pages), with
+    its ``profile`` and ``elements``; checkpointed, since each layout reads it."""
     layout = F.broadcast(profiles.select("source", "profile"))
-    with_layout = pages.join(layout, "source", "inner")
-    elements = P.select_elements(with_layout, ALL_PAGE_CLASSES, X.GRID_TAGS, tag_layouts=[GRID])
-    return materialize(elements.join(with_layout.select("page_id", "profile"), "page_id"))
+    parsed = P.with_elements(pages.join(layout, "source", "inner"), ALL_PAGE_CLASSES, X.GRID_TAGS, tag_layouts=[GRID])
+    return materialize(parsed.select("page_id", "scraped_at", "profile", "elements"))
 
 
 def page_items(pages: DataFrame, profiles: DataFrame, modal_cap: int = MODAL_CAPTURE_CAP) -> DataFrame:
     """``(page_id, item_no, raw)`` for every page by its source's layout;
     modal captures keep their first ``modal_cap`` items."""
-    elements = page_elements(pages, profiles)
+    parsed = parsed_pages(pages, profiles)
 
     def of(layout: str) -> DataFrame:
-        return elements.where(F.col("profile") == layout).drop("profile")
+        return parsed.where(F.col("profile") == layout).select("page_id", F.inline("elements"))
 
     by_pos = [F.col("pos")]
-    modal_pages = pages.join(elements.where(F.col("profile") == MODAL).select("page_id").distinct(), "page_id", "left_semi")
-    grid_pages = pages.join(elements.where(F.col("profile") == GRID).select("page_id").distinct(), "page_id", "left_semi")
     parts = [
         _as_items(X.extract_list_items(of(LIST)), ["date", "time", "class_name", "location", "availability", "booking_status"], by_pos),
-        _as_items(X.extract_modal_items(of(MODAL), modal_pages), ["date", "time", "capacity", "instructor", "description", "scraped_at"], by_pos)
+        _as_items(X.extract_modal_items(of(MODAL), parsed), ["date", "time", "capacity", "instructor", "description", "scraped_at"], by_pos)
         .where(F.col("item_no") < modal_cap),
         _as_items(X.extract_card_items(of(CARD)), ["name", "date", "hour", "address", "instructor", "availability"], by_pos),
-        _as_items(X.extract_grid_items(of(GRID), grid_pages), ["status", "details", "week_day", "date"], [F.col("week"), F.col("day"), F.col("pos")]),
+        _as_items(X.extract_grid_items(parsed.where(F.col("profile") == GRID)), ["status", "details", "week_day", "date"], [F.col("week"), F.col("day"), F.col("pos")]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -212,7 +212,7 @@ def test_card_layout(pages):
 
 def test_grid_layout(pages):
     p = pages.where("page_id = 4")
-    rows = X.extract_grid_items(P.select_elements(p, X.GRID_CLASSES, X.GRID_TAGS), p).orderBy("day", "pos").collect()
+    rows = X.extract_grid_items(P.with_elements(p, X.GRID_CLASSES, X.GRID_TAGS)).orderBy("day", "pos").collect()
     got = [(r["day"], r["pos"], list(r["details"]), r["status"], r["date"], r["week_day"]) for r in rows]
     assert got == [
         (0, 0, ["A", "9:00"], "RESERVEER", "12/05/2025", "Week 1 Maandag"),
@@ -225,7 +225,7 @@ def test_leading_grid_terminator_names_the_tokens_after_it(spark):
     # A made-up block that starts with its status.
     html = "<div class='bs-week-card'><div class='bs-week__cardMode__offerRow__item'><span>WACHTLIJST</span><span>A</span></div></div>"
     p = spark.createDataFrame([(1, "p_grid", dt.datetime(2025, 5, 14), html)], "page_id bigint, source string, scraped_at timestamp, html string")
-    rows = X.extract_grid_items(P.select_elements(p, X.GRID_CLASSES, X.GRID_TAGS), p).collect()
+    rows = X.extract_grid_items(P.with_elements(p, X.GRID_CLASSES, X.GRID_TAGS)).collect()
     assert [(r["details"], r["status"]) for r in rows] == [(["A"], "WACHTLIJST")]
 
 

@@ -74,3 +74,12 @@ def test_backfill_drops_wide_rows_before_any_shuffle(spark, tiny):
             above.append(line)
     steps = [next(i for i, line in enumerate(above) if word in line) for word in ("BroadcastHashJoin [_bucket", "Exchange")]
     assert steps == sorted(steps)
+
+
+def test_grid_pages_are_searched_within_their_row(spark, tiny):
+    from slotwise.plans import ingest
+
+    t = Tables(spark, tiny)
+    pages = spark.read.parquet(t.path("schedule_pages"))
+    plan = plan_of(ingest.grid_items(pages, t.profiles))
+    assert plan.count("ArrowEvalPython") == 1 and "Window" not in plan and "Exchange hashpartitioning" not in plan
