@@ -12,10 +12,22 @@ from slotwise.profiles import IDENTITY_KEYS, OTHER, PROFILES
 _STORED_FALLBACK = {"class_name", "instructor", "location", "start_ts", "status", "url", "item_uid"}
 
 
+TEXT_KEYS = "_text_keys"
+
+
+def text_keys(raw: Column) -> Column:
+    """The identity fields whose value is a text, for items that hold a text like
+    ``"0"``, which is easily taken for a missing value; null for all others."""
+    is_text = lambda v: F.schema_of_variant(v) == "STRING"
+    item = F.try_variant_get(F.try_parse_json(raw), "$", "map<string,variant>")
+    places = F.transform(F.try_variant_get(item["details"], "$", "array<variant>"), lambda v, i: F.when(is_text(v), F.concat(F.lit("details["), i.cast("string"), F.lit("]"))))
+    keys = F.map_keys(F.map_filter(item, lambda _, v: is_text(v)))
+    return F.when(raw.rlike(r'"(0|0\.0|false|\[\]|\{\})"'), F.concat(keys, F.coalesce(places, F.array().cast("array<string>"))))
+
+
 def _identity_value(key: str, m: Column, details: Column, stored: dict[str, Column]) -> Column:
     found = F.get(details, int(key[len("details["):-1])) if key.startswith("details[") else m.getItem(key)
-    value = F.try_variant_get(F.try_parse_json("raw"), f"$.{key}", "variant")
-    raw_value = truthy_text(found, F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False)))
+    raw_value = truthy_text(found, F.coalesce(F.array_contains(TEXT_KEYS, key), F.lit(False)))
     fallback = None
     if key in stored:
         col = stored[key]
@@ -37,7 +49,7 @@ def identity_keys() -> list[str]:
 def identity_values(m: Column, details: Column, stored: dict[str, Column]) -> dict[str, Column]:
     """Normalised value of every identity field, keyed by working column name.
 
-    The rows also carry ``raw``.  Each field is the raw value when truthy, else the stored snapshot column of
+    The rows also carry ``text_keys``.  Each field is the raw value when truthy, else the stored snapshot column of
     that name, else ``unknown``; lower-cased and stripped.
     """
     stored = {k: v for k, v in stored.items() if k in _STORED_FALLBACK}

@@ -184,14 +184,15 @@ def _stored(df: DataFrame) -> dict[str, Column]:
 
 
 def with_class_id(df: DataFrame) -> DataFrame:
-    """Add ``class_id`` to rows carrying ``source``, ``profile``, ``_m``, ``_details``.
+    """Add ``class_id`` to rows carrying ``source``, ``profile``, ``raw``, ``_m``, ``_details``.
 
     The normalised identity values are one projection and the per-profile
     hash a second, which keeps each generated method small.
     """
+    df = df.withColumn(ID.TEXT_KEYS, ID.text_keys(F.col("raw")))
     df = df.withColumns(ID.identity_values(F.col(_M), F.col(_D), _stored(df)))
     df = df.withColumn("class_id", ID.class_id_from_values(F.col("source"), F.col("profile")))
-    return df.drop(*ID.work_columns())
+    return df.drop(ID.TEXT_KEYS, *ID.work_columns())
 
 
 def assign_class_id(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
