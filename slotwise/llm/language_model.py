@@ -12,7 +12,8 @@ the unknown one included, every state sums to 1.
 The automaton grows with the corpus, so no task holds it.  Texts are cut into
 blocks of a bounded number of tokens; a block asks for the counts of its own
 n-grams, sends the keys to the shards that add up all blocks' counts, and gets
-back the part of the automaton that its texts pass through.  One pass from left
+back the part of the automaton that its texts pass through.  Only shards that
+a block has keys for hear from it, so messages grow with the tokens.  One pass from left
 to right then carries each text's state and adds up the weights.
 """
 
@@ -139,7 +140,7 @@ class Block:
         return {"id": self.ids, "n_tokens": self.sizes, "n_known": total((seen[0] > 0).astype(np.int64)), "base_score": total(base), "score": total(weight)}
 
 
-def score_texts(docs: DataFrame, training: Column, order: int = 2, mass: float = MASS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 3, mass: float = MASS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens`` (the end included), ``n_known``
     (tokens met in training), ``train_tokens``, ``base_score`` (the root alone)
     and ``score``, all in log10.  Rows where ``training`` holds are learned from.
@@ -162,32 +163,33 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, mass: float =
             number = batch.column("block")[0].as_py()
             for n, (keys, _) in enumerate(block.grams):
                 counts = block.counts(n)
-                edges = np.searchsorted(_shard(keys, shards), np.arange(shards + 1))
-                cuts = [(s, edges[s], edges[s + 1]) for s in range(shards)]
+                met, first = np.unique(_shard(keys, shards), return_index=True)
+                cuts = list(zip(first, [*first[1:], len(keys)]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([n * shards + s for s, _, _ in cuts], pa.int32()), pa.array([number] * shards, pa.int64()),
-                    pa.array([_squeeze_sorted(keys[a:b]) for _, a, b in cuts], pa.binary()),
-                    pa.array([_squeeze(counts[a:b]) for _, a, b in cuts], pa.binary())], ["shard", "block", "keys", "counts"])
+                    pa.array(n * shards + met.astype(np.int64)), pa.array([number] * len(cuts), pa.int64()),
+                    pa.array([_squeeze_sorted(keys[a:b]) for a, b in cuts], pa.binary()),
+                    pa.array([_squeeze(counts[a:b]) for a, b in cuts], pa.binary())], ["shard", "block", "keys", "counts"])
 
     def add_up(key: tuple, rows: pa.Table) -> pa.Table:
         keys = [_expand_sorted(x) for x in rows["keys"].to_pylist()]
         known, where = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([_expand(x, "<u4") for x in rows["counts"].to_pylist()])
-        totals = np.bincount(where, counts, len(known)).astype("<u4")
+        totals = np.bincount(where, counts, len(known)).astype("<i8")  # summed as doubles: exact up to 2^53
         answers = np.split(totals[where], np.cumsum([len(k) for k in keys])[:-1])
         # One more row tells how many different n-grams of the shard were trained on.
         return pa.table({
-            "shard": pa.array([key[0].as_py()] * (len(keys) + 1), pa.int32()), "block": pa.array([*rows["block"].to_pylist(), None], pa.int64()),
+            "shard": pa.array([key[0].as_py()] * (len(keys) + 1), pa.int64()), "block": pa.array([*rows["block"].to_pylist(), None], pa.int64()),
             "totals": pa.array([*map(_squeeze, answers), None], pa.binary()), "types": pa.array([None] * len(keys) + [int((totals > 0).sum())], pa.int64())})
 
-    asked = blocks.select("block", "ids", "sizes", "training", "words", "tokens").mapInArrow(ask, "shard int, block long, keys binary, counts binary")
-    answers = stored(asked.groupBy("shard").applyInArrow(add_up, "shard int, block long, totals binary, types long"), "counts")
+    asked = blocks.select("block", "ids", "sizes", "training", "words", "tokens").mapInArrow(ask, "shard long, block long, keys binary, counts binary")
+    answers = stored(asked.groupBy("shard").applyInArrow(add_up, "shard long, block long, totals binary, types long"), "counts")
     n_types = answers.filter(F.col("block").isNull() & (F.col("shard") < shards)).agg(F.sum("types")).first()[0] or 0
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("shard")
-        parts = [_expand(x, "<u4") for x in found["totals"].to_pylist()]
-        totals = [np.concatenate(parts[n * shards:(n + 1) * shards]) for n in range(order)]
+        parts = [_expand(x, "<i8") for x in found["totals"].to_pylist()]
+        edges = np.searchsorted(found["shard"].to_numpy(), np.arange(order + 1) * shards)
+        totals = [np.concatenate([np.zeros(0, "<i8"), *parts[a:b]]) for a, b in zip(edges, edges[1:])]
         return pa.table(Block(block.to_pylist()[0], order).walk(totals, n_training, n_types, mass))
 
     scored = blocks.groupBy("block").cogroup(answers.filter("block is not null").select("block", "shard", "totals").groupBy("block")).applyInArrow(

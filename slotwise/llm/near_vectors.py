@@ -172,16 +172,20 @@ def link_vectors(
     Equal vectors are one point with a count, so their pairs are never made.
     Defined cases: vectors that are null, zero, or hold null or non-finite
     numbers link with nothing, nor do those with a null label or those of
-    different lengths; repeated rows link with each other; an empty table
-    gives an empty result; other columns are not read.
+    different lengths; repeated rows link with each other; vectors under a
+    null or repeated id are compared like others, and a group has a null
+    ``component_id`` only if all its ids are null; an empty table gives an
+    empty result; other columns are not read.
     """
     rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"), F.col(vector_column).cast("array<double>").alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
     sound = F.col("label").isNotNull() & ~F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & (norm > 0) & (norm < float("inf"))
     usable = rows.filter(sound)
-    points = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    points = stored(points.withColumn("norm", norm).select("id", "label", "copies", F.transform("vector", lambda v: v / F.col("norm")).alias("unit"), "vector"), "points")
-    placed = stored(_cells(points.drop("vector"), points.count(), cell_rows), "cells")
+    # Each distinct vector gets a number of its own, by which the search goes.
+    points = usable.groupBy("label", "vector").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("copies")).withColumn("norm", norm)
+    points = stored(points.select(
+        F.monotonically_increasing_id().alias("id"), "name", "label", "copies", F.transform("vector", lambda v: v / F.col("norm")).alias("unit"), "vector"), "points")
+    placed = stored(_cells(points.drop("name", "vector"), points.count(), cell_rows), "cells")
 
     group = ["label", "length", "pivot"]
     placed = placed.withColumn("length", F.size("unit"))
@@ -222,8 +226,9 @@ def link_vectors(
     found = stored(found, "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
-    classes = points.join(counts, "id", "left").join(parts, "id", "left").select(
-        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    firsts = parts.join(points.select("id", "name"), "id").groupBy("component").agg(F.min("name").alias("first"))
+    classes = points.join(counts, "id", "left").join(parts.join(firsts, "component"), "id", "left").select(
+        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("first", "name").alias("component_id"))
     linked = usable.join(classes, ["label", "vector"]).select("id", "n_links", "component_id")
     alone = rows.filter(~F.coalesce(sound, F.lit(False))).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.unionByName(alone).withColumnRenamed("id", id_column)

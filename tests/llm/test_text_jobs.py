@@ -219,6 +219,21 @@ def test_vector_links(spark):
     assert sorted(map(tuple, found)) == sorted((r[0], links[r[0]], part[r[0]]) for r in rows)
 
 
+def test_vectors_under_null_and_repeated_ids(spark):
+    x, near_x, y, near_y, z = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 1.0, 0.1], [0.0, 0.0, 1.0]
+    rows = [(7, x), (7, z), (None, near_x), (None, y), (None, near_y), (9, x), (None, None)]
+    found = near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("label", F.lit(1)))
+    assert Counter(map(tuple, found.collect())) == Counter([(7, 2, 7), (7, 0, 7), (None, 2, 7), (None, 1, None), (None, 1, None), (9, 2, 7), (None, 0, None)])
+
+
+def test_counts_above_32_bits():
+    row = {"ids": [1], "sizes": [3], "training": [True], "words": np.arange(3, dtype="<u8").tobytes(), "tokens": language_model._squeeze(np.array([1, 2, 0], "<u4"))}
+    block, often = language_model.Block(row, 1), 2**33
+    kept = language_model._expand(language_model._squeeze(np.full(3, often, "<i8")), "<i8")
+    score = block.walk([kept], 3 * often, 3, 30.0)["score"][0]
+    assert score == pytest.approx(3 * math.log10(1 / 3))
+
+
 def test_text_groups(docs):
     sets = {}
     for i, t in enumerate(texts()):
@@ -242,17 +257,23 @@ def test_texts_under_null_and_repeated_ids(spark):
     assert kept == Counter([(5, a + " end"), (None, b), (7, c + " end"), (7, d), (None, ""), (None, None), (3, " ")])
 
 
-def test_likelihoods(docs):
+@pytest.mark.parametrize("order", [2, 3])
+def test_likelihoods(docs, order, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_KEYS", 5000)
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts())}
     train = [t for i, t in tokens.items() if i % 4]
-    one, two = Counter(w for t in train for w in t), Counter(p for t in train for p in zip(t, t[1:]))
+    grams = Counter(tuple(t[i:i + n]) for t in train for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    one = {g: c for g, c in grams.items() if len(g) == 1}
     total, mass = sum(one.values()), language_model.MASS
-    for r in language_model.score_texts(docs, F.col("doc_id") % 4 != 0).collect():
-        base = score = 0.0
-        for before, w in zip([None, *tokens[r["doc_id"]]], tokens[r["doc_id"]]):
-            p = (one[w] + 0.5) / (total + 0.5 * (len(one) + 1))
+    for r in language_model.score_texts(docs, F.col("doc_id") % 4 != 0, order=order).collect():
+        base, score, text = 0.0, 0.0, tokens[r["doc_id"]]
+        for i, w in enumerate(text):
+            p = (grams[w,] + 0.5) / (total + 0.5 * (len(one) + 1))
             base += math.log10(p)
-            score += math.log10(p if before is None else (two[before, w] + mass * p) / (one[before] + mass))
+            for n in range(1, min(i, order - 1) + 1):
+                history = tuple(text[i - n:i])
+                p = (grams[*history, w] + mass * p) / (grams[history] + mass)
+            score += math.log10(p)
         assert r["train_tokens"] == total and r["base_score"] == pytest.approx(base) and r["score"] == pytest.approx(score)
 
 
