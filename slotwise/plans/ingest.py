@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slotwise.functions import times as TM
 from slotwise.operators import extract as X
 from slotwise.operators import normalize as N
+from slotwise.operators.quality import lacking_fields
 from slotwise.operators.ranking import exclusive_running_sum
 from slotwise.plans.tables import Tables
 from slotwise.profiles import CARD, GRID, LIST, MODAL, MODAL_CAPTURE_CAP
@@ -178,11 +179,30 @@ def load_pages(store: HistoryStore, pages: DataFrame, items: DataFrame, profiles
     store.append(runs, snapshot_rows(rows, profiles))
 
 
+def loaded_page_items(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of pages as ``lacking_fields`` takes them."""
+    return items.join(pages.select("page_id", "source"), "page_id").select(
+        F.lit("page").alias("kind"), F.col("page_id").cast("string").alias("load"), "source", "item_no", "raw")
+
+
+def load_reported_pages(store: HistoryStore, pages: DataFrame, profiles: DataFrame, report: str) -> None:
+    """Load pages, and append to the table at ``report`` which required fields
+    the items of each page lack; pages loaded before are in it already."""
+    store.ensure()
+    loaded = store.runs().select("run_id")
+    new = pages.join(loaded, F.md5(F.col("page_id").cast("string")) == F.col("run_id"), "left_anti")
+    items = materialize(page_items(new, profiles))
+    load_pages(store, pages, items, profiles)
+    append_table(lacking_fields(loaded_page_items(pages, items), profiles), report)
+
+
 def ingest_captured_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the folder's pages into a fresh history and return its rows."""
+    """Load the folder's pages into a fresh history and return its rows; the
+    report on missing required fields is kept beside them."""
     t = Tables(spark, folder)
-    store = HistoryStore(spark, new_work_folder(spark, "captured-pages"))
-    load_pages(store, t.pages, page_items(t.pages, t.profiles), t.profiles)
+    root = new_work_folder(spark, "captured-pages")
+    store = HistoryStore(spark, root)
+    load_reported_pages(store, t.pages, t.profiles, f"{root}/field_report")
     return store.snapshots()
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from slotwise.operators import history as H
+from slotwise.operators import quality as Q
 from slotwise.plans import booking
 from slotwise.plans import history as J
 from slotwise.plans.observations import ObservationStore
@@ -172,5 +173,5 @@ def test_lacking_fields_name_their_first_positions(spark, profiles):
     # Made-up card items: all but the last lack a name in some way.
     raws = ['{"name":""}', "5", "{}", '{"name":null}', '{"name":"x"}']
     items = spark.createDataFrame([("file", "f", "c", i, raw) for i, raw in enumerate(raws)], "kind string, load string, source string, item_no int, raw string")
-    got = {r["field"]: (r["items"], r["missing"], r["first_positions"]) for r in J.lacking_fields(items, profiles, 3).collect()}
+    got = {r["field"]: (r["items"], r["missing"], r["first_positions"]) for r in Q.lacking_fields(items, profiles, 3).collect()}
     assert got["name"] == (5, 4, [0, 1, 2]) and got["date"] == (5, 5, [0, 1, 2]) and len(got) == 6

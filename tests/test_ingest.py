@@ -256,6 +256,18 @@ STUDIO_PAGE = (
 )
 
 
+def test_page_loads_report_lacking_fields_once(spark, pages, tmp_path):
+    profiles = spark.createDataFrame([(s, p, 20, s, "en") for s, p in [("p_card", "card"), ("p_grid", "grid")]],
+                                     "source string, profile string, price_eur int, file_alias string, date_language string")
+    store, report = HistoryStore(spark, str(tmp_path / "history")), str(tmp_path / "report")
+    for _ in range(2):
+        G.load_reported_pages(store, pages, profiles, report)
+    rows = spark.read.parquet(report).collect()
+    loaded = store.snapshots().groupBy("source").count().collect()
+    assert {(r["load"], r["source"]) for r in rows} == {("3", "p_card"), ("4", "p_grid")}
+    assert len(rows) == len({(r["load"], r["field"]) for r in rows}) and {(r["source"], r["items"]) for r in rows} == {tuple(r) for r in loaded}
+
+
 def test_second_list_layout(spark):
     page = spark.createDataFrame([(9, "p_list", dt.datetime(2025, 6, 20), STUDIO_PAGE)], "page_id bigint, source string, scraped_at timestamp, html string")
     found = X.studio_items(P.select_elements(page, X.STUDIO_CLASSES, X.STUDIO_TAGS))
