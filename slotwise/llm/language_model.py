@@ -78,9 +78,12 @@ def _tokenize(texts: DataFrame) -> DataFrame:
         ids, training, tokens, codes = [], [], [], _Codes()
 
         def block() -> pa.RecordBatch:
-            words = np.array([0, *map(xxhash.xxh3_64_intdigest, codes)], "<u8")
+            # Frequent words get small numbers, and equally frequent ones rising keys: both compress better.
+            words, stream = np.array([0, *map(xxhash.xxh3_64_intdigest, codes)], "<u8"), np.concatenate(tokens)
+            order = np.lexsort((words, -np.bincount(stream, minlength=len(words))))
+            number = np.argsort(order).astype("<u4")
             sizes = np.array([len(t) for t in tokens], np.int32)
-            row = [(part << 32) + seq, ids, sizes, training, words.tobytes(), _squeeze(np.concatenate(tokens)), int(sizes[np.array(training)].sum())]
+            row = [(part << 32) + seq, ids, sizes, training, _squeeze_sorted(words[order]), _squeeze(number[stream]), int(sizes[np.array(training)].sum())]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["block", "ids", "sizes", "training", "words", "tokens", "n_training"])
 
@@ -107,7 +110,7 @@ class Block:
         self.ids, self.sizes = row["ids"], np.array(row["sizes"], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.training = np.repeat(np.array(row["training"], bool), self.sizes)
-        word = np.frombuffer(row["words"], "<u8")[_expand(row["tokens"], "<u4")]
+        word = _expand_sorted(row["words"])[_expand(row["tokens"], "<u4")]
         place = np.arange(len(word)) - np.repeat(self.starts, self.sizes)
         self.grams = []  # for each order: the sorted keys, and each token's place in them (-1: history too short)
         keys = word

@@ -227,7 +227,7 @@ def test_vectors_under_null_and_repeated_ids(spark):
 
 
 def test_counts_above_32_bits():
-    row = {"ids": [1], "sizes": [3], "training": [True], "words": np.arange(3, dtype="<u8").tobytes(), "tokens": language_model._squeeze(np.array([1, 2, 0], "<u4"))}
+    row = {"ids": [1], "sizes": [3], "training": [True], "words": language_model._squeeze_sorted(np.arange(3, dtype="<u8")), "tokens": language_model._squeeze(np.array([1, 2, 0], "<u4"))}
     block, often = language_model.Block(row, 1), 2**33
     kept = language_model._expand(language_model._squeeze(np.full(3, often, "<i8")), "<i8")
     score = block.walk([kept], 3 * often, 3, 30.0)["score"][0]
