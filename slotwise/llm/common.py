@@ -37,6 +37,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join that never gathers a side on the driver.  Spark broadcasts tables
+    that look small; in jobs of many joins these add up in the driver's memory
+    and grow with the input."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A column name that ``df`` does not have yet."""
     taken = {c.lower() for c in df.columns}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.common import stored
+from slotwise.llm.common import merge_join, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = merge_join(both, least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").select(F.explode(F.array(
+        smaller = merge_join(larger, least, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.u", "e.v")
         edges = stored(smaller.filter("u <> v").distinct(), "links")
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.bpe import small_batches
-from slotwise.llm.common import shuffle_partitions, stored, unused_name
+from slotwise.llm.common import merge_join, shuffle_partitions, stored, unused_name
 from slotwise.llm.components import connected_components
 
 WORDS = 5
@@ -154,9 +154,9 @@ def verify(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
     The texts of all ``b`` are sent to their ``a``.  A centre of many pairs is
     sent to several places, with a bounded number of partners in each."""
     pieces = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / CENTER_ROWS).cast("int").alias("pieces"))
-    placed = pairs.join(pieces, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("pieces")).cast("int").alias("piece"))
-    partners = placed.join(texts.withColumnRenamed("id", "b"), "b").select("a", "piece", F.lit(True).alias("partner"), "b", "text")
-    centers = pieces.join(texts.withColumnRenamed("id", "a"), "a").select("a", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.lit(False).alias("partner"), F.col("a").alias("b"), "text")
+    placed = merge_join(pairs, pieces, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("pieces")).cast("int").alias("piece"))
+    partners = merge_join(placed, texts.withColumnRenamed("id", "b"), "b").select("a", "piece", F.lit(True).alias("partner"), "b", "text")
+    centers = merge_join(pieces, texts.withColumnRenamed("id", "a"), "a").select("a", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.lit(False).alias("partner"), F.col("a").alias("b"), "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, center = Shingler(words), np.zeros(0, "<u8")
@@ -221,10 +221,10 @@ def _label_texts(docs: DataFrame, percent: int, words: int, id_column: str, text
 
     keyed = points.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("center")).filter("members > 1")
-    members = stored(keyed.join(shared, "key").select("key", "id", "center"), "members")
-    wanted = members.select("id").distinct().join(points.select("id", "name.code"), "id")
+    members = stored(merge_join(keyed, shared, "key").select("key", "id", "center"), "members")
+    wanted = merge_join(members.select("id").distinct(), points.select("id", "name.code"), "id")
     texts = docs.select(_code(text_column).alias("code"), F.col(text_column).cast("binary").alias("text")).dropDuplicates(["code"])
-    texts = stored(texts.join(wanted, "code").select("id", "text"), "texts")
+    texts = stored(merge_join(texts, wanted, "code").select("id", "text"), "texts")
 
     # First each text against one centre: of the smallest ids under its keys,
     # the one that comes up most often.
@@ -238,18 +238,19 @@ def _label_texts(docs: DataFrame, percent: int, words: int, id_column: str, text
     # Then what is still separate: the nearest candidate of each text, then all.
     for nearest in (True, False):
         parts = connected_components(links).withColumnRenamed("node", "id")
-        labelled = members.select("key", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        labelled = merge_join(members.select("key", "id"), parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_ = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        rows = labelled.join(open_, "key").join(points.select("id", "keys", "marks", "counts"), "id").join(away, "id", "left").select(
+        rows = merge_join(merge_join(merge_join(labelled, open_, "key"), points.select("id", "keys", "marks", "counts"), "id"), away, "id", "left").select(
             "key", "id", "component", F.coalesce("center", "id").alias("center"), F.coalesce("away", F.lit(0.0)).alias("away"), "keys", "marks", "counts")
         pairs = stored(_separate_pairs(rows, percent, nearest), "pairs")
         found = stored(verify(pairs, texts, words).filter(similar).select("a", "b"), "links")
         links = links.unionByName(found)
 
     parts = connected_components(links).withColumnRenamed("node", "id")
-    firsts = stored(parts.join(points.select("id", "name"), "id").groupBy("component").agg(F.min("name").alias("first")), "firsts")
-    classes = points.join(parts.join(firsts, "component").select("id", "first"), "id", "left").select("digest", F.coalesce("first", "name").alias("first"))
-    return sets.select("id", "code", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(classes, "digest", "left").drop("digest")
+    firsts = stored(merge_join(parts, points.select("id", "name"), "id").groupBy("component").agg(F.min("name").alias("first")), "firsts")
+    classes = merge_join(points, merge_join(parts, firsts, "component").select("id", "first"), "id", "left").select("digest", F.coalesce("first", "name").alias("first"))
+    documents = sets.select("id", "code", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
+    return merge_join(documents, classes, "digest", "left").drop("digest")
 
 
 def group_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

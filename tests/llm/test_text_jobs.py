@@ -288,3 +288,8 @@ def test_empty_tables(spark, docs):
         main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
         assert result.count() == 0
+
+
+def test_text_groups_are_joined_without_the_driver(docs):
+    plan = near_texts.group_texts(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
