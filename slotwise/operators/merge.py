@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.times import EPOCH, time_value, utc
 from slotwise.operators import normalize as N
+from slotwise.operators.bitmaps import fetch_rows
 from slotwise.profiles import with_profile
+from slotwise.session import materialize
 
 PAYLOAD = ["class_name", "instructor", "location", "start_ts", "end_ts", "capacity", "spots_available", "status", "url"]
 SILVER_COLUMNS = [
@@ -86,20 +88,29 @@ def newest_first() -> list[Column]:
     return [F.col("scraped_at").desc(), F.col("id").asc()]
 
 
+def newest_rows(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The whole newest row of each class, with its ``class_id``.
+
+    The rows are chosen on ids and times alone, so that no task sorts the item
+    texts; the wide columns are read for the chosen rows only.  Copies of a row
+    share its id and count once.
+    """
+    df = N.with_class_id(N.with_raw(with_profile(snapshots, profiles))).select("class_id", "id", "scraped_at")
+    chosen = materialize(latest_per_key(df, ["class_id"], newest_first()).select("class_id", "id"))
+    return fetch_rows(snapshots, chosen).dropDuplicates(["id"]).select("class_id", *snapshots.columns)
+
+
 def latest_per_class(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """The newest observation of every class, its columns unchanged."""
     cols = ["id", "run_id", "source", "class_name", "instructor", "location", "start_ts", "end_ts",
             "capacity", "spots_available", "status", "scraped_at", "raw"]
-    obs = N.observations(snapshots.select(*cols), profiles, enrich_counts=False, keep_raw=True)
-    return latest_per_key(obs, ["class_id"], newest_first()).select("class_id", *cols)
+    return newest_rows(snapshots.select(*cols), profiles)
 
 
 def newest_delta_per_class(delta: DataFrame, profiles: DataFrame, year: int | None = None) -> DataFrame:
     """Newest delta row per class, then enriched (times and counts)."""
-    df = N.with_raw(with_profile(delta.select(*SNAPSHOT_COLUMNS), profiles))
-    df = N.with_class_id(df)
-    newest = latest_per_key(N.drop_work(df), ["class_id"], newest_first())
-    enriched = N.with_enrichment(N.with_raw(newest), year)
+    newest = newest_rows(delta.select(*SNAPSHOT_COLUMNS), profiles)
+    enriched = N.with_enrichment(N.with_raw(with_profile(newest, profiles)), year)
     return N.drop_work(enriched).drop("profile")
 
 

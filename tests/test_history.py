@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from slotwise.operators import history as H
+from slotwise.operators import merge as M
 from slotwise.operators import quality as Q
 from slotwise.plans import booking
 from slotwise.plans import history as J
@@ -175,3 +176,15 @@ def test_lacking_fields_name_their_first_positions(spark, profiles):
     items = spark.createDataFrame([("file", "f", "c", i, raw) for i, raw in enumerate(raws)], "kind string, load string, source string, item_no int, raw string")
     got = {r["field"]: (r["items"], r["missing"], r["first_positions"]) for r in Q.lacking_fields(items, profiles, 3).collect()}
     assert got["name"] == (5, 4, [0, 1, 2]) and got["date"] == (5, 5, [0, 1, 2]) and len(got) == 6
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_newest_rows_are_chosen_without_sorting_item_texts(spark):
+    rows = [row(1, 1, 5), row(2, 2, 4), row(2, 2, 4), row(4, 2, 3), row(3, 1, 1, name="Yoga")]
+    profiles = spark.createDataFrame([("s", "list")], "source string, profile string")
+    newest = M.latest_per_class(table(spark, rows), profiles)
+    assert sorted(r["id"] for r in newest.collect()) == [2, 3]
+    assert "Window" not in plan_of(newest)
