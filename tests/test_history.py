@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from slotwise.operators import extract as X
 from slotwise.operators import history as H
 from slotwise.operators import merge as M
 from slotwise.operators import quality as Q
@@ -188,3 +189,9 @@ def test_newest_rows_are_chosen_without_sorting_item_texts(spark):
     newest = M.latest_per_class(table(spark, rows), profiles)
     assert sorted(r["id"] for r in newest.collect()) == [2, 3]
     assert "Window" not in plan_of(newest)
+
+
+def test_capped_runs_are_dealt_out_before_they_are_sorted(spark):
+    capped = X.cap_items(table(spark, [row(i // 2, 1, 5, run=run) for run in ("a", "b") for i in range(6)]), 3)
+    assert sorted((r["run_id"], r["id"]) for r in capped.collect()) == [(run, i) for run in ("a", "b") for i in (0, 0, 1)]
+    assert "REPARTITION_BY_COL" in plan_of(capped)
