@@ -1,11 +1,14 @@
 """All observations of classes, parsed once and kept for the reports.
 
-A load parses only snapshots whose id no earlier load held.  It adds them to the
-observation table and works them into a small table with the newest points of
-each class, of which it rewrites just the parts it touches.  Recording the
-load's ids is the last step and makes its observations visible; a load that dies
-before is repeated without leaving anything twice.  However the snapshots are
-split into loads, both tables end up the same.
+A load parses only snapshots whose id no earlier load held and adds them to the
+observation table.  Recording the load's ids is the last step and makes its
+observations visible; a load that dies before is repeated without leaving
+anything twice.
+
+Trajectory reports read a small table with the newest points of each class.  The
+first report after a load works the new observations into it and rewrites just
+the parts they touch, so loads that no such report follows don't pay for it.
+However the snapshots are split into loads, both tables end up the same.
 """
 
 from __future__ import annotations
@@ -37,15 +40,14 @@ class ObservationStore:
         schema = spark.createDataFrame([], T.SERIES_SCHEMA).schema
         newest = F.get("points", F.lit(0))["scraped_at"]
         self.series = PartedTable(spark, f"{folder.rstrip('/')}/series", schema, month_part(F.col("source"), newest), ["class_id"])
+        self.in_series = f"{folder.rstrip('/')}/series_loads"
 
     def load(self, snapshots: DataFrame, profiles: DataFrame) -> None:
         """Add the snapshots that are not in the table yet."""
         load = uuid.uuid4().hex[:12]
         new = H.class_observations(self.known.missing_from(snapshots), profiles, F.col("start_ts").alias("stored_start_ts"))
         append_table(new.withColumn("load", F.lit(load)), self.path, ["load"])
-        written = self._loads([load])
-        self._grow_series(T.newest_points(as_stored(written), self.points))
-        self.known.add(written, load)
+        self.known.add(self._loads([load]), load)
 
     def _grow_series(self, new: DataFrame) -> None:
         new = new.persist()
@@ -67,8 +69,16 @@ class ObservationStore:
         return self._loads(self.known.loads())
 
     def newest_points(self, points: int) -> DataFrame | None:
-        """The kept points of each class, if they are enough for ``points``."""
-        return self.series.read() if points <= self.points else None
+        """The newest points of each class, if enough are kept for ``points``."""
+        if points > self.points:
+            return None
+        done = {r[0] for r in read_appendable(self.spark, self.in_series, "load string").collect()}
+        new = [load for load in self.known.loads() if load not in done]
+        if new:
+            # A load worked in twice, after a stop before the last step, changes nothing.
+            self._grow_series(T.newest_points(as_stored(self._loads(new)), self.points))
+            append_table(self.spark.createDataFrame([(load,) for load in new], "load string").coalesce(1), self.in_series)
+        return self.series.read()
 
 
 def as_stored(observations: DataFrame) -> DataFrame:

@@ -195,3 +195,15 @@ def test_capped_runs_are_dealt_out_before_they_are_sorted(spark):
     capped = X.cap_items(table(spark, [row(i // 2, 1, 5, run=run) for run in ("a", "b") for i in range(6)]), 3)
     assert sorted((r["run_id"], r["id"]) for r in capped.collect()) == [(run, i) for run in ("a", "b") for i in (0, 0, 1)]
     assert "REPARTITION_BY_COL" in plan_of(capped)
+
+
+def test_newest_points_are_worked_in_by_the_report_that_needs_them(spark):
+    profiles = spark.createDataFrame([("s", "list")], "source string, profile string")
+    store = ObservationStore(spark, tempfile.mkdtemp(prefix="run-"))
+    for rows in ([row(1, 1, 5), row(2, 2, 4)], [row(2, 2, 4), row(3, 3, 3)]):
+        store.load(table(spark, rows), profiles)
+    assert store.series.version() == -1
+    assert [[p["id"] for p in r["points"]] for r in store.newest_points(10).collect()] == [[3, 2, 1]]
+    version = store.series.version()
+    store.newest_points(10)
+    assert store.series.version() == version  # nothing new, nothing written
