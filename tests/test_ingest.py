@@ -16,7 +16,7 @@ from slotwise.plans.folders import FolderLoads
 from slotwise.plans.tables import Tables
 from slotwise.sources import files as S
 from slotwise.sources import pages as P
-from slotwise.sources.sinks import HistoryStore
+from slotwise.sources.sinks import HistoryStore, captured_items, read_capture_files, write_with_fallback
 from slotwise.streaming.files import ingest_files_stream
 
 
@@ -147,6 +147,19 @@ def test_fallback_keeps_odd_items_and_exact_times(spark, small):
     assert len(loaded) == 12 and {(r["source"], r["scraped_at"]) for r in loaded} == {("oak", at) for at in times}
 
 
+def test_captures_on_a_mounted_disk_are_single_files(spark, small):
+    at = dt.datetime(2025, 3, 1, 8)
+    rows = spark.createDataFrame([(source, at, "{}") for source in ("oak", "zo\u00eb / +1", "oak")], "source string, scraped_at timestamp, raw string")
+    folder = tempfile.mkdtemp(prefix="run-") + "/fallback"
+    write_with_fallback(rows, None, folder)
+    write_with_fallback(rows, None, f"file://{folder}")
+    # No checksum files, for whose rights a process each would be started.
+    assert [sum(names.endswith(end) for _, _, found in os.walk(folder) for names in found) for end in ("", ".json")] == [4, 4]
+    assert captured_items(read_capture_files(spark, folder)).count() == 6
+    lineage = S.file_lineage(S.read_snapshot_files(spark, folder), Tables(spark, small).profiles)
+    assert sorted((r["source"], r["captured_at"]) for r in lineage.collect()) == [("oak", at)] * 2 + [("zo\u00eb / +1", at)] * 2
+
+
 # Made-up pages in each layout.
 LIST_PAGE = (
     "<div class='ScheduleListGroup'><div class='ScheduleListGroup_date'>FRIDAY 4 APRIL</div>"
