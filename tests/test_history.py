@@ -7,6 +7,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.operators import extract as X
 from slotwise.operators import history as H
@@ -16,7 +17,7 @@ from slotwise.plans import booking
 from slotwise.plans import history as J
 from slotwise.plans.observations import ObservationStore
 from slotwise.plans.tables import Tables
-from slotwise.sources.sinks import purge_runs
+from slotwise.sources.sinks import HistoryStore, purge_runs, write_capture_files
 from slotwise.sources.tables import RUNS_SCHEMA, SNAPSHOT_SCHEMA, TableStore
 from slotwise.streaming.alerts import reopened_spots
 
@@ -165,6 +166,24 @@ def test_outage_changes_only_the_origin(spark, tiny):
     assert {r["origin"] for r in got} == {"direct", "replayed"}
 
 
+def test_replay_opens_each_capture_file_once(spark, profiles, monkeypatch):
+    at = dt.datetime(2025, 3, 1, 8)
+    folder, opened = tempfile.mkdtemp(prefix="run-"), spark.sparkContext.accumulator(0)
+    write_capture_files(spark.createDataFrame([(source, at, "{}") for source in "scs"], "source string, scraped_at timestamp, raw string"), f"{folder}/files")
+
+    def seen(path):
+        opened.add(1)
+        return path
+
+    read = J.read_capture_files
+    monkeypatch.setattr(J, "read_capture_files", lambda *args: read(*args).withColumn("path", F.udf(seen)("path")))
+    store = HistoryStore(spark, f"{folder}/history")
+    J.replay_captures(store, f"{folder}/files", profiles)
+    assert opened.value == 2 and store.snapshots().count() == 3
+    J.replay_captures(store, f"{folder}/files", profiles)
+    assert opened.value == 4 and store.snapshots().count() == 3
+
+
 def test_state_takes_the_newest_observation(spark, profiles):
     rows = [row(1, 1, 5), row(2, 3, 2), row(3, 3, 7)]
     got = J.class_state(table(spark, rows), profiles, dt.datetime(2025, 3, 11)).collect()
