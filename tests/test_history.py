@@ -9,9 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from slotwise.functions import times as TM
 from slotwise.operators import extract as X
 from slotwise.operators import history as H
 from slotwise.operators import merge as M
+from slotwise.operators import normalize as N
 from slotwise.operators import quality as Q
 from slotwise.plans import booking
 from slotwise.plans import history as J
@@ -47,6 +49,15 @@ def test_changes_start_a_version_each(spark, profiles):
         (1, 1, 3, 3, 2), (2, 3, 4, 0, 1), (3, 4, None, 3, 1)]
 
 
+def test_only_missing_starts_are_parsed(spark):
+    # Made-up list items, one with a stored start.
+    raw = '{"date":"7/3/2025","time":"09:00 - 10:00"}'
+    df = N.with_raw(table(spark, [row(1, 1, 3, raw=raw), row(2, 1, 3, start=None, raw=raw)]).withColumn("profile", F.lit("list")))
+    texts = df.withColumns(TM.enrich_time_stages(F.col("profile"), F.col("_m"), F.col("_details"), F.lit(2025), F.col("start_ts"))[0])
+    assert {r["id"]: (r["_enr_date"], r["_enr_time"]) for r in texts.collect()} == {1: (None, None), 2: ("7/3/2025", "09:00 - 10:00")}
+    assert {r["id"]: r["start_ts"] for r in N.with_enrichment(df).collect()} == {1: START, 2: dt.datetime(2025, 3, 7, 9)}
+
+
 def test_booking_curve_takes_the_newest_observation_of_a_day(spark, profiles):
     rows = [row(1, 9, 10), row(2, 9, 4), row(3, 9, 5), row(4, 8, -1), row(5, 11, 1), row(6, 7, 1, capacity=0)]
     got = H.booking_curve(H.class_observations(table(spark, rows), profiles)).orderBy("days_ahead").collect()
