@@ -19,16 +19,18 @@ import json
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from slotwise.llm.common import worker_state
 
-CACHED_WORDS = 200_000
-CACHED_STRETCHES = 100_000
+CACHED_WORDS = 400_000
+BYTES_AT_ONCE = 2_000_000
 
 
 class BpeTokenizer:
@@ -49,15 +51,13 @@ class BpeTokenizer:
             self.merges[self.vocab[left], self.vocab[right]] = (rank, self.vocab[left + right])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in self.vocab.items()} | {i: s for s, i in self.added.items()}
-        self._added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
-        self._split = _split_pattern(spec["pre_tokenizer"], 0x110000)
-        self._split_ascii = _split_pattern(spec["pre_tokenizer"], 0x80)
+        self._added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
+        self._splits = [_split_pattern(spec["pre_tokenizer"], characters) for characters in (0x80, 0x10000, 0x110000)]
         self._steps = _normaliser_steps(spec["normalizer"])
         self.alphabet = _byte_alphabet()
         self._inner = [self.vocab.get(c) for c in self.alphabet]
         self._last = [self.vocab.get(c + self.word_end) for c in self.alphabet]
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._chunks = _Cache(self._encode_chunk)
+        self._words = _Words(self.merge)
 
     @classmethod
     def load(cls, path: str) -> BpeTokenizer:
@@ -69,40 +69,72 @@ class BpeTokenizer:
         return state["bpe", path]
 
     def encode(self, text: str) -> bytes:
-        """Packed ids of a text.  No token spans white space, so the text is
-        encoded one stretch of other characters at a time."""
-        return b"".join(map(self._chunks.__getitem__, _stretches(text)))
+        """Packed ids of a text."""
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Packed ids of each text, in order; a null text has none.
+
+        No token spans white space, so texts are cut there.  Arrow numbers the
+        different stretches of some megabytes of text; only those are encoded.
+        """
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + BYTES_AT_ONCE)))
+            stretches = pc.ascii_split_whitespace(pc.fill_null(texts[start:stop], ""))
+            numbered = stretches.flatten().dictionary_encode()
+            values, place = self._encode_stretches(numbered.dictionary)
+            ids = values.take(pa.array(place[numbered.indices.to_numpy()]))
+            data, ends = memoryview(ids.buffers()[2]), np.frombuffer(ids.buffers()[1], np.int64)
+            at = 0
+            for end in ends[np.cumsum(stretches.value_lengths().to_numpy())].tolist():
+                yield bytes(data[at:end])
+                at = end
+            start = stop
+
+    def _encode_stretches(self, stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Packed ids of stretches without ASCII white space, and the place of
+        each stretch among them.  Few characters make a fast split pattern, so
+        stretches of only such characters are taken together."""
+        narrow = pc.string_is_ascii(stretches).to_numpy(zero_copy_only=False)
+        wide = pc.match_substring_regex(stretches, "[\U00010000-\U0010ffff]").to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(x) for x in (narrow, ~narrow & ~wide, wide)]
+        if len(self._words) > CACHED_WORDS:
+            for word in list(islice(self._words, CACHED_WORDS // 2)):
+                del self._words[word]
+        ids = b"".join(self._encode_kind(stretches.take(pa.array(k)), split) for k, split in zip(kinds, self._splits) if len(k))
+        ids = np.frombuffer(ids, "<u4")
+        between = ids == _BETWEEN
+        ends = 4 * (np.flatnonzero(between) - np.arange(len(stretches)))
+        buffers = [None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(ids[~between])]
+        place = np.empty(len(stretches), np.int64)
+        place[np.concatenate(kinds)] = np.arange(len(stretches))
+        return pa.Array.from_buffers(pa.large_binary(), len(stretches), buffers), place
+
+    def _encode_kind(self, stretches: pa.Array, split: re.Pattern) -> bytes:
+        """Packed ids of all stretches, with ``_BETWEEN`` after each."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(stretches)], stretches), " ")[0].as_py()
+        mark = "\0"
+        while mark in text:
+            mark += "\0"
+        text = text.replace(" ", f" {mark} ") + f" {mark}"
+        self._words[mark] = _pack([_BETWEEN])
+        ids = []
+        for i, part in enumerate(self._added.split(text)):
+            if i % 2:
+                ids.append(_pack([self.added[part]]))
+                continue
+            for step in self._steps:
+                part = step(part)
+            ids.extend(map(self._words.__getitem__, split.findall(part)))
+        del self._words[mark]
+        return b"".join(ids)
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of packed ids, joined by single spaces."""
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        at = 0
-        if self._added and self._added.search(chunk):
-            for m in self._added.finditer(chunk):
-                self._encode_plain(chunk[at:m.start()], ids)
-                ids.append(self.added[m[0]])
-                at = m.end()
-        self._encode_plain(chunk[at:], ids)
-        return _pack(ids)
-
-    def _encode_plain(self, text: str, ids: list[int]) -> None:
-        if not text:
-            return
-        for step in self._steps:
-            text = step(text)
-        for word in (self._split_ascii if text.isascii() else self._split).findall(text):
-            known = self._words.get(word)
-            if known is None:
-                known = self.merge(word)
-                if len(word) <= 64:
-                    if len(self._words) >= CACHED_WORDS:
-                        self._words.clear()
-                    self._words[word] = known
-            ids.extend(known)
-
     def merge(self, word: str) -> tuple[int, ...]:
         """Apply the merges to one word, lowest rank first, leftmost first."""
         data = word.encode("utf-8")
@@ -133,37 +165,29 @@ class BpeTokenizer:
         return tuple(s for s in symbols if s >= 0)
 
 
-def _pack(ids: list[int]) -> bytes:
+def _pack(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Cache(dict):
-    """Computed values by key; the older half goes when the newer half is full."""
+#: Stands after the ids of a stretch; no vocabulary is that large.
+_BETWEEN = 2**32 - 1
 
-    def __init__(self, compute, size: int = CACHED_STRETCHES):
-        self.compute, self.size, self.older = compute, size, {}
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(key) <= 64:
-            if len(self) >= self.size:
-                self.older = dict(self)
-                self.clear()
-            self[key] = value
-        return value
+class _Words(dict):
+    """Packed ids by word, worked out when first asked for."""
 
+    def __init__(self, merge: Callable[[str], Sequence[int]]):
+        self.merge = merge
 
-_SPACES = re.compile(r"[ \t\n\x0b\f\r]+")
+    def __missing__(self, word: str) -> bytes:
+        ids = _pack(self.merge(word))
+        if len(word) <= 64:
+            self[word] = ids
+        return ids
 
 
-def _stretches(text: str) -> list[str]:
-    """Pieces of a text between white space.  ``str.split`` also splits at the
-    ASCII separators 1C-1F, which the split patterns count as symbols."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return [x for x in _SPACES.split(text) if x]
-    return text.split()
+#: Unicode white space, to stand inside a character class.
+_WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 
 
 def _split_pattern(spec: dict, characters: int) -> re.Pattern:
@@ -188,10 +212,6 @@ def _ranges(kind: str, characters: int) -> str:
     return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2))
 
 
-#: Unicode white space, to stand inside a character class.
-_WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
-
-
 def _normaliser_steps(spec: dict) -> list:
     """Text functions of the normaliser's steps, in order."""
     steps = []
@@ -222,18 +242,20 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     ``decoded`` also the text that the ids decode to.
 
     A map over the scan without a shuffle; memory is one Arrow batch and the
-    bounded word caches.
+    bounded word cache.
     """
     id_type = docs.schema[id_column].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BpeTokenizer.load(tokenizer_path)
-        for batch in small_batches(batches):
-            ids = [tokenizer.encode(text or "") for text in batch.column(1).to_pylist()]
-            columns = {"id": batch.column(0), "ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
-            if decoded:
-                columns["decoded"] = pa.array([tokenizer.decode(x) for x in ids], pa.string())
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        for batch in batches:
+            encoded = tokenizer.encode_all(batch.column(1))
+            for rows in small_batches([batch]):
+                ids = list(islice(encoded, rows.num_rows))
+                columns = {"id": rows.column(0), "ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
+                if decoded:
+                    columns["decoded"] = pa.array([tokenizer.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     schema = f"id {id_type.simpleString()}, ids binary, n_tokens long" + ", decoded string" * decoded
     return docs.select(id_column, text_column).mapInArrow(encode, schema).withColumnRenamed("id", id_column)

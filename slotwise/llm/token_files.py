@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.bpe import BpeTokenizer, small_batches
+from slotwise.llm.bpe import BpeTokenizer
 from slotwise.llm.common import worker_state
 from slotwise.llm.packing import pack, unpack
 
@@ -36,8 +36,8 @@ _ARROW = pa.schema([
 
 
 class LibraryEncoder(BpeTokenizer):
-    """Encodes new words with the ``tokenizers`` library; most words and
-    stretches come back often and are remembered."""
+    """Encodes new words with the ``tokenizers`` library; most words come back
+    often and are remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -47,7 +47,9 @@ class LibraryEncoder(BpeTokenizer):
         self.model = library.model
 
     def merge(self, word: str) -> tuple[int, ...]:
-        return tuple(t.id for t in self.model.tokenize("".join([self.alphabet[b] for b in word.encode("utf-8")])))
+        if not (word.isascii() and word.isprintable()):  # those characters stand for themselves
+            word = "".join([self.alphabet[b] for b in word.encode("utf-8")])
+        return tuple([t.id for t in self.model.tokenize(word)])
 
 
 def _encoder(path: str) -> LibraryEncoder:
@@ -74,9 +76,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             row = [[part], [segment], [first], [size], [keys], [[len(x) // 4 for x in ids]], [payload]]
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, _ARROW)], schema=_ARROW)
 
-        for batch in small_batches(batches):
-            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found = encoder.encode(text or "")
+        for batch in batches:
+            for key, found in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
                 keys.append(key)
                 ids.append(found + end)
                 size += len(found) // 4 + 1

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,24 @@ def test_tokens_equal_the_library(docs):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_each_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "BYTES_AT_ONCE", 400)
+    rng = random.Random(5)
+    # Made up for the test, with control characters and added tokens among the words.
+    parts = [" ", " ", "\n", "\x1c", "\0", "\0\0", "\xa0", "'s", ".,", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", "\u00e9", "e\u0301", "\u03a3", "\u4e2d", "\U0001f600", "\U00010400", "12"]
+    made_up = ["", None, " ", *("".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(500))]
+    encoder, library, merged = token_files.LibraryEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder._words, "merge", lambda word: merged.append(word) or merge(word))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(made_up))]
+    assert found == [library.encode(text or "", add_special_tokens=False).ids for text in made_up]
+    merged.clear()
+    list(encoder.encode_all(pa.array(["Apple pear", "(apple) PEAR, apple's", "pear; Apple\xa0pear"])))
+    assert merged.count("apple") == merged.count("pear") == 1
+
+
 def test_token_files_round_trip(spark, docs):
     path = new_work_folder(spark, "tokens")
     token_files.write_token_files(docs, path, VOCABULARY)
