@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotwise.functions.text import nonempty, strip, truthy_text
+from slotwise.functions.text import FALSY_TEXTS, nonempty, strip_if_needed, truthy_text
 from slotwise.profiles import IDENTITY_KEYS, OTHER, PROFILES
 
 # Snapshot columns that may stand in for an identity field missing from raw.
@@ -22,7 +25,8 @@ def text_keys(raw: Column) -> Column:
     item = F.try_variant_get(F.try_parse_json(raw), "$", "map<string,variant>")
     places = F.transform(F.try_variant_get(item["details"], "$", "array<variant>"), lambda v, i: F.when(is_text(v), F.concat(F.lit("details["), i.cast("string"), F.lit("]"))))
     keys = F.map_keys(F.map_filter(item, lambda _, v: is_text(v)))
-    return F.when(raw.rlike(r'"(0|0\.0|false|\[\]|\{\})"'), F.concat(keys, F.coalesce(places, F.array().cast("array<string>"))))
+    doubtful = reduce(or_, [raw.contains(f'"{text}"') for text in FALSY_TEXTS])  # five plain searches take less than one pattern
+    return F.when(doubtful, F.concat(keys, F.coalesce(places, F.array().cast("array<string>"))))
 
 
 def _identity_value(key: str, m: Column, details: Column, stored: dict[str, Column]) -> Column:
@@ -35,7 +39,7 @@ def _identity_value(key: str, m: Column, details: Column, stored: dict[str, Colu
             col = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
         fallback = nonempty(col)
     value = F.coalesce(raw_value, fallback) if fallback is not None else raw_value
-    return strip(F.lower(F.coalesce(value, F.lit("unknown"))))
+    return strip_if_needed(F.lower(F.coalesce(value, F.lit("unknown"))))
 
 
 def identity_keys() -> list[str]:

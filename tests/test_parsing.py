@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.functions import times as TM
+from slotwise.functions.text import strip_if_needed
 from slotwise.operators import normalize as N
 from slotwise.operators import occupancy as D
 
@@ -198,6 +199,12 @@ def test_date_texts_need_an_english_weekday_and_nothing_after(spark, profiles):
     assert [r["date"] for r in repaired] == [None, None, None, dt.date(2025, 5, 10), dt.date(2025, 5, 10)]
 
 
+def test_trimming_only_if_needed_changes_no_result(spark):
+    texts = [None, "", " ", "a", " a", "a\t", "\u3000a b\xa0", "a\x1c", "\x85é", "é", "é ", "\x7fa\x00", "~ !", "\n~"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_if_needed(F.col("t")).alias("s")).collect()
+    assert [(r["t"], r["s"]) for r in rows] == [(t, t and t.strip()) for t in texts]
+
+
 def test_class_id_tells_text_from_falsy_values(spark, profiles):
     # Made-up items: only the texts count as given.
     names = [0, False, None, "", [], {}, 0.0, "unknown", "0", "false", "[]", "{}"]
