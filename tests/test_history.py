@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import tempfile
 
 import pytest
@@ -58,6 +59,30 @@ def test_only_missing_starts_are_parsed(spark):
     assert {r["id"]: r["start_ts"] for r in N.with_enrichment(df).collect()} == {1: START, 2: dt.datetime(2025, 3, 7, 9)}
 
 
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, profiles, capsys):
+    obs = H.class_observations(table(spark, [row(1, 1, 3)]), profiles)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows no code yet
+    try:
+        obs.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("time, start, end", [
+    ("09:00 - 10:15", (9, 0), (10, 15)), (" 9:5 - +10: 15 ", (9, 5), (10, 15)), ("09:00", None, None), ("09:00 - 10:00 - 11:00", None, None),
+    ("09:00 - ", None, None), ("9 - 10", None, None), ("24:00 - 25:00", None, None), ("", None, None),
+])
+def test_missing_times_come_from_a_range(spark, profiles, time, start, end):
+    # Made-up list items.
+    item = json.dumps({"date": "7/3/2025", "time": time})
+    lists = profiles.withColumn("profile", F.lit("list"))
+    got = N.enrich_times(table(spark, [row(1, 1, 3, start=None, raw=item)]), lists).first()
+    at = lambda clock: clock and dt.datetime(2025, 3, 7, *clock)
+    assert (got["start_ts"], got["end_ts"]) == (at(start), at(end))
+
+
 def test_booking_curve_takes_the_newest_observation_of_a_day(spark, profiles):
     rows = [row(1, 9, 10), row(2, 9, 4), row(3, 9, 5), row(4, 8, -1), row(5, 11, 1), row(6, 7, 1, capacity=0)]
     got = H.booking_curve(H.class_observations(table(spark, rows), profiles)).orderBy("days_ahead").collect()
